@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions.order import ts_literal
+from verdictflow.operators import attestation as A
+from verdictflow.operators import moderation as M
 from verdictflow.operators import registration as R
 from verdictflow.operators import verification as V
 from verdictflow.sources.tables import Tables
@@ -82,3 +84,74 @@ class Flows:
     @cached_property
     def verification_outcomes(self) -> DataFrame:
         return V.verification_outcomes(self.cases, self.first_verdicts, self.as_of)
+
+    # attestation ----------------------------------------------------------
+    @cached_property
+    def attestation_writes(self) -> DataFrame:
+        return A.validate_attestations(self.known(self.tables.attestation_writes))
+
+    @cached_property
+    def valid_attestation_writes(self) -> DataFrame:
+        return self.attestation_writes.where(F.col("error").isNull()).drop("error")
+
+    @cached_property
+    def invalidations(self) -> DataFrame:
+        return A.validate_invalidations(self.known(self.tables.invalidations))
+
+    @cached_property
+    def valid_invalidations(self) -> DataFrame:
+        return self.invalidations.where(F.col("error").isNull()).drop("error")
+
+    @cached_property
+    def signature_versions(self) -> DataFrame:
+        return A.write_versions(self.valid_attestation_writes)
+
+    @cached_property
+    def invalidation_matches(self) -> DataFrame:
+        return A.invalidate_attestations(self.signature_versions, self.valid_invalidations)
+
+    @cached_property
+    def attestation_registry(self) -> DataFrame:
+        return A.attestation_registry(self.valid_attestation_writes, self.invalidation_matches)
+
+    # moderation -----------------------------------------------------------
+    @cached_property
+    def validated_reports(self) -> DataFrame:
+        return M.validate_reports(self.known(self.tables.reports))
+
+    @cached_property
+    def valid_reports(self) -> DataFrame:
+        return self.validated_reports.where(F.col("error").isNull()).drop("error")
+
+    @cached_property
+    def objections(self) -> DataFrame:
+        return self.known(self.tables.objections)
+
+    @cached_property
+    def triaged_reports(self) -> DataFrame:
+        return M.triage_reports(self.valid_reports, self.task_completions, self.as_of)
+
+    @cached_property
+    def objection_window(self) -> DataFrame:
+        return M.objection_window(self.triaged_reports, self.objections, self.as_of)
+
+    @cached_property
+    def resolved_objections(self) -> DataFrame:
+        return M.resolve_objections(self.objection_window, self.task_completions, self.as_of)
+
+    @cached_property
+    def decided_reports(self) -> DataFrame:
+        return M.decide_reports(self.resolved_objections)
+
+    @cached_property
+    def post_registry(self) -> DataFrame:
+        return M.post_registry(self.decided_reports)
+
+    @cached_property
+    def report_targets(self) -> DataFrame:
+        """Decided reports with their revocation selector and match count."""
+        return M.deletion_targets(self.decided_reports, self.post_registry, self.signature_versions)
+
+    @cached_property
+    def report_outcomes(self) -> DataFrame:
+        return M.report_outcomes(self.report_targets)
