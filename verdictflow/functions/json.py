@@ -35,6 +35,11 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def is_object(v: Column) -> Column:
+    """True when a parsed VARIANT value is a JSON object."""
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+
+
 def with_fields(df: DataFrame, body: str, fields: Sequence[str]) -> DataFrame:
     """Parse ``body`` and add, per field, its VARIANT value and JSON type.
 
