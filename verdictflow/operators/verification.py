@@ -37,7 +37,7 @@ def window_seconds(timeout_s: int = params.PEER_TIMEOUT_S, max_retries: int = pa
     return timeout_s * (max_retries + 1)
 
 
-def normalize_verifications(requests: DataFrame) -> DataFrame:
+def normalize_verifications(requests: DataFrame, distinct: bool = True) -> DataFrame:
     """Validate raw request bodies, apply defaults and clamps, flag invalid rows.
 
     ``requested_peer_count`` defaults to 3 with a minimum of 1;
@@ -49,7 +49,7 @@ def normalize_verifications(requests: DataFrame) -> DataFrame:
         "userId", "contentUrl", "contentTitle", "requestedPeerCount",
         "requiredApprovalCount", "peerMode", "forceInternalFailure",
     ]
-    rows = J.with_fields(exact_distinct(requests), "body", fields)
+    rows = J.with_fields(exact_distinct(requests) if distinct else requests, "body", fields)
     mode_ok = F.coalesce(J.string_only("peerMode").isin(*params.PEER_MODES), F.lit(False))
     obj = F.col(J.OBJ)
     error = (
@@ -75,14 +75,15 @@ def normalize_verifications(requests: DataFrame) -> DataFrame:
     )
 
 
-def normalize_verdicts(verdicts: DataFrame) -> DataFrame:
+def normalize_verdicts(verdicts: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed verdicts: peer id (generated when absent), coerced approval, reason.
 
     Rows whose body is not a JSON object are dropped.  An absent or falsy
     ``peerId`` becomes ``manual-peer-<8 hex>`` derived from the row's seq, so
     every anonymous verdict is its own peer.
     """
-    rows = J.with_fields(exact_distinct(verdicts), "body", ["peerId", "approved", "reason"]).where(F.col(J.OBJ))
+    rows = exact_distinct(verdicts) if distinct else verdicts
+    rows = J.with_fields(rows, "body", ["peerId", "approved", "reason"]).where(F.col(J.OBJ))
     anonymous = J.is_falsy("peerId")
     generated = F.concat(F.lit("manual-peer-"), short_id("peer", F.col("seq")))
     return rows.select(

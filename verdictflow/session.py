@@ -52,3 +52,32 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if d:
         return d
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Stateful streaming functions run in executor-side Python processes and
+    import the package there.  The package is zipped once per application and
+    added with ``addPyFile``, which distributes it to every executor.
+    """
+    import pathlib
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = pathlib.Path(__file__).resolve().parent
+    handle = tempfile.NamedTemporaryFile(prefix="verdictflow-", suffix=".zip", delete=False)
+    with zipfile.ZipFile(handle, "w", zipfile.ZIP_DEFLATED) as z:
+        for path in root.rglob("*"):
+            if path.is_file() and "__pycache__" not in path.parts:
+                z.write(path, pathlib.Path("verdictflow") / path.relative_to(root))
+    handle.close()
+    sc.addPyFile(handle.name)
+    _SHIPPED.add(app)
