@@ -28,10 +28,10 @@ from verdictflow.operators.registration import first_decisions
 REQUIRED_ERROR = "reporterId, postId, and postOwnerId required"
 
 
-def validate_reports(reports: DataFrame) -> DataFrame:
+def validate_reports(reports: DataFrame, distinct: bool = True) -> DataFrame:
     """Validate raw report bodies, apply defaults, flag invalid reports."""
     fields = ["reporterId", "postId", "postOwnerId", "signatureId", "reason", "objectionMode"]
-    rows = J.with_fields(exact_distinct(reports), "body", fields)
+    rows = J.with_fields(exact_distinct(reports) if distinct else reports, "body", fields)
     obj = F.col(J.OBJ)
     mode_ok = F.coalesce(J.string_only("objectionMode").isin(*params.OBJECTION_MODES), F.lit(False))
     error = (

@@ -134,7 +134,7 @@ def make_state_function(as_of: dt.datetime, timeout_s: int, max_retries: int):
             if not doc["registered"]:
                 res = {"status": "rejected-unregistered", "decided_at": ts, "attempts": 0, "approved_count": 0}
             else:
-                end = min(ts + timeout_us * (max_retries + 1), as_of_us)
+                end = min(ts + timeout_us * (max_retries + 1), as_of_us - 1000)
                 res = decide_case(doc, as_of_us, timeout_us, max_retries) if (state.hasTimedOut or end <= wm_us) else None
                 if res is None:
                     timer_us = end
