@@ -65,6 +65,26 @@ def before(a_ts: Column, a_seq: Column, b_ts: Column, b_seq: Column) -> Column:
     return (a_ts < b_ts) | ((a_ts == b_ts) & (a_seq < b_seq))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and read it back.
+
+    Used where two branches of a plan must see exactly the same partitions
+    (a partition id is data of the partition, not of the row).  The data goes
+    to the shared folder the cluster names in its checkpoint setting; only a
+    session without one (local runs, tests) gets a local folder.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        conf = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if conf:
+            sc.setCheckpointDir(conf)
+        else:
+            import tempfile
+
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="verdictflow-checkpoint-"))
+    return df.checkpoint(eager=True)
+
+
 def global_position(df: DataFrame, order: Sequence[str], name: str = "position", parts: int | None = None) -> DataFrame:
     """Add a 1-based dense position by ``order`` without a single-task window.
 
@@ -77,7 +97,7 @@ def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
     spark = df.sparkSession
     if parts is None:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("__part", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(parts, *order).withColumn("__part", F.spark_partition_id()))
     w = Window.partitionBy("__part").orderBy(*order)
     numbered = ranged.withColumn("__local", F.row_number().over(w))
     sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))

@@ -5,7 +5,9 @@ helpers here range-partition on the full ``(keys, order)`` sort key instead,
 so one key's rows spread over many tasks in order; each task computes its
 local part, and a small table with one row per (range, key) stitches the
 parts together.  That table has at most ``#keys + #ranges`` rows, and each
-key's stitching window holds at most one row per range.
+key's stitching window holds at most one row per range.  The
+range-partitioned rows are materialized once, so the local parts and the
+stitching table see the same ranges.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdictflow.functions.order import materialize
+
 
 def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int | None) -> DataFrame:
     if parts is None:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *keys, *order).withColumn("__part", F.spark_partition_id())
+    return materialize(df.repartitionByRange(parts, *keys, *order).withColumn("__part", F.spark_partition_id()))
 
 
 def running_sum(
