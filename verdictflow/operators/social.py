@@ -34,49 +34,51 @@ def parse_typed_events(events: DataFrame, default_ts=params.AS_OF, distinct: boo
 
     A null ``event_id`` is filled from the seq; a malformed one, an unknown
     type, a payload that is not an object, or a missing or mistyped field of
-    the type is an error.  With ``distinct`` exact repeats count once.
+    the type is an error.  With ``distinct`` exact repeats count once.  Each
+    field's text and normalized UUID are computed once, in their own step.
     """
     rows = exact_distinct(events) if distinct else events
     rows = J.with_fields(rows, "payload", list(ALL_FIELDS))
-    ev = F.col("event_id")
-    event_id = F.when(ev.isNull(), derived_uuid("evt", F.col("seq"))).otherwise(_uuid_norm(ev))
+    rows = rows.select("*", *[J.string_only(f).alias(f"__s_{f}") for f in ALL_FIELDS])
+    rows = rows.select(
+        "*",
+        *[_uuid_norm(F.col(f"__s_{f}")).alias(f"__u_{f}") for f in ID_FIELDS],
+        F.when(F.col("event_id").isNull(), derived_uuid("evt", F.col("seq")))
+        .otherwise(_uuid_norm(F.col("event_id")))
+        .alias("__event_id"),
+    )
     t = F.col("type")
-    known = F.coalesce(t.isin(*params.SOCIAL_EVENT_FIELDS), F.lit(False))
 
-    def field_ok(f: str) -> Column:
-        s = J.string_only(f)
-        return s.isNotNull() if f == "text" else _uuid_norm(s).isNotNull()
+    def value(f: str) -> Column:
+        return F.col("__s_text") if f == "text" else F.col(f"__u_{f}")
 
     fields_ok = F.lit(False)
+    bad_field = F.lit(None).cast("string")
     for kind, fields in params.SOCIAL_EVENT_FIELDS.items():
-        cond = F.lit(True)
-        for f in fields:
-            cond = cond & field_ok(f)
-        fields_ok = F.when(t == kind, cond).otherwise(fields_ok)
-    bad_field_name = F.lit(None).cast("string")
-    for kind, fields in params.SOCIAL_EVENT_FIELDS.items():
+        ok = F.lit(True)
+        first_bad = F.lit(None).cast("string")
         for f in reversed(fields):
-            bad_field_name = F.when((t == kind) & ~field_ok(f), F.lit(f)).otherwise(bad_field_name)
+            ok = ok & value(f).isNotNull()
+            first_bad = F.when(value(f).isNull(), F.lit(f)).otherwise(first_bad)
+        fields_ok = F.when(t == kind, ok).otherwise(fields_ok)
+        bad_field = F.when(t == kind, first_bad).otherwise(bad_field)
+    known = F.coalesce(t.isin(*params.SOCIAL_EVENT_FIELDS), F.lit(False))
     error = (
-        F.when(event_id.isNull(), F.lit("malformed event_id"))
+        F.when(F.col("__event_id").isNull(), F.lit("malformed event_id"))
         .when(~known, F.lit("unknown type"))
         .when(~F.col(J.OBJ), F.lit("payload is not a JSON object"))
-        .when(~fields_ok, F.concat(F.lit("bad field "), bad_field_name))
+        .when(~fields_ok, F.concat(F.lit("bad field "), bad_field))
     )
-    rows = rows.select("*", error.alias("error"), event_id.alias("__event_id"))
+    rows = rows.select("*", error.alias("error"))
     valid = F.col("error").isNull()
 
     def typed(f: str) -> Column:
-        in_type = F.lit(False)
-        for kind, fields in params.SOCIAL_EVENT_FIELDS.items():
-            if f in fields:
-                in_type = in_type | (t == kind)
-        value = J.string_only(f) if f == "text" else _uuid_norm(J.string_only(f))
-        return F.when(valid & in_type, value).alias(f)
+        kinds = [k for k, fields in params.SOCIAL_EVENT_FIELDS.items() if f in fields]
+        return F.when(valid & t.isin(*kinds), value(f)).alias(f)
 
     return rows.select(
         "seq",
-        F.when(valid, F.col("__event_id")).otherwise(ev).alias("event_id"),
+        F.when(valid, F.col("__event_id")).otherwise(F.col("event_id")).alias("event_id"),
         "type",
         F.coalesce(F.col("ts"), ts_literal(default_ts)).alias("ts"),
         *[typed(f) for f in ALL_FIELDS],

@@ -17,9 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from verdictflow import params
+from verdictflow.params import ALLOWED_LATENESS_S
 from verdictflow.session import ship_library
 from verdictflow.streaming import state as S
-from verdictflow.streaming.common import END_KEY, end_marker_stream, micros, run_folder, run_to_end, table_stream
+from verdictflow.streaming.common import (
+    END_KEY,
+    end_marker_stream,
+    micros,
+    run_folder,
+    run_then_end,
+    run_to_end,
+    table_stream,
+)
 
 OUTPUT_SCHEMA = "user_id string, status string, decided_at timestamp"
 EVENT_COLUMNS = ["key", "kind", "ts", "seq", "flag"]
@@ -75,8 +84,8 @@ def _decide(key, pdfs, state):
         yield out
 
 
-def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = 3600,
-        run_dir: str | None = None, max_files: int | None = None) -> str:
+def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = ALLOWED_LATENESS_S,
+        run_dir: str | None = None, max_files: int | None = None, end_of_input: bool = True) -> str:
     """Run the registration stream over ``folder`` to the end of input; return the sink path.
 
     ``delay_s`` is the allowed lateness of the watermark.  Re-running with the
@@ -84,18 +93,22 @@ def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, del
     """
     ship_library(spark)
     run_dir = run_dir or run_folder(spark, "registrations")
-    events = registration_events(
-        table_stream(spark, folder, "registration_requests", max_files),
-        table_stream(spark, folder, "task_completions", max_files),
-        end_marker_stream(spark, run_dir, as_of, delay_s),
-    )
-    out = (
-        events.withWatermark("ts", f"{delay_s} seconds")
-        .groupBy("key")
-        .applyInPandasWithState(_decide, OUTPUT_SCHEMA, "doc string", "append", GroupStateTimeout.EventTimeTimeout)
-    )
     sink = f"{run_dir}/sink"
-    run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
+
+    def start() -> None:
+        events = registration_events(
+            table_stream(spark, folder, "registration_requests", max_files),
+            table_stream(spark, folder, "task_completions", max_files),
+            end_marker_stream(spark, run_dir),
+        )
+        out = (
+            events.withWatermark("ts", f"{delay_s} seconds")
+            .groupBy("key")
+            .applyInPandasWithState(_decide, OUTPUT_SCHEMA, "doc string", "append", GroupStateTimeout.EventTimeTimeout)
+        )
+        run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
+
+    run_then_end(start, spark, run_dir, as_of, delay_s, end_of_input)
     return sink
 
 

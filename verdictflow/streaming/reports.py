@@ -18,10 +18,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from verdictflow import params
+from verdictflow.params import ALLOWED_LATENESS_S
 from verdictflow.operators import moderation as M
 from verdictflow.session import ship_library
 from verdictflow.streaming import state as S
-from verdictflow.streaming.common import END_KEY, end_marker_stream, micros, run_folder, run_to_end, table_stream
+from verdictflow.streaming.common import (
+    END_KEY,
+    end_marker_stream,
+    micros,
+    run_folder,
+    run_then_end,
+    run_to_end,
+    table_stream,
+)
 
 OUTPUT_SCHEMA = "report_id string, status string, cause string, decided_at timestamp"
 
@@ -129,28 +138,32 @@ def make_state_function(as_of: dt.datetime, window_s: int, early_ttl_s: int):
     return fn
 
 
-def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = 3600,
-        run_dir: str | None = None, max_files: int | None = None,
+def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = ALLOWED_LATENESS_S,
+        run_dir: str | None = None, max_files: int | None = None, end_of_input: bool = True,
         window_s: int = params.OBJECTION_WINDOW_S, early_ttl_s: int = params.EARLY_OBJECTION_TTL_S) -> str:
     """Run the report stream to the end of input; return the sink path."""
     ship_library(spark)
     run_dir = run_dir or run_folder(spark, "reports")
-    events = report_events(
-        table_stream(spark, folder, "reports", max_files),
-        table_stream(spark, folder, "task_completions", max_files),
-        table_stream(spark, folder, "objections", max_files),
-        end_marker_stream(spark, run_dir, as_of, delay_s),
-    )
-    out = (
-        events.withWatermark("ts", f"{delay_s} seconds")
-        .groupBy("key")
-        .applyInPandasWithState(
-            make_state_function(as_of, window_s, early_ttl_s), OUTPUT_SCHEMA, "doc string", "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
     sink = f"{run_dir}/sink"
-    run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
+
+    def start() -> None:
+        events = report_events(
+            table_stream(spark, folder, "reports", max_files),
+            table_stream(spark, folder, "task_completions", max_files),
+            table_stream(spark, folder, "objections", max_files),
+            end_marker_stream(spark, run_dir),
+        )
+        out = (
+            events.withWatermark("ts", f"{delay_s} seconds")
+            .groupBy("key")
+            .applyInPandasWithState(
+                make_state_function(as_of, window_s, early_ttl_s), OUTPUT_SCHEMA, "doc string", "append",
+                GroupStateTimeout.EventTimeTimeout,
+            )
+        )
+        run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
+
+    run_then_end(start, spark, run_dir, as_of, delay_s, end_of_input)
     return sink
 
 

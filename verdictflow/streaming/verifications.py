@@ -20,11 +20,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from verdictflow import params
+from verdictflow.params import ALLOWED_LATENESS_S
 from verdictflow.operators import verification as V
 from verdictflow.streaming import registrations as SR
 from verdictflow.session import ship_library
 from verdictflow.streaming import state as S
-from verdictflow.streaming.common import END_KEY, end_marker_stream, micros, run_folder, run_to_end, table_stream
+from verdictflow.streaming.common import (
+    END_KEY,
+    end_marker_stream,
+    micros,
+    run_folder,
+    run_then_end,
+    run_to_end,
+    table_stream,
+)
 
 OUTPUT_SCHEMA = "verification_id string, status string, decided_at timestamp, attempts int, approved_count long"
 TOMBSTONE_RETENTION_US = 86_400_000_000
@@ -160,8 +169,9 @@ def make_state_function(as_of: dt.datetime, timeout_s: int, max_retries: int):
     return fn
 
 
-def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = 3600,
-        run_dir: str | None = None, max_files: int | None = None, registrations_sink: str | None = None,
+def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = ALLOWED_LATENESS_S,
+        run_dir: str | None = None, max_files: int | None = None, end_of_input: bool = True,
+        registrations_sink: str | None = None,
         timeout_s: int = params.PEER_TIMEOUT_S, max_retries: int = params.MAX_RETRIES) -> str:
     """Run the verification stream to the end of input; return the sink path.
 
@@ -171,24 +181,28 @@ def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, del
     ship_library(spark)
     run_dir = run_dir or run_folder(spark, "verifications")
     if registrations_sink is None:
-        registrations_sink = SR.run(spark, folder, as_of, delay_s, f"{run_dir}/registrations", max_files)
+        registrations_sink = SR.run(spark, folder, as_of, delay_s, f"{run_dir}/registrations", max_files, end_of_input)
     registered = spark.read.schema(SR.OUTPUT_SCHEMA).parquet(registrations_sink).where(F.col("status") == "registered")
-    events = verification_events(
-        table_stream(spark, folder, "verification_requests", max_files),
-        table_stream(spark, folder, "peer_verdicts", max_files),
-        registered,
-        end_marker_stream(spark, run_dir, as_of, delay_s),
-    )
-    out = (
-        events.withWatermark("ts", f"{delay_s} seconds")
-        .groupBy("key")
-        .applyInPandasWithState(
-            make_state_function(as_of, timeout_s, max_retries), OUTPUT_SCHEMA, "doc string", "append",
-            GroupStateTimeout.EventTimeTimeout,
-        )
-    )
     sink = f"{run_dir}/sink"
-    run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
+
+    def start() -> None:
+        events = verification_events(
+            table_stream(spark, folder, "verification_requests", max_files),
+            table_stream(spark, folder, "peer_verdicts", max_files),
+            registered,
+            end_marker_stream(spark, run_dir),
+        )
+        out = (
+            events.withWatermark("ts", f"{delay_s} seconds")
+            .groupBy("key")
+            .applyInPandasWithState(
+                make_state_function(as_of, timeout_s, max_retries), OUTPUT_SCHEMA, "doc string", "append",
+                GroupStateTimeout.EventTimeTimeout,
+            )
+        )
+        run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
+
+    run_then_end(start, spark, run_dir, as_of, delay_s, end_of_input)
     return sink
 
 
