@@ -85,14 +85,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def global_position(df: DataFrame, order: Sequence[str], name: str = "position", parts: int | None = None) -> DataFrame:
+def global_position(
+    df: DataFrame, order: Sequence[str], name: str = "position", parts: int | None = None, total: str | None = None
+) -> DataFrame:
     """Add a 1-based dense position by ``order`` without a single-task window.
 
     The rows are range-partitioned on the full order key, numbered inside each
     range, and offset by the sizes of the ranges before them.  Each range holds
     about ``1/parts`` of the rows, even when many rows share one ``ts``, and the
     offset table has one row per range, a size fixed by ``parts``, so it is
-    safe to broadcast.  ``order`` must identify rows uniquely.
+    safe to broadcast.  ``order`` must identify rows uniquely.  With ``total``
+    the row count is added too, taken from the same per-range table.
     """
     spark = df.sparkSession
     if parts is None:
@@ -107,18 +110,11 @@ def global_position(df: DataFrame, order: Sequence[str], name: str = "position",
             F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
             F.lit(0),
         ),
-    ).select("__part", "__offset")
+    ).withColumn("__total", F.sum("__n").over(Window.partitionBy(F.lit(1)))).select("__part", "__offset", "__total")
     out = numbered.join(F.broadcast(offsets), "__part").withColumn(
         name, (F.col("__offset") + F.col("__local")).cast("long")
     )
-    return out.drop("__part", "__local", "__offset")
-
+    if total:
+        out = out.withColumn(total, F.col("__total").cast("long"))
+    return out.drop("__part", "__local", "__offset", "__total")
 
-def with_total(df: DataFrame, name: str = "total") -> DataFrame:
-    """Add the row count of ``df`` to every row.
-
-    The count is a one-row aggregate attached by a broadcast equi-join on a
-    constant key, so no row moves to a single task.
-    """
-    total = df.agg(F.count(F.lit(1)).alias(name)).withColumn("__one", F.lit(1))
-    return df.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one").drop("__one")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions.ids import content_hash, derived_uuid
-from verdictflow.functions.order import before, exact_distinct, first_by, global_position, last_by, with_total
+from verdictflow.functions.order import before, exact_distinct, first_by, global_position, last_by
 
 WRITE_ERROR = "verificationId, userId, contentUrl, and signatureHash are required"
 INVALIDATION_ERROR = "signatureId or contentUrl is required"
@@ -192,8 +192,8 @@ def list_attestations(registry: DataFrame, valid_writes: DataFrame) -> DataFrame
     """Every registered signature in order of its first write, with the total."""
     firsts = first_by(valid_writes, ["signature_id"], ["ts", "seq"])
     rows = registry.select("signature_id", "content_url", "is_valid").join(firsts, "signature_id")
-    ranked = global_position(rows, ["ts", "seq", "signature_id"], "position")
-    return with_total(ranked).select("signature_id", "content_url", "is_valid", "position", "total")
+    ranked = global_position(rows, ["ts", "seq", "signature_id"], "position", total="total")
+    return ranked.select("signature_id", "content_url", "is_valid", "position", "total")
 
 
 def lookup_signatures(ids: DataFrame, registry: DataFrame) -> DataFrame:

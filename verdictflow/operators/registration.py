@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow import params
-from verdictflow.functions.order import exact_distinct, first_by, global_position, ts_literal, with_total
+from verdictflow.functions.order import exact_distinct, first_by, global_position, ts_literal
 
 REJECTION_REASON = "Background check failed"
 
@@ -84,8 +84,8 @@ def registration_events(outcomes: DataFrame) -> DataFrame:
 
 def list_users(outcomes: DataFrame) -> DataFrame:
     """All valid users in sign-up order, with their position and the total."""
-    ranked = global_position(outcomes, ["requested_at", "request_seq"], "position")
-    return with_total(ranked).select("user_id", "username", "status", "position", "total")
+    ranked = global_position(outcomes, ["requested_at", "request_seq", "user_id"], "position", total="total")
+    return ranked.select("user_id", "username", "status", "position", "total")
 
 
 def lookup_users(user_ids: DataFrame, outcomes: DataFrame) -> DataFrame:
