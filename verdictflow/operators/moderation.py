@@ -96,7 +96,7 @@ def objection_window(
     the join condition) and folded back to one row per report; the join
     already partitions by report id, so the fold adds no shuffle.
     """
-    obj = exact_distinct(objections).select(
+    obj = objections.select(
         F.col("report_id").alias("o_report_id"), F.col("ts").alias("o_ts"), F.col("seq").alias("o_seq")
     )
     opens = F.greatest(F.col("ts"), add_seconds(F.col("reviewed_at"), -early_ttl_s))
@@ -130,7 +130,7 @@ def resolve_objections(window: DataFrame, completions: DataFrame, as_of=params.A
     objection takes effect: true deletes, false upholds the objection, a null
     decision or none leaves it received.
     """
-    done = exact_distinct(completions).where(
+    done = completions.where(
         (F.col("form") == params.FORM_REVIEW_OBJECTION) & (F.col("ts") <= ts_literal(as_of))
     ).select(F.col("case_id"), F.col("decision").alias("c_decision"), F.col("ts").alias("c_ts"), F.col("seq").alias("c_seq"))
     cond = (

@@ -43,9 +43,10 @@ def first_decisions(completions: DataFrame, form: str, as_of=params.AS_OF) -> Da
     """The first completion of one task form per case, by (ts, seq).
 
     Returns ``case_id, decision, decided_at, decision_seq``.  Completions
-    after ``as_of`` are not yet known.
+    after ``as_of`` are not yet known.  Exact repeats cannot change a first
+    row, so they need no removal here.
     """
-    done = exact_distinct(completions).where((F.col("form") == form) & (F.col("ts") <= ts_literal(as_of)))
+    done = completions.where((F.col("form") == form) & (F.col("ts") <= ts_literal(as_of)))
     first = first_by(done, ["case_id"], ["decision", "ts", "seq"])
     return first.select(
         "case_id", "decision", F.col("ts").alias("decided_at"), F.col("seq").alias("decision_seq")

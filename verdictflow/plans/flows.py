@@ -71,11 +71,18 @@ class Flows:
 
     @cached_property
     def correlated_verdicts(self) -> DataFrame:
+        """One row per distinct verdict, labelled by where it fell."""
         return V.correlate_verdicts(self.verdicts, self.cases)
 
     @cached_property
     def first_verdicts(self) -> DataFrame:
-        return V.first_verdict_per_peer(self.correlated_verdicts)
+        """Each peer's first in-window verdict.
+
+        Picking a first row is a minimum, which exact repeats cannot change,
+        so this path skips the repeat removal and its shuffle of every verdict.
+        """
+        raw = V.normalize_verdicts(self.known(self.tables.peer_verdicts), distinct=False)
+        return V.first_verdict_per_peer(V.correlate_verdicts(raw, self.cases))
 
     @cached_property
     def quorum(self) -> DataFrame:
