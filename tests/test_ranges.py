@@ -89,3 +89,19 @@ def test_quorum_state_with_small_buckets(spark):
         if decision:
             assert row["deciding_seq"] == at
         assert row["approval_count"] == approvals
+
+
+def test_next_in_order(spark):
+    from verdictflow.functions.ranges import next_in_order
+
+    pdf, df = _frame(spark)
+    got = next_in_order(df, ["key"], ["t", "seq"], ["t", "seq"], parts=7).toPandas().set_index("seq")
+    want = pdf.sort_values(["key", "t", "seq"]).copy()
+    want["nt"] = want.groupby("key")["t"].shift(-1)
+    want["ns"] = want.groupby("key")["seq"].shift(-1)
+    for r in want.itertuples():
+        row = got.loc[r.seq]
+        if pd.isna(r.ns):
+            assert pd.isna(row["next_seq"])
+        else:
+            assert row["next_seq"] == r.ns and row["next_t"] == r.nt

@@ -89,3 +89,30 @@ def nearest_rank_quantile(
         .where(F.col("__rank") == F.ceil(F.col("__n") * F.lit(q)))
     )
     return ranked.groupBy(*keys).agg(F.min(value).alias(name))
+
+
+def next_in_order(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], cols: Sequence[str], prefix: str = "next_",
+    parts: int | None = None,
+) -> DataFrame:
+    """Add, per key, the ``cols`` of the next row in ``order`` (null for the last row).
+
+    Inside a range the next row comes from ``lead``; the last row of a key in
+    a range takes the first row of the same key in the next range holding it.
+    ``order`` must identify rows within a key.
+    """
+    keys, order, cols = list(keys), list(order), list(cols)
+    r = _ranged(df, keys, order, parts)
+    w = Window.partitionBy("__part", *keys).orderBy(*order)
+    local = r.select("*", *[F.lead(c).over(w).alias(f"__lead_{c}") for c in cols], F.lead(F.lit(True)).over(w).alias("__has_lead"))
+    first = F.struct(*[F.col(o).alias(f"__o{i}") for i, o in enumerate(order)], *[F.col(c).alias(f"__c_{c}") for c in cols])
+    firsts = r.groupBy("__part", *keys).agg(F.min(first).alias("__first"))
+    nxt = Window.partitionBy(*keys).orderBy("__part")
+    following = firsts.select("__part", *keys, F.lead("__first").over(nxt).alias("__following"))
+    out = local.join(following, ["__part", *keys])
+    pick = [
+        F.when(F.col("__has_lead"), F.col(f"__lead_{c}")).otherwise(F.col("__following")[f"__c_{c}"]).alias(prefix + c)
+        for c in cols
+    ]
+    drop = ["__part", "__has_lead", "__following", *[f"__lead_{c}" for c in cols]]
+    return out.select("*", *pick).drop(*drop)

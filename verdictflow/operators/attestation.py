@@ -11,12 +11,13 @@ test on an equi-join, never a nested-loop join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions.ids import content_hash, derived_uuid
 from verdictflow.functions.order import before, exact_distinct, first_by, global_position, last_by
+from verdictflow.functions.ranges import next_in_order
 
 WRITE_ERROR = "verificationId, userId, contentUrl, and signatureHash are required"
 INVALIDATION_ERROR = "signatureId or contentUrl is required"
@@ -62,19 +63,14 @@ def write_versions(valid_writes: DataFrame) -> DataFrame:
     """Each valid write as a version interval of its signature.
 
     Adds ``next_ts``/``next_seq``: the next write of the same signature by
-    (ts, seq), null for the current version.
+    (ts, seq), null for the current version.  The chain is built over range
+    partitions, so a signature written very often still spreads over tasks.
     """
-    w = Window.partitionBy("signature_id").orderBy("ts", "seq")
-    return valid_writes.select(
-        "signature_id",
-        F.col("seq").alias("write_seq"),
-        "verification_id",
-        "user_id",
-        "content_url",
-        "signature_hash",
-        "ts",
-        F.lead("ts").over(w).alias("next_ts"),
-        F.lead("seq").over(w).alias("next_seq"),
+    writes = valid_writes.select(
+        "signature_id", F.col("seq").alias("write_seq"), "verification_id", "user_id", "content_url", "signature_hash", "ts"
+    )
+    return next_in_order(writes, ["signature_id"], ["ts", "write_seq"], ["ts", "write_seq"]).withColumnRenamed(
+        "next_write_seq", "next_seq"
     )
 
 
