@@ -253,3 +253,27 @@ def attestation_failed_events(drift: DataFrame) -> DataFrame:
         F.col("first_mismatch_at").alias("ts"),
         payload.alias("payload"),
     )
+
+
+def signature_churn(versions: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per content URL: writes, signatures, re-writes, hash changes and revoked signatures.
+
+    A re-write is a write of a signature that already had a version; a hash
+    change is a version whose hash (compared case-insensitively) differs from
+    the signature's next version.
+    """
+    chained = next_in_order(
+        versions.select("signature_id", "write_seq", "ts", "content_url", F.lower("signature_hash").alias("hash")),
+        ["signature_id"], ["ts", "write_seq"], ["hash"],
+    )
+    changed = F.col("next_hash").isNotNull() & (F.col("next_hash") != F.col("hash"))
+    per_url = chained.groupBy("content_url").agg(
+        F.count(F.lit(1)).alias("writes"),
+        F.count_distinct("signature_id").alias("signatures"),
+        F.count_if(F.col("next_hash").isNotNull()).alias("rewrites"),
+        F.count_if(changed).alias("hash_changes"),
+    )
+    revoked = registry.where(~F.col("is_valid")).groupBy("content_url").agg(F.count(F.lit(1)).alias("revoked_now"))
+    j = per_url.join(revoked, "content_url", "left")
+    return j.select("content_url", "writes", "signatures", "rewrites", "hash_changes",
+                    F.coalesce("revoked_now", F.lit(0)).cast("long").alias("revoked_now"))

@@ -134,3 +134,26 @@ def fold_updates(writes: DataFrame, key: Sequence[str], fields: Sequence[str], k
     ]
     folded = w.groupBy(*key).agg(*aggs, F.min("ts").alias("created_at"), F.max("ts").alias("updated_at"))
     return folded.select(*key, *[F.col(f)["v"].alias(f) for f in fields], "created_at", "updated_at")
+
+
+def moderator_workload(completions: DataFrame, opened: DataFrame) -> DataFrame:
+    """Completions per moderator, form and UTC day, with response time.
+
+    ``opened`` holds ``(form, case_id, opened_at)``: when each human task
+    became available.  Response time is completion minus opening, for
+    completions whose task is known; its median is approximate (rank error
+    below 0.1%).
+    """
+    done = exact_distinct(completions)
+    j = done.join(opened, ["form", "case_id"], "left")
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    response = F.when(F.col("opened_at").isNotNull(), seconds_between(F.col("opened_at"), F.col("ts")))
+    rows = j.select("completed_by", "form", "case_id", "decision", day.alias("day"), response.alias("response_s"),
+                    F.col("opened_at").isNotNull().alias("known"))
+    return rows.groupBy("completed_by", "form", "day").agg(
+        F.count(F.lit(1)).alias("completions"),
+        F.count_distinct("case_id").alias("cases"),
+        F.count_if(F.col("decision").isNull()).alias("null_decisions"),
+        F.count_if(F.col("known")).alias("known_cases"),
+        F.percentile_approx("response_s", 0.5, 1000).alias("median_response_s"),
+    )

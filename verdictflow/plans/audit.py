@@ -107,3 +107,19 @@ def latest_state(spark: SparkSession, folder: str) -> DataFrame:
         .unionByName(_long(v, "verification", list(_VERIFICATION_FIELDS)))
         .unionByName(_long(r, "report", list(_REPORT_FIELDS)))
     )
+
+
+def moderator_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Human task completions per moderator, form and day, with response times."""
+    f = Flows(spark, folder)
+    opened = (
+        f.users.select(F.lit("verify-user").alias("form"), F.col("user_id").alias("case_id"), F.col("requested_at").alias("opened_at"))
+        .unionByName(f.valid_reports.select(F.lit("check-report-valid").alias("form"), F.col("report_id").alias("case_id"),
+                                            F.col("ts").alias("opened_at")))
+        .unionByName(
+            f.objection_window.where(F.col("effective_at").isNotNull()).select(
+                F.lit("review-objection").alias("form"), F.col("report_id").alias("case_id"), F.col("effective_at").alias("opened_at")
+            )
+        )
+    )
+    return AU.moderator_workload(f.task_completions, opened)
