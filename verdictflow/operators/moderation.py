@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from verdictflow import params
 from verdictflow.functions import json as J
 from verdictflow.functions.order import add_seconds, exact_distinct, first_by, ts_literal
+from verdictflow.functions.ranges import running_sum
 from verdictflow.operators.attestation import keyed_versions
 from verdictflow.operators.registration import first_decisions
 
@@ -195,6 +196,28 @@ def post_registry(decided: DataFrame) -> DataFrame:
     )
 
 
+def current_version_counts(queries: DataFrame, keyed: DataFrame) -> DataFrame:
+    """How many versions under each query's (kind, key) are current at its time.
+
+    ``queries``: id, kind, key, at.  ``keyed``: kind, key, v_ts, next_ts (one
+    row per version).  A version is current at t when it was written at or
+    before t and not replaced by t, so the count is (versions started by t)
+    minus (versions ended by t): a running sum of +1/-1 steps per key, read
+    at each query.  No query meets the versions one by one, so a URL with many
+    versions and many deletions costs their sum, not their product.
+    """
+    starts = keyed.select("kind", "key", F.col("v_ts").alias("at"), F.lit(0).alias("rank"), F.lit(1).alias("step"),
+                          F.lit(None).cast("string").alias("id"))
+    ends = keyed.where(F.col("next_ts").isNotNull()).select(
+        "kind", "key", F.col("next_ts").alias("at"), F.lit(0).alias("rank"), F.lit(-1).alias("step"),
+        F.lit(None).cast("string").alias("id"),
+    )
+    asks = queries.select("kind", "key", "at", F.lit(1).alias("rank"), F.lit(0).alias("step"), F.col("id").cast("string"))
+    steps = starts.unionByName(ends).unionByName(asks)
+    counted = running_sum(steps, ["kind", "key"], ["at", "rank"], "step", "current")
+    return counted.where(F.col("rank") == 1).select("id", F.col("current").cast("long").alias("current"))
+
+
 def deletion_targets(decided: DataFrame, registry: DataFrame, versions: DataFrame) -> DataFrame:
     """Add, for deleted reports, what the deletion revokes and how many signatures match.
 
@@ -215,21 +238,14 @@ def deletion_targets(decided: DataFrame, registry: DataFrame, versions: DataFram
         F.when(deleted, F.when(post_sig_ok, F.col("post_sig")).when(own_sig_ok, F.col("signature_id")).otherwise(F.col("post_id")))
         .alias("selector_value"),
     )
-    v = keyed_versions(versions).select(
-        "kind", "key", F.col("signature_id").alias("m_sig"), "v_ts", "next_ts"
+    asks = sel.where(deleted).select(
+        F.col("report_id").alias("id"), F.col("selector").alias("kind"), F.col("selector_value").alias("key"),
+        F.col("decided_at").alias("at"),
     )
-    cond = (
-        (F.col("selector") == F.col("kind"))
-        & (F.col("selector_value") == F.col("key"))
-        & (F.col("v_ts") <= F.col("decided_at"))
-        & (F.col("next_ts").isNull() | (F.col("next_ts") > F.col("decided_at")))
-    )
-    folded = sel.join(v, cond, "left").groupBy("report_id").agg(
-        *_carry(sel, "report_id"), F.count_distinct("m_sig").alias("matched")
-    )
-    return folded.select(
+    counts = current_version_counts(asks, keyed_versions(versions)).withColumnRenamed("id", "report_id")
+    return sel.join(counts, "report_id", "left").select(
         *sel.columns,
-        F.when(deleted, F.col("matched")).cast("long").alias("invalidated_count"),
+        F.when(deleted, F.coalesce(F.col("current"), F.lit(0))).cast("long").alias("invalidated_count"),
     )
 
 
