@@ -105,3 +105,22 @@ def test_next_in_order(spark):
             assert pd.isna(row["next_seq"])
         else:
             assert row["next_seq"] == r.ns and row["next_t"] == r.nt
+
+
+def test_first_after(spark):
+    from pyspark.sql import functions as F
+
+    from verdictflow.functions.ranges import first_after
+
+    pdf, df = _frame(spark)
+    df = df.withColumn("val", F.when(F.col("v") > 1, F.col("seq")))
+    got = first_after(df, ["key"], ["t", "seq"], "val", "fa", parts=7).toPandas().set_index("seq")
+    want = pdf.sort_values(["key", "t", "seq"]).copy()
+    want["val"] = want["seq"].where(want["v"] > 1)
+    for key, grp in want.groupby("key"):
+        vals = grp["val"].tolist()
+        for i, s in enumerate(grp["seq"]):
+            later = [x for x in vals[i + 1:] if not pd.isna(x)]
+            expect = later[0] if later else None
+            g = got.loc[s, "fa"]
+            assert (pd.isna(g) and expect is None) or g == expect, (key, s)

@@ -66,23 +66,27 @@ def before(a_ts: Column, a_seq: Column, b_ts: Column, b_seq: Column) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
+    """Write ``df`` as a Parquet table under the session's checkpoint folder and read it back.
 
-    Used where two branches of a plan must see exactly the same partitions
-    (a partition id is data of the partition, not of the row).  The data goes
-    to the shared folder the cluster names in its checkpoint setting; only a
-    session without one (local runs, tests) gets a local folder.
+    Used where two branches of a plan must see exactly the same rows with the
+    same partition labels (the label is stored as a column).  The input is
+    computed once; the table goes to the shared folder the cluster names in its
+    checkpoint setting, and only a session without one (local runs, tests)
+    gets a local folder.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        conf = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            sc.setCheckpointDir(conf)
-        else:
-            import tempfile
-
-            sc.setCheckpointDir(tempfile.mkdtemp(prefix="verdictflow-checkpoint-"))
-    return df.checkpoint(eager=True)
+    import uuid
+
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="verdictflow-checkpoint-")
+        sc.setCheckpointDir(base)
+    path = f"{base.rstrip('/')}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def global_position(

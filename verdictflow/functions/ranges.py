@@ -20,6 +20,16 @@ from pyspark.sql import functions as F
 from verdictflow.functions.order import materialize
 
 
+def range_partition(df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Range-partition on ``(keys, order)``, label each row with its range and materialize.
+
+    The helpers below accept such a frame (one with ``__part``) and then reuse
+    its ranges instead of making their own, so several ordered measures over the
+    same rows share one materialization; ``order`` must then be the same.
+    """
+    return _ranged(df, keys, order, parts)
+
+
 def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int | None) -> DataFrame:
     if parts is None:
         parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -31,14 +41,14 @@ def running_sum(
 ) -> DataFrame:
     """Add the running sum of ``value`` per key in ``order`` (rows up to and including each)."""
     keys, order = list(keys), list(order)
-    r = _ranged(df, keys, order, parts)
+    r = df if "__part" in df.columns else _ranged(df, keys, order, parts)
     local_w = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = r.withColumn("__local", F.sum(value).over(local_w))
     totals = r.groupBy("__part", *keys).agg(F.sum(value).alias("__t"))
     before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__part", *keys, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
     out = local.join(offsets, ["__part", *keys]).withColumn(name, F.col("__off") + F.col("__local"))
-    return out.drop("__part", "__local", "__off")
+    return out.drop("__local", "__off") if "__part" in df.columns else out.drop("__part", "__local", "__off")
 
 
 def largest_gap(df: DataFrame, keys: Sequence[str], at: str, parts: int | None = None) -> DataFrame:
@@ -116,3 +126,23 @@ def next_in_order(
     ]
     drop = ["__part", "__has_lead", "__following", *[f"__lead_{c}" for c in cols]]
     return out.select("*", *pick).drop(*drop)
+
+
+def first_after(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, parts: int | None = None
+) -> DataFrame:
+    """Add, per key, the first non-null ``value`` among rows strictly after each row.
+
+    Computed in descending order with a growing frame (linear per range), and
+    stitched across ranges by each (range, key)'s first non-null value.
+    """
+    keys, order = list(keys), list(order)
+    r = df if "__part" in df.columns else _ranged(df, keys, order, parts)
+    desc = [F.col(c).desc() for c in order]
+    inside = Window.partitionBy("__part", *keys).orderBy(*desc).rowsBetween(Window.unboundedPreceding, -1)
+    local = r.withColumn("__in", F.last(value, ignorenulls=True).over(inside))
+    firsts = r.groupBy("__part", *keys).agg(F.min(F.when(F.col(value).isNotNull(), F.struct(*order, F.col(value).alias("__v")))).alias("__f"))
+    later = Window.partitionBy(*keys).orderBy(F.col("__part").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    following = firsts.select("__part", *keys, F.last(F.col("__f")["__v"], ignorenulls=True).over(later).alias("__out"))
+    out = local.join(following, ["__part", *keys], "left").withColumn(name, F.coalesce("__in", "__out"))
+    return out.drop("__in", "__out") if "__part" in df.columns else out.drop("__part", "__in", "__out")

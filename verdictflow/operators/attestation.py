@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from verdictflow import params
 from verdictflow.functions.ids import content_hash, derived_uuid
 from verdictflow.functions.order import before, exact_distinct, first_by, global_position, last_by
-from verdictflow.functions.ranges import next_in_order
+from verdictflow.functions.ranges import first_after, next_in_order, range_partition, running_sum
 
 WRITE_ERROR = "verificationId, userId, contentUrl, and signatureHash are required"
 INVALIDATION_ERROR = "signatureId or contentUrl is required"
@@ -204,34 +204,60 @@ def detect_content_drift(registry: DataFrame, snapshots: DataFrame) -> DataFrame
     """Compare each signature's URL snapshots with the first one after signing.
 
     Only successful fetches (HTTP 200 with content) count.  The first such
-    snapshot at or after the write is the baseline; a later snapshot whose
-    SHA-256 differs marks the signature tampered.
+    snapshot at or after the write is the baseline (the smallest hash among
+    snapshots fetched at the same instant); a later snapshot whose SHA-256
+    differs marks the signature tampered.
+
+    No signature is paired with all snapshots of its URL.  Snapshots become one
+    group per (URL, fetch instant); each group learns where the run of groups
+    with its same single hash ends, and hence its first later mismatch.  Each
+    signature then takes the first group at or after its write from a merged,
+    time-ordered list of signatures and groups, and counts the snapshots before
+    it with a running sum; all ordered steps run over range partitions.
     """
     ok = snapshots.where((F.col("http_status") == 200) & F.col("content").isNotNull()).select(
         "content_url", "fetched_at", content_hash(F.col("content")).alias("hash")
     )
-    pairs = (
-        registry.select("signature_id", "content_url", "written_at")
-        .join(ok, "content_url")
-        .where(F.col("fetched_at") >= F.col("written_at"))
+    groups = ok.groupBy("content_url", "fetched_at").agg(
+        F.min("hash").alias("minh"), F.max("hash").alias("maxh"), F.count(F.lit(1)).alias("n")
+    ).withColumn("u", F.when(F.col("minh") == F.col("maxh"), F.col("minh")))
+    g = next_in_order(groups, ["content_url"], ["fetched_at"], ["fetched_at", "u"])
+    last_of_run = F.col("u").isNull() | F.col("next_u").isNull() | (F.col("u") != F.col("next_u"))
+    g = g.withColumn("end_mark", F.when(last_of_run, F.col("next_fetched_at")))
+    g = first_after(g, ["content_url"], ["fetched_at"], "end_mark", "after_mark")
+    g = g.withColumn("run_end", F.when(last_of_run, F.col("end_mark")).otherwise(F.col("after_mark")))
+    nxt = g.select(F.col("content_url").alias("c_url"), F.col("fetched_at").alias("c_at"), F.col("run_end").alias("next_run_end"))
+    g = g.join(nxt, (F.col("content_url") == F.col("c_url")) & (F.col("next_fetched_at") == F.col("c_at")), "left")
+    mismatch = (
+        F.when(F.col("u").isNotNull(), F.col("run_end"))
+        .when(F.col("next_fetched_at").isNull(), F.lit(None).cast("timestamp"))
+        .when(F.col("next_u") == F.col("minh"), F.col("next_run_end"))
+        .otherwise(F.col("next_fetched_at"))
     )
-    base = first_by(pairs, ["signature_id"], ["fetched_at", "hash"], order=("fetched_at", "hash")).select(
-        "signature_id", F.col("hash").alias("baseline_hash"), F.col("fetched_at").alias("baseline_at")
+    group_rows = g.select(
+        "content_url", F.col("fetched_at").alias("t"), F.lit(1).alias("rank"), F.lit(None).cast("string").alias("signature_id"),
+        F.col("n").alias("step"),
+        F.struct(F.col("fetched_at").alias("at"), F.col("minh").alias("hash"), mismatch.alias("mismatch")).alias("group"),
     )
-    j = pairs.join(base, "signature_id")
-    differs = (F.col("hash") != F.col("baseline_hash")) & (F.col("fetched_at") > F.col("baseline_at"))
-    agg = j.groupBy("signature_id", "content_url", "baseline_hash", "baseline_at").agg(
-        F.count(F.lit(1)).alias("checks"),
-        F.min(F.when(differs, F.col("fetched_at"))).alias("first_mismatch_at"),
+    sig_rows = registry.select(
+        "content_url", F.col("written_at").alias("t"), F.lit(0).alias("rank"), "signature_id", F.lit(0).cast("long").alias("step"),
+        F.lit(None).cast(group_rows.schema["group"].dataType).alias("group"),
     )
-    return agg.select(
+    merged = range_partition(sig_rows.unionByName(group_rows), ["content_url"], ["t", "rank"])
+    with_base = first_after(merged, ["content_url"], ["t", "rank"], "group", "baseline").where(F.col("rank") == 0)
+    before = running_sum(merged, ["content_url"], ["t", "rank"], "step", "before").where(F.col("rank") == 0).select(
+        "signature_id", "before"
+    )
+    totals = groups.groupBy("content_url").agg(F.sum("n").alias("total"))
+    j = with_base.where(F.col("baseline").isNotNull()).join(before, "signature_id").join(totals, "content_url")
+    return j.select(
         "signature_id",
         "content_url",
-        "baseline_hash",
-        "baseline_at",
-        "checks",
-        F.col("first_mismatch_at").isNotNull().alias("tampered"),
-        "first_mismatch_at",
+        F.col("baseline.hash").alias("baseline_hash"),
+        F.col("baseline.at").alias("baseline_at"),
+        (F.col("total") - F.col("before")).cast("long").alias("checks"),
+        F.col("baseline.mismatch").isNotNull().alias("tampered"),
+        F.col("baseline.mismatch").alias("first_mismatch_at"),
     )
 
 
