@@ -164,23 +164,34 @@ def attestation_registry(valid_writes: DataFrame, matches: DataFrame) -> DataFra
 
 
 def attestation_versions(versions: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each write version with the first revocation inside its interval."""
-    m = matches.select("signature_id", F.col("ts").alias("m_ts"), F.col("invalidation_seq").alias("m_seq"), "invalidated_by")
-    inside = (
-        versions.select("signature_id", "write_seq", F.col("ts").alias("v_ts"), "next_ts", "next_seq")
-        .join(m, "signature_id")
-        .where(_current_at(F.col("m_ts"), F.col("m_seq")))
+    """Each write version with the first revocation inside its interval.
+
+    Versions and revocation matches of a signature are merged in (ts, seq)
+    order; a version's revocation is the first match after it, when that
+    match comes no later than the next write.  The merge runs over range
+    partitions, so no version meets all matches of its signature.
+    """
+    v = versions.select(
+        "signature_id", F.col("ts").alias("t"), F.col("write_seq").alias("s"), F.lit(1).alias("rank"),
+        "write_seq", "content_url", "next_ts", "next_seq", F.lit(None).cast("struct<ts:timestamp,seq:bigint,by:string>").alias("m"),
     )
-    first_rev = first_by(inside, ["write_seq"], ["m_ts", "invalidated_by"], order=("m_ts", "m_seq"))
-    j = versions.join(first_rev, "write_seq", "left")
-    return j.select(
+    m = matches.select(
+        "signature_id", F.col("ts").alias("t"), F.col("invalidation_seq").alias("s"), F.lit(0).alias("rank"),
+        F.lit(None).cast("long").alias("write_seq"), F.lit(None).cast("string").alias("content_url"),
+        F.lit(None).cast("timestamp").alias("next_ts"), F.lit(None).cast("long").alias("next_seq"),
+        F.struct(F.col("ts").alias("ts"), F.col("invalidation_seq").alias("seq"), F.col("invalidated_by").alias("by")).alias("m"),
+    )
+    merged = first_after(v.unionByName(m), ["signature_id"], ["t", "s", "rank"], "m", "first_match").where(F.col("rank") == 1)
+    fm = F.col("first_match")
+    inside = fm.isNotNull() & (F.col("next_ts").isNull() | ~before(F.col("next_ts"), F.col("next_seq"), fm["ts"], fm["seq"]))
+    return merged.select(
         "signature_id",
         "write_seq",
         "content_url",
-        F.col("ts").alias("valid_from"),
+        F.col("t").alias("valid_from"),
         F.col("next_ts").alias("valid_to"),
-        F.col("m_ts").alias("revoked_at"),
-        F.col("invalidated_by").alias("revoked_by"),
+        F.when(inside, fm["ts"]).alias("revoked_at"),
+        F.when(inside, fm["by"]).alias("revoked_by"),
     )
 
 
