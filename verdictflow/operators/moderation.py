@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions import json as J
-from verdictflow.functions.order import add_seconds, exact_distinct, first_by, ts_literal
+from verdictflow.functions.order import add_seconds, exact_distinct, first_by, materialize, ts_literal
 from verdictflow.functions.ranges import running_sum
 from verdictflow.operators.attestation import keyed_versions
 from verdictflow.operators.registration import first_decisions
@@ -225,19 +225,20 @@ def deletion_targets(decided: DataFrame, registry: DataFrame, versions: DataFram
     report's own, else the post id as a URL.  Matches are the signatures
     whose version current at the deletion (written at or before it and not
     yet replaced) has that id or URL; a signature id that matches nothing
-    does not fall back to the URL.
+    does not fall back to the URL.  The decided reports are written once as a
+    table, which both the match count and the result read.
     """
     reg = registry.select(F.col("post_id").alias("r_post_id"), F.col("signature_id").alias("post_sig"))
     d = decided.join(reg, F.col("post_id") == F.col("r_post_id"), "left").drop("r_post_id")
     post_sig_ok = F.col("post_sig").isNotNull() & (F.col("post_sig") != "")
     own_sig_ok = F.col("signature_id").isNotNull() & (F.col("signature_id") != "")
     deleted = F.col("status") == "deleted"
-    sel = d.select(
+    sel = materialize(d.select(
         *decided.columns,
         F.when(deleted, F.when(post_sig_ok | own_sig_ok, F.lit("signature")).otherwise(F.lit("url"))).alias("selector"),
         F.when(deleted, F.when(post_sig_ok, F.col("post_sig")).when(own_sig_ok, F.col("signature_id")).otherwise(F.col("post_id")))
         .alias("selector_value"),
-    )
+    ))
     asks = sel.where(deleted).select(
         F.col("report_id").alias("id"), F.col("selector").alias("kind"), F.col("selector_value").alias("key"),
         F.col("decided_at").alias("at"),
