@@ -23,7 +23,6 @@ from verdictflow.streaming import state as S
 from verdictflow.streaming.common import (
     END_KEY,
     end_marker_stream,
-    micros,
     run_folder,
     run_then_end,
     run_to_end,
