@@ -20,8 +20,9 @@ def at(seconds: float) -> dt.datetime:
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(master="local[4]", shuffle_partitions=8)
+    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
 
 

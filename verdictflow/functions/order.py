@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdictflow.functions.storage import materialize
+
 MICROS = 1_000_000
 
 
@@ -65,30 +67,6 @@ def before(a_ts: Column, a_seq: Column, b_ts: Column, b_seq: Column) -> Column:
     return (a_ts < b_ts) | ((a_ts == b_ts) & (a_seq < b_seq))
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a Parquet table under the session's checkpoint folder and read it back.
-
-    Used where two branches of a plan must see exactly the same rows with the
-    same partition labels (the label is stored as a column).  The input is
-    computed once; the table goes to the shared folder the cluster names in its
-    checkpoint setting, and only a session without one (local runs, tests)
-    gets a local folder.
-    """
-    import uuid
-
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        import tempfile
-
-        base = tempfile.mkdtemp(prefix="verdictflow-checkpoint-")
-        sc.setCheckpointDir(base)
-    path = f"{base.rstrip('/')}/materialized-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def global_position(
     df: DataFrame, order: Sequence[str], name: str = "position", parts: int | None = None, total: str | None = None
 ) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions import json as J
-from verdictflow.functions.order import add_seconds, exact_distinct, materialize, ts_literal
+from verdictflow.functions.order import add_seconds, exact_distinct, ts_literal
+from verdictflow.functions.storage import materialize
 from verdictflow.functions.ranges import running_sum
 from verdictflow.operators.attestation import keyed_versions
 from verdictflow.operators.registration import first_decisions

@@ -46,14 +46,6 @@ def build_session(master: str = "local[*]", app: str = "verdictflow", shuffle_pa
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    return spark.conf.get("spark.checkpoint.dir", None)
-
-
 _SHIPPED: set[str] = set()
 
 
