@@ -35,7 +35,7 @@ def test_odd_texts(documents):
     assert sum(found[i].lang_pred == langs[i] for i in range(200)) == 200
     assert [found[200 + i].lang_pred for i in range(4)] == ["und", "und", "und", "en"]
     assert [found[200 + i].score for i in range(3)] == [0, 0, 0]
-    assert found[204].lang_pred in WORDS and found[204].score <= 0.5
+    assert found[204].lang_pred in WORDS and found[204].score == 0
 
 
 def test_without_labels_and_rows(documents):

@@ -59,12 +59,13 @@ class LanguageModel:
     weights: np.ndarray  # feature x language
 
     def scores(self, texts: list[str], table: np.ndarray) -> np.ndarray:
-        """Regression values, about 1 for the text's language and -1 for the others."""
+        """Regression values, about 1 for the text's language and -1 for the others, or for all if no n-gram is known."""
         present = np.zeros((len(texts), len(self.weights)), np.float32)
         for row, text in zip(present, texts, strict=True):
             row[self.feature[spectrum(text, table)]] = 1
         present[:, 0] = 0
-        return present @ self.weights / np.sqrt(np.maximum(present.sum(1, keepdims=True), 1))
+        size = present.sum(1, keepdims=True)
+        return np.where(size > 0, present @ self.weights / np.sqrt(np.maximum(size, 1)), -1)
 
 
 def labelled_sample(
