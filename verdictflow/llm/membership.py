@@ -46,3 +46,11 @@ def without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     marked = marked.drop("__hash")
     kept = marked.where("__maybe").join(gone, F.col(key) == F.col("__gone"), "left_anti")
     return marked.where("not __maybe").unionByName(kept).drop("__maybe")
+
+
+def only(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is in the one column of ``kept``; only candidates are shuffled."""
+    wanted = kept.select(F.col(kept.columns[0]).alias("__wanted"))
+    hashes = wanted.select(F.xxhash64("__wanted"))
+    marked = mark_candidates(docs.withColumn("__hash", F.xxhash64(key)), "__hash", hashes, "__maybe").where("__maybe")
+    return marked.drop("__hash", "__maybe").join(wanted, F.col(key) == F.col("__wanted"), "left_semi")
