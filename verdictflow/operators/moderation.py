@@ -55,9 +55,9 @@ def validate_reports(reports: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
-def triage_reports(reports: DataFrame, completions: DataFrame, as_of=params.AS_OF, window_s: int = params.OBJECTION_WINDOW_S) -> DataFrame:
+def triage_reports(reports: DataFrame, completions: DataFrame, window_s: int = params.OBJECTION_WINDOW_S) -> DataFrame:
     """Apply each valid report's first review."""
-    reviews = first_decisions(completions, params.FORM_CHECK_REPORT, as_of)
+    reviews = first_decisions(completions, params.FORM_CHECK_REPORT)
     j = reports.join(reviews, reports.report_id == reviews.case_id, "left")
     reviewed = F.col("decided_at").isNotNull()
     valid = F.coalesce(F.col("decision"), F.lit(False))
@@ -125,16 +125,14 @@ def objection_window(
     )
 
 
-def resolve_objections(window: DataFrame, completions: DataFrame, as_of=params.AS_OF) -> DataFrame:
+def resolve_objections(window: DataFrame, completions: DataFrame) -> DataFrame:
     """Add the second review of each counted objection.
 
     The review is the first ``review-objection`` completion at or after the
     objection takes effect: true deletes, false upholds the objection, a null
     decision or none leaves it received.
     """
-    done = completions.where(
-        (F.col("form") == params.FORM_REVIEW_OBJECTION) & (F.col("ts") <= ts_literal(as_of))
-    ).select(F.col("case_id"), F.col("decision").alias("c_decision"), F.col("ts").alias("c_ts"), F.col("seq").alias("c_seq"))
+    done = completions.where(F.col("form") == params.FORM_REVIEW_OBJECTION).select(F.col("case_id"), F.col("decision").alias("c_decision"), F.col("ts").alias("c_ts"), F.col("seq").alias("c_seq"))
     cond = (
         (F.col("report_id") == F.col("case_id"))
         & (F.col("window_result") == "objected")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow import params
-from verdictflow.functions.order import exact_distinct, first_by, global_position, ts_literal
+from verdictflow.functions.order import exact_distinct, first_by, global_position
 
 REJECTION_REASON = "Background check failed"
 
@@ -39,24 +39,23 @@ def validate_registrations(requests: DataFrame) -> DataFrame:
     )
 
 
-def first_decisions(completions: DataFrame, form: str, as_of=params.AS_OF) -> DataFrame:
+def first_decisions(completions: DataFrame, form: str) -> DataFrame:
     """The first completion of one task form per case, by (ts, seq).
 
-    Returns ``case_id, decision, decided_at, decision_seq``.  Completions
-    after ``as_of`` are not yet known.  Exact repeats cannot change a first
-    row, so they need no removal here.
+    Returns ``case_id, decision, decided_at, decision_seq``.  Exact
+    repeats cannot change a first row, so they need no removal here.
     """
-    done = completions.where((F.col("form") == form) & (F.col("ts") <= ts_literal(as_of)))
+    done = completions.where(F.col("form") == form)
     first = first_by(done, ["case_id"], ["decision", "ts", "seq"])
     return first.select(
         "case_id", "decision", F.col("ts").alias("decided_at"), F.col("seq").alias("decision_seq")
     )
 
 
-def registration_outcomes(requests: DataFrame, completions: DataFrame, as_of=params.AS_OF) -> DataFrame:
+def registration_outcomes(requests: DataFrame, completions: DataFrame) -> DataFrame:
     """Decide each valid registration from its first background check."""
     users = validate_registrations(requests).where(F.col("error").isNull())
-    checks = first_decisions(completions, params.FORM_VERIFY_USER, as_of)
+    checks = first_decisions(completions, params.FORM_VERIFY_USER)
     joined = users.join(checks, users.user_id == checks.case_id, "left")
     d = F.col("decision")
     status = F.when(d, F.lit("registered")).when(~d, F.lit("rejected")).otherwise(F.lit("pending"))

@@ -18,7 +18,7 @@ from verdictflow.functions.ids import derived_uuid, uuid_text
 from verdictflow.functions.order import exact_distinct, first_by, last_by, ts_literal
 
 # A UUID is 32 hex digits, optionally grouped 8-4-4-4-12.
-UUID_PATTERN = r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})$"
+UUID_PATTERN = r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})\z"
 
 ID_FIELDS = ("post_id", "author_id", "user_id", "comment_id", "follower_id", "followee_id")
 ALL_FIELDS = ("post_id", "author_id", "user_id", "comment_id", "text", "follower_id", "followee_id")

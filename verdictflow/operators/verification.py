@@ -305,10 +305,21 @@ def retry_attempts(outcomes: DataFrame, timeout_s: int = params.PEER_TIMEOUT_S)
     )
 
 
+#: Peers expanded from one row.
+PEER_BLOCK = 10_000
+
+
 def assign_peers(cases: DataFrame) -> DataFrame:
-    """Expand each eligible request into peer-1 .. peer-N."""
+    """Expand each eligible request into peer-1 .. peer-N.
+
+    Clients choose N, up to 2^31 - 1, so it is expanded in blocks that are dealt
+    out over the tasks and no row holds more than one block.
+    """
     eligible = cases.where(F.col("registered")).select("verification_id", "requested_peer_count")
-    rows = eligible.select("*", F.explode(F.sequence(F.lit(1), F.col("requested_peer_count"))).alias("peer_index"))
+    count = F.col("requested_peer_count").cast("long")
+    blocks = eligible.select("*", F.explode(F.sequence(F.lit(1).cast("long"), count, F.lit(PEER_BLOCK).cast("long"))).alias("start"))
+    within = F.sequence(F.col("start"), F.least(count, F.col("start") + PEER_BLOCK - 1))
+    rows = blocks.repartition("verification_id", "start").select("*", F.explode(within).alias("peer_index"))
     return rows.select(
         "verification_id",
         F.concat(F.lit("peer-"), F.col("peer_index").cast("string")).alias("peer_id"),

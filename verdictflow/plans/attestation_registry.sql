@@ -4,7 +4,7 @@
 -- matches the signatures whose version current at the request (latest
 -- write before it by (ts, seq)) has the named id, the named URL, or both.
 WITH
-aw AS (SELECT DISTINCT * FROM attestation_writes WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+aw AS (SELECT DISTINCT * FROM attestation_writes),
 writes AS (
   SELECT CASE WHEN signature_id IS NULL OR signature_id = '' THEN
       substr(md5('att:' || seq), 1, 8) || '-' || substr(md5('att:' || seq), 9, 4) || '-' || substr(md5('att:' || seq), 13, 4)
@@ -20,7 +20,7 @@ inv AS (
   SELECT seq, nullif(signature_id, '') AS sig, nullif(content_url, '') AS url,
     coalesce(invalidated_by, 'reporting-service') AS invalidated_by,
     coalesce(reason, 'Post deleted by moderation') AS reason, ts
-  FROM (SELECT DISTINCT * FROM invalidations WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+  FROM (SELECT DISTINCT * FROM invalidations)
   WHERE nullif(signature_id, '') IS NOT NULL OR nullif(content_url, '') IS NOT NULL),
 matches AS (
   SELECT i.seq AS m_seq, i.ts AS m_ts, i.invalidated_by, i.reason, v.signature_id

@@ -3,7 +3,7 @@
 WITH
 reg AS (SELECT DISTINCT * FROM registration_requests),
 users AS (SELECT user_id FROM reg WHERE username IS NOT NULL AND username <> ''),
-tc AS (SELECT DISTINCT * FROM task_completions WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+tc AS (SELECT DISTINCT * FROM task_completions),
 first_check AS (
   SELECT case_id, decision, ts FROM (
     SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY ts, seq) AS rn
@@ -11,7 +11,7 @@ first_check AS (
 registered AS (
   SELECT u.user_id, c.ts AS registered_at
   FROM users u JOIN first_check c ON c.case_id = u.user_id WHERE c.decision),
-vr AS (SELECT DISTINCT * FROM verification_requests WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+vr AS (SELECT DISTINCT * FROM verification_requests),
 fields AS (
   SELECT verification_id, ts, seq, body,
     json_valid(body) AND json_type(body) = 'OBJECT' AS obj,
@@ -58,7 +58,7 @@ requests AS (
 cases AS (
   SELECT r.*, g.registered_at, coalesce(g.registered_at <= r.ts, false) AS registered
   FROM requests r LEFT JOIN registered g ON g.user_id = r.user_id),
-pv AS (SELECT DISTINCT * FROM peer_verdicts WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+pv AS (SELECT DISTINCT * FROM peer_verdicts),
 verdicts AS (
   SELECT verification_id, ts, seq,
     CASE WHEN json_type(body, '$.peerId') IS NULL OR json_type(body, '$.peerId') = 'NULL'

@@ -1,7 +1,7 @@
 -- For each deleted report, what its deletion revokes and how many signatures
 -- it matches, for DuckDB over the raw tables (same rules as report_outcomes).
 WITH
-rp AS (SELECT DISTINCT * FROM reports WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+rp AS (SELECT DISTINCT * FROM reports),
 f AS (
   SELECT report_id, ts, seq,
     json_valid(body) AND json_type(body) = 'OBJECT' AS obj,
@@ -23,7 +23,7 @@ valid AS (
     AND NOT (t3 IS NULL OR t3 = 'NULL' OR (t3 = 'VARCHAR' AND s3 = '') OR (t3 IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND TRY_CAST(s3 AS DOUBLE) = 0)
              OR (t3 = 'BOOLEAN' AND s3 = 'false') OR (t3 IN ('ARRAY', 'OBJECT') AND s3 IN ('[]', '{}')))
     AND (t5 IS NULL OR (t5 = 'VARCHAR' AND s5 IN ('manual', 'auto-object', 'auto-silent')))),
-tc AS (SELECT DISTINCT * FROM task_completions WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+tc AS (SELECT DISTINCT * FROM task_completions),
 review AS (
   SELECT case_id, decision, ts FROM (
     SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY ts, seq) AS rn FROM tc WHERE form = 'check-report-valid')
@@ -32,7 +32,7 @@ tri AS (
   SELECT v.*, r.ts AS reviewed_at, r.decision AS report_valid,
     CASE WHEN r.ts IS NOT NULL AND r.decision THEN r.ts + INTERVAL 15 SECOND END AS deadline_at
   FROM valid v LEFT JOIN review r ON r.case_id = v.report_id),
-ob AS (SELECT DISTINCT * FROM objections WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+ob AS (SELECT DISTINCT * FROM objections),
 counted AS (
   SELECT report_id, o_ts, o_seq FROM (
     SELECT t.report_id, o.ts AS o_ts, o.seq AS o_seq,
@@ -75,7 +75,7 @@ decided AS (
 first_report AS (
   SELECT post_id, signature_id AS post_sig FROM (
     SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ts, seq) AS rn FROM valid) WHERE rn = 1),
-aw AS (SELECT DISTINCT * FROM attestation_writes WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+aw AS (SELECT DISTINCT * FROM attestation_writes),
 writes AS (
   SELECT CASE WHEN signature_id IS NULL OR signature_id = '' THEN
       substr(md5('att:' || seq), 1, 8) || '-' || substr(md5('att:' || seq), 9, 4) || '-' || substr(md5('att:' || seq), 13, 4)

@@ -3,7 +3,8 @@
 A flow object reads its tables once and exposes every intermediate result
 as a lazily built DataFrame, so the query functions in this package share
 one logical plan per flow instead of re-deriving the same stages by hand.
-Nothing here triggers a Spark action.
+Operators that need fixed row ranges write an intermediate table when their
+result is first asked for.
 """
 
 from __future__ import annotations
@@ -23,20 +24,22 @@ from verdictflow.sources.tables import Tables
 
 
 class Flows:
-    """All flows over the tables of ``folder``, evaluated at ``as_of``.
+    """All flows over the tables of ``folder``.
 
-    Input events later than ``as_of`` are not yet known and are ignored.
+    A deadline has passed if it is at or before ``as_of``.  Events of any date
+    count, unless ``known_until`` names the last moment that is known.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of=params.AS_OF):
+    def __init__(self, spark: SparkSession, folder: str, as_of=params.AS_OF, known_until=None):
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self.known_until = known_until
         self.tables = Tables(spark, folder)
 
     def known(self, df: DataFrame, ts: str = "ts") -> DataFrame:
-        """Rows whose event time is at or before ``as_of``."""
-        return df.where(F.col(ts) <= ts_literal(self.as_of))
+        """The rows known at ``known_until``, or all."""
+        return df.where(F.col(ts) <= ts_literal(self.known_until)) if self.known_until else df
 
     # registration ---------------------------------------------------------
     @cached_property
@@ -53,7 +56,7 @@ class Flows:
 
     @cached_property
     def users(self) -> DataFrame:
-        return R.registration_outcomes(self.registration_requests, self.task_completions, self.as_of)
+        return R.registration_outcomes(self.registration_requests, self.task_completions)
 
     # verification ---------------------------------------------------------
     @cached_property
@@ -136,7 +139,7 @@ class Flows:
 
     @cached_property
     def triaged_reports(self) -> DataFrame:
-        return M.triage_reports(self.valid_reports, self.task_completions, self.as_of)
+        return M.triage_reports(self.valid_reports, self.task_completions)
 
     @cached_property
     def objection_window(self) -> DataFrame:
@@ -144,7 +147,7 @@ class Flows:
 
     @cached_property
     def resolved_objections(self) -> DataFrame:
-        return M.resolve_objections(self.objection_window, self.task_completions, self.as_of)
+        return M.resolve_objections(self.objection_window, self.task_completions)
 
     @cached_property
     def decided_reports(self) -> DataFrame:

@@ -2,13 +2,13 @@
 -- registration_requests and task_completions: the user's first verify-user
 -- completion by (ts, seq) decides.
 WITH
-reg AS (SELECT DISTINCT * FROM registration_requests WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+reg AS (SELECT DISTINCT * FROM registration_requests),
 users AS (SELECT * FROM reg WHERE username IS NOT NULL AND username <> ''),
 first_check AS (
   SELECT case_id, decision, ts FROM (
     SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY ts, seq) AS rn
     FROM task_completions
-    WHERE form = 'verify-user' AND ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+    WHERE form = 'verify-user')
   WHERE rn = 1)
 SELECT u.user_id, u.username,
   CASE WHEN c.decision THEN 'registered' WHEN NOT c.decision THEN 'rejected' ELSE 'pending' END AS status,

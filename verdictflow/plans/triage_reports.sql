@@ -1,7 +1,7 @@
 -- First review of each valid report, for DuckDB over reports and
 -- task_completions.
 WITH
-rp AS (SELECT DISTINCT * FROM reports WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00'),
+rp AS (SELECT DISTINCT * FROM reports),
 f AS (
   SELECT report_id,
     json_valid(body) AND json_type(body) = 'OBJECT' AS obj,
@@ -24,7 +24,7 @@ review AS (
   SELECT case_id, decision, ts FROM (
     SELECT *, row_number() OVER (PARTITION BY case_id ORDER BY ts, seq) AS rn
     FROM task_completions
-    WHERE form = 'check-report-valid' AND ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+    WHERE form = 'check-report-valid')
   WHERE rn = 1)
 SELECT v.report_id, r.ts AS reviewed_at, r.decision AS report_valid,
   CASE WHEN r.ts IS NULL THEN 'pending-review' WHEN r.decision THEN 'awaiting-objection' ELSE 'dismissed' END AS triage_status,

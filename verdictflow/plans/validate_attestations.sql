@@ -9,4 +9,4 @@ SELECT seq,
   CASE WHEN coalesce(verification_id, '') = '' OR coalesce(user_id, '') = '' OR coalesce(content_url, '') = ''
          OR coalesce(signature_hash, '') = ''
        THEN 'verificationId, userId, contentUrl, and signatureHash are required' END AS error
-FROM (SELECT DISTINCT * FROM attestation_writes WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+FROM (SELECT DISTINCT * FROM attestation_writes)

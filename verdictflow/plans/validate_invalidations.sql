@@ -5,4 +5,4 @@ SELECT seq, nullif(signature_id, '') AS signature_id, nullif(content_url, '') AS
   coalesce(reason, 'Post deleted by moderation') AS reason, ts,
   CASE WHEN nullif(signature_id, '') IS NULL AND nullif(content_url, '') IS NULL
        THEN 'signatureId or contentUrl is required' END AS error
-FROM (SELECT DISTINCT * FROM invalidations WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+FROM (SELECT DISTINCT * FROM invalidations)

@@ -5,4 +5,4 @@ SELECT user_id, username,
   CASE WHEN username IS NULL OR username = '' THEN NULL ELSE false END AS registered,
   ts, seq,
   CASE WHEN username IS NULL OR username = '' THEN 'username required' END AS error
-FROM (SELECT DISTINCT * FROM registration_requests WHERE ts <= TIMESTAMPTZ '2025-07-01 00:00:00+00')
+FROM (SELECT DISTINCT * FROM registration_requests)

@@ -81,7 +81,7 @@ def verification_notifications(spark: SparkSession, folder: str) -> DataFrame:
 
 def verification_status_as_of(spark: SparkSession, folder: str, as_of=params.HISTORICAL_AS_OF) -> DataFrame:
     """Every case's status as it stood at ``as_of``, from events known then."""
-    f = Flows(spark, folder, as_of=as_of)
+    f = Flows(spark, folder, as_of=as_of, known_until=as_of)
     out = V.verification_outcomes(f.cases, f.first_verdicts, as_of, count_open_sends=True)
     return out.select("verification_id", "status", "decided_at", "attempts", "approved_count")
 

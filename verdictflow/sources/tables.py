@@ -62,6 +62,8 @@ class Tables:
     """Lazy accessors for the tables of one folder: ``Tables(spark, d).reports``."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        # Like the platform's own parser, take the last value of a repeated JSON key.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.spark = spark
         self.folder = folder
 
