@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdictflow.llm.batches import with_text_batches
+
 #: Elements whose content is never text of the page.
 HIDDEN = "script|style|noscript|template|iframe|svg|select|textarea|title|object|canvas|button|datalist"
 TOKEN = re.compile(
@@ -229,7 +231,7 @@ def extract_main_text(pages: DataFrame, model: BlockModel, page: str = "html", n
     """Add the main text of every page; it is empty for a null page or one without an article."""
     shared = pages.sparkSession.sparkContext.broadcast(model)
     extract = F.arrow_udf(lambda found: pa.array([main_text(x.as_py() or "", shared.value) for x in found], pa.string()), "string")
-    return pages.withColumn(name, extract(F.col(page)))
+    return with_text_batches(pages).withColumn(name, extract(F.col(page)))
 
 
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdictflow.llm.batches import release_memory, with_text_batches
+
 BITS = 7
 #: Letters that get a class of their own; class 0 is any other character, the last class any other letter.
 LETTERS = (1 << BITS) - 2
@@ -155,11 +157,12 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
                     langs += [UNDETERMINED] * len(part)
                     scores += [0.0] * len(part)
             yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+            release_memory()
 
     predicted = F.arrow_udf(score, "lang string, score double")
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return (
-        docs.drop("lang_pred", "score")
+        with_text_batches(docs).drop("lang_pred", "score")
         .withColumn("__predicted", predicted(F.col(text)))
         .withColumn("lang_pred", F.when(has_letter, F.col("__predicted.lang")).otherwise(F.lit(UNDETERMINED)))
         .withColumn("score", F.when(has_letter, F.col("__predicted.score")).otherwise(F.lit(0.0)))

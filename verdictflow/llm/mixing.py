@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from verdictflow.functions.ranges import running_sum
 from verdictflow.functions.storage import materialize
+from verdictflow.llm.batches import with_text_batches
 
 #: ASCII characters that aren't letters: digits, punctuation, white space and controls.
 NO_LETTERS = bytes(c for c in range(128) if not chr(c).isalpha())
@@ -81,7 +82,7 @@ def mix_sources(
     texts have size 0 and enter with the complete epochs only.
     """
     measured = F.arrow_udf(measure, "size long, weight double")
-    rows = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), measured(F.col(text)).alias("m"))
+    rows = with_text_batches(docs).select(F.col(key).alias("key"), F.col(source).alias("source"), measured(F.col(text)).alias("m"))
     rows = rows.select("key", "source", "m.size", "m.weight")
     rows = materialize(rows.withColumn("draw", sampling_key(seed)).drop("weight").withColumn("unique", F.monotonically_increasing_id()))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))

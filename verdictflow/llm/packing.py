@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Rows of text tokenized at once, and words remembered between them.
-ROWS = 500
-REMEMBERED = 400_000
+from verdictflow.llm.batches import release_memory, with_text_batches
+
+#: Rows of text tokenized at once, words sent to the tokenizer at once, and words remembered.
+ROWS = 1000
+BULK = 10_000
+REMEMBERED = 1_000_000
 
 PIECES = "key {key}, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -32,14 +35,12 @@ class WordTokenizer:
     """Encode texts with a tokenizer that never joins text across white space.
 
     The ids of each distinct white-space-delimited word are computed once and
-    looked up from then on.  Words are sent to the tokenizer in bulk, with one
-    of its special tokens between them.
+    looked up from then on.  Words are sent to the tokenizer in bulk, and the
+    offsets that it reports tell which ids belong to which word.
     """
 
-    def __init__(self, file: str, separator: str = "<|endoftext|>"):
+    def __init__(self, file: str):
         self._tokenizer = Tokenizer.from_file(file)
-        self._separator = separator
-        self._stop = self._tokenizer.token_to_id(separator)
         self._forget()
 
     def _forget(self) -> None:
@@ -48,20 +49,16 @@ class WordTokenizer:
         self._starts = np.zeros(1, np.int64)
 
     def _learn(self, words: pa.Array) -> None:
-        plain = [w if "<|" not in w else "" for w in words.to_pylist()]
-        ids = np.array(self._tokenizer.encode(self._separator.join(plain), add_special_tokens=False).ids, np.int32)
-        stops = np.flatnonzero(np.append(ids, self._stop) == self._stop)
-        lengths = np.diff(stops, prepend=-1) - 1
-        ids = ids[ids != self._stop]
-        odd = [i for i, w in enumerate(words.to_pylist()) if "<|" in w]
-        if odd:  # these may hold special tokens themselves
-            parts = np.split(ids, np.cumsum(lengths)[:-1])
-            for i in odd:
-                parts[i] = np.array(self._tokenizer.encode(words[i].as_py(), add_special_tokens=False).ids, np.int32)
-            ids, lengths = np.concatenate(parts), np.array([len(x) for x in parts])
+        ids, lengths = [self._ids], []
+        for part in (words.slice(i, BULK) for i in range(0, len(words), BULK)):
+            encoding = self._tokenizer.encode(" ".join(part.to_pylist()), add_special_tokens=False)
+            ids.append(np.array(encoding.ids, np.int32))
+            begins = np.cumsum(pc.utf8_length(part).to_numpy(zero_copy_only=False) + 1)
+            of_word = np.searchsorted(begins, [a for a, _ in encoding.offsets], side="right")
+            lengths.append(np.bincount(of_word, minlength=len(part)))
         self._words = pa.concat_arrays([self._words, words])
-        self._ids = np.concatenate([self._ids, ids])
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+        self._ids = np.concatenate(ids)
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(np.concatenate(lengths))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and how many each text has; null has none."""
@@ -166,7 +163,7 @@ def pack_documents(
     of ``end_id``.  Sequences are full, but for at most one run of lengths that
     are powers of two from each task.
     """
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = with_text_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"))
     schema = PIECES.format(key=rows.schema["key"].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,6 +182,8 @@ def pack_documents(
         if out:
             packer.settle()
             yield written(packer, out)
+        del words, packer
+        release_memory()
 
     def written(packer: Packer, schema: pa.Schema) -> pa.RecordBatch:
         columns = list(zip(*packer.done, strict=True)) or [[]] * len(schema)

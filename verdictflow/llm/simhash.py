@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow.functions.storage import materialize
+from verdictflow.llm.batches import release_memory, with_text_batches
 from verdictflow.llm.cells import gather_cells, shared_buckets
 from verdictflow.llm.components import connected_components
 from verdictflow.llm.membership import without
@@ -123,10 +124,11 @@ def near_duplicates(
 
     def simhash(texts: pa.Array) -> pa.Array:
         found = np.array([fingerprint(x.as_py(), shingle) for x in texts], np.uint64)
+        release_memory()
         return pa.array(found.view(np.int64))
 
     hashed = F.arrow_udf(simhash, "long")
-    rows = materialize(docs.select(F.col(key).alias("key"), hashed(F.col(text)).alias("fingerprint")))
+    rows = materialize(with_text_batches(docs).select(F.col(key).alias("key"), hashed(F.col(text)).alias("fingerprint")))
     nodes = rows.groupBy("fingerprint").agg(F.min("key").alias("smallest"))
     links = connected_components(fingerprint_links(nodes.select("fingerprint"), distance, blocks))
     placed = materialize(

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdictflow.llm.batches import with_text_batches
+
 K = 16
 WINDOW = 65
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -95,7 +97,7 @@ def neighbourhoods(docs: DataFrame, key: str, text: str) -> DataFrame:
         after = np.where(bounds[own] == values, (own + 1) % len(bounds), -1)
         return pa.StructArray.from_arrays([pa.array(own, pa.int32()), pa.array(after, pa.int32())], ["own", "after"])
 
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.arrow_udf(runs, "own int, after int")(F.col(key)).alias("runs"))
+    rows = with_text_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"), F.arrow_udf(runs, "own int, after int")(F.col(key)).alias("runs"))
     places = F.filter(F.array("runs.own", "runs.after"), lambda run: run >= 0)
     dealt = rows.select("key", "text", F.posexplode(places).alias("follows", "run"))
     return dealt.repartitionById(len(bounds), "run").sortWithinPartitions("run", "follows", F.desc("key"))
