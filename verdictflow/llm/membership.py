@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from verdictflow.functions.storage import materialize
+
 
 def _slot(h: Column) -> Column:
     return F.shiftrightunsigned(h, 52).cast("int")
@@ -49,8 +51,13 @@ def without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
 
 
 def only(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``key`` is in the one column of ``kept``; only candidates are shuffled."""
+    """The rows of ``docs`` whose ``key`` is in the one column of ``kept``.
+
+    Candidates that aren't in ``kept`` are found by their keys alone and taken
+    out again, so hardly any other column is shuffled.  Null keys don't match.
+    """
     wanted = kept.select(F.col(kept.columns[0]).alias("__wanted"))
-    hashes = wanted.select(F.xxhash64("__wanted"))
-    marked = mark_candidates(docs.withColumn("__hash", F.xxhash64(key)), "__hash", hashes, "__maybe").where("__maybe")
-    return marked.drop("__hash", "__maybe").join(wanted, F.col(key) == F.col("__wanted"), "left_semi")
+    hashed = docs.where(F.col(key).isNotNull()).withColumn("__hash", F.xxhash64(key))
+    found = mark_candidates(hashed, "__hash", wanted.select(F.xxhash64("__wanted")), "__maybe").where("__maybe").drop("__hash", "__maybe")
+    strays = found.select(key).join(wanted, F.col(key) == F.col("__wanted"), "left_anti")
+    return without(found, key, materialize(strays))
