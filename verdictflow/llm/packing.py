@@ -25,7 +25,7 @@ from verdictflow.llm.batches import release_memory, with_text_batches
 
 #: Rows of text tokenized at once, words sent to the tokenizer at once, and words remembered.
 ROWS = 1000
-BULK = 10_000
+BULK = 1000
 REMEMBERED = 1_000_000
 
 PIECES = "key {key}, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
@@ -179,6 +179,7 @@ def pack_documents(
                 for k, a, b in zip(part.column(0).to_pylist(), np.append(0, ends[:-1] + np.arange(1, len(ends))), ends + np.arange(1, len(ends) + 1), strict=True):
                     packer.add(k, ids[a:b])
                 yield written(packer, out)
+                release_memory()
         if out:
             packer.settle()
             yield written(packer, out)
