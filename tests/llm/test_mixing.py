@@ -74,3 +74,12 @@ def test_applied_mix_repeats_documents(documents):
     counted = {r.doc_id: r["count"] for r in applied.groupBy("doc_id").count().collect()}
     assert counted == {i: n for i, n in times.items() if n}
     assert max(times.values()) == 3 and applied.columns == docs.columns
+
+
+def test_applied_mix_equals_the_decision_for_every_document(documents):
+    draw = random.Random(7)
+    sources = [draw.choice(["a", "b", "b", "b", "c", None]) for _ in range(500)]
+    docs = documents([draw.choice([None, "", "w " * draw.randint(1, 40)]) for _ in range(500)], sources=sources)
+    times = {r.doc_id: r.times for r in mix_sources(docs).collect() if r.times}
+    assert times == {r.doc_id: r["count"] for r in apply_mix(docs).groupBy("doc_id").count().collect()}
+    assert apply_mix(documents([])).count() == 0

@@ -61,30 +61,32 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...] = (1, 2, 3), m
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def sampling_key(seed: int):
-    """An exponential draw divided by the row's weight; it depends on the document only, so reruns agree."""
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "key", "size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    return -F.log(uniform) / F.col("weight")
+def measured_rows(docs: DataFrame, key: str, text: str, source: str, seed: int) -> DataFrame:
+    """``key``, ``source``, ``size`` and ``draw`` of every row, and the whole row as ``row``.
 
+    ``draw`` is exponential, divided by the row's quality weight.  It depends on
+    the document only, so reruns agree.
+    """
+    measured = F.arrow_udf(measure, "size long, weight double")
+    rows = with_text_batches(docs).select(
+        F.col(key).alias("key"), F.col(source).alias("source"), measured(F.col(text)).alias("m"), F.struct("*").alias("row")
+    )
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "key", "m.size"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return rows.withColumn("draw", -F.log(uniform) / F.col("m.weight")).withColumn("size", F.col("m.size")).drop("m")
 
-def mix_sources(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
-    weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17,
-) -> DataFrame:
-    """Decide how often each document enters the mix.
 
-    Returns one row per row of ``docs``: the key, ``source``, ``size`` (words),
-    ``source_size``, ``target`` of its source and ``times``.  A document is
-    taken whole or not at all.  Documents enter by sampling key while they fit
-    into what complete epochs leave; the first that doesn't fit is skipped, and
-    of it and the later ones that document closes the source whose size is
-    nearest to the gap, if that brings the total nearer to the target.  Null
-    texts have size 0 and enter with the complete epochs only.
+def decide_entries(rows: DataFrame, weights: tuple[float, ...], most: float) -> DataFrame:
+    """Decide which documents enter once more after the complete ``epochs`` of their source.
+
+    A document is taken whole or not at all.  Documents enter by ascending
+    ``draw`` while they fit into what complete epochs leave (``fits``); the
+    first that doesn't fit is skipped, and of it and the later ones that
+    document ``closes`` the source whose size is nearest to the gap, if that
+    brings the total nearer to the target.  Null texts have size 0 and enter
+    with the complete epochs only.  ``source_size`` and ``target`` are those of
+    the row's source.
     """
-    measured = F.arrow_udf(measure, "size long, weight double")
-    rows = with_text_batches(docs).select(F.col(key).alias("key"), F.col(source).alias("source"), measured(F.col(text)).alias("m"))
-    rows = rows.select("key", "source", "m.size", "m.weight")
-    rows = materialize(rows.withColumn("draw", sampling_key(seed)).drop("weight").withColumn("unique", F.monotonically_increasing_id()))
+    rows = materialize(rows.drop("row").withColumn("unique", F.monotonically_increasing_id()))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = source_targets(sizes, weights, most)
     plan = plan.withColumn("epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-9)).otherwise(0))
@@ -103,22 +105,47 @@ def mix_sources(
     closing = closing.select(F.col("s").alias("cs"), F.col("c.unique").alias("closes"))
     decided = materialize(gaps.join(closing, F.col("s").eqNullSafe(F.col("cs")), "left").drop("cs", "gap"))
     final = summed.join(decided, F.col("source").eqNullSafe(F.col("s")))
-    extra = ((F.col("size") > 0) & enters) | F.coalesce(F.col("unique") == F.col("closes"), F.lit(False))
-    return final.select(
-        F.col("key").alias(key), "source", "size", "source_size", "target", (F.col("epochs") + extra.cast("long")).cast("long").alias("times")
-    )
+    closes = F.coalesce(F.col("unique") == F.col("closes"), F.lit(False))
+    return final.select("key", "source", "size", "draw", "source_size", "target", "epochs",
+                        ((F.col("size") > 0) & enters).alias("fits"), closes.alias("closes"))
+
+
+def mix_sources(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+    weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17,
+) -> DataFrame:
+    """Decide how often each document enters the mix, as `decide_entries` says.
+
+    Returns one row per row of ``docs``: the key, ``source``, ``size`` (words),
+    ``source_size``, ``target`` of its source and ``times``.
+    """
+    decided = decide_entries(measured_rows(docs, key, text, source, seed), weights, most)
+    times = (F.col("epochs") + (F.col("fits") | F.col("closes")).cast("long")).cast("long")
+    return decided.select(F.col("key").alias(key), "source", "size", "source_size", "target", times.alias("times"))
 
 
-def apply_mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+def apply_mix(
+    docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source",
+    weights: tuple[float, ...] = (1, 2, 3), most: float = 3.0, seed: int = 17,
+) -> DataFrame:
     """The rows of ``docs``, each as often as `mix_sources` takes it.
 
-    The join on the key also deals the documents out at random over the
-    partitions, as training wants them.  Rows that share a key are taken equally often.
+    The decision comes down to two draws for each source: the last that enters
+    in order, and that of the document which closes the gap.  Texts are
+    therefore measured again and compared with these, and never shuffled.  Rows
+    of a source that share key and size have one draw and are taken equally often.
     """
-    taken = mix_sources(docs, key, text, source).groupBy(F.col(key).alias("__key")).agg(F.max("times").alias("times"))
-    taken = materialize(taken.where("times > 0"))
-    joined = docs.join(taken, F.col(key).eqNullSafe(F.col("__key")))
-    return joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns)
+    rows = measured_rows(docs, key, text, source, seed)
+    cuts = decide_entries(rows, weights, most).groupBy(F.col("source").alias("s")).agg(
+        F.first("epochs").alias("epochs"),
+        F.max(F.when(F.col("fits"), F.col("draw"))).alias("last"),
+        F.max(F.when(F.col("closes"), F.col("draw"))).alias("closing"),
+    )
+    placed = rows.join(materialize(cuts), F.col("source").eqNullSafe(F.col("s")))
+    more = (F.col("size") > 0) & (F.coalesce(F.col("draw") <= F.col("last"), F.lit(False)) | F.coalesce(F.col("draw") == F.col("closing"), F.lit(False)))
+    times = (F.col("epochs") + more.cast("long")).cast("long")
+    taken = placed.select("row", times.alias("times")).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
