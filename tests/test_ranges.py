@@ -60,18 +60,18 @@ def test_global_position(spark):
     assert (m["pos"] == m["pos_w"]).all()
 
 
-def test_quorum_state_with_small_buckets(spark):
-    """Forcing many buckets per case still finds the exact k-th approval."""
+def test_quorum_state_over_many_ranges(spark):
+    """A case that spans several ranges still finds its exact k-th approval, also if k is never reached."""
     rng = np.random.default_rng(3)
     rows = []
     for case in range(30):
-        n = 400 if case == 0 else int(rng.integers(1, 12))
-        k = int(rng.integers(1, 6))
+        n = 400 if case < 3 else int(rng.integers(1, 12))
+        k = {1: 150, 2: 1000}.get(case) or int(rng.integers(1, 6))
         for i in range(n):
-            rows.append((f"c{case}", f"p{i}", bool(rng.random() < 0.9), int(rng.integers(0, 1000)), case * 10_000 + i, k))
+            rows.append((f"c{case}", f"p{i}", case in (1, 2) or bool(rng.random() < 0.9), int(rng.integers(0, 1000)), case * 10_000 + i, k))
     pdf = pd.DataFrame(rows, columns=["verification_id", "peer_id", "approved", "ts", "seq", "k"])
     df = spark.createDataFrame(pdf)
-    got = quorum_state(df, rows_per_group=16).toPandas().set_index("verification_id")
+    got = quorum_state(df, parts=12).toPandas().set_index("verification_id")
     for case, grp in pdf.groupby("verification_id"):
         g = grp.sort_values(["ts", "seq"])
         k = g["k"].iloc[0]
@@ -91,6 +91,33 @@ def test_quorum_state_with_small_buckets(spark):
         assert row["approval_count"] == approvals
 
 
+def test_flooded_case_spreads_over_tasks(spark):
+    """With joins by case that shuffle, one case's verdicts are still reduced and walked in several tasks."""
+    from pyspark.sql import functions as F
+
+    from verdictflow.functions.ranges import range_partition
+    from verdictflow.operators.verification import first_verdict_per_peer
+
+    held = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in held}
+    for name, value in held.items():
+        spark.conf.set(name, value)
+    try:
+        verdicts = spark.range(2000).selectExpr(
+            "'flooded' verification_id", "concat('p', id) peer_id", "true approved", "false anonymous", "id ts", "id seq", "'in-window' disposition"
+        )
+        cases = spark.createDataFrame([("flooded", 5000)], "verification_id string, k int")
+        firsts = first_verdict_per_peer(verdicts.join(cases, "verification_id"))
+        assert firsts.select(F.spark_partition_id().alias("task")).distinct().count() > 1
+        walked = range_partition(firsts, ["verification_id"], ["ts", "seq", "peer_id"], parts=8)
+        assert walked.select("__part").distinct().count() > 1
+        (row,) = quorum_state(firsts, parts=8).collect()
+        assert row.decision is None and row.approval_count == 2000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_next_in_order(spark):
     from verdictflow.functions.ranges import next_in_order
 

@@ -1,79 +1,46 @@
 """Peer quorum with veto over ordered verdicts.
 
 Within a case, verdicts are walked in ``(ts, seq)`` order: the first rejection
-vetoes, and the k-th approval approves, whichever comes first.  That is a
-prefix rule, so a plain group-by count is not enough; but a single window per
-case would put a flooded case in one task.  The operator therefore splits the
-question into pieces that stay distributed:
-
-1. per case, the first rejection and the number of approvals: one aggregate,
-   combined map-side;
-2. approvals before the first rejection are spread over
-   ``ceil(approvals / rows_per_group)`` hash buckets of their case, and each
-   bucket keeps only its first k rows (a window over one bucket);
-3. one small window per case ranks the survivors (at most k per bucket) and
-   an aggregate reads off the k-th approval and the number of survivors.
-
-The k-th smallest element of a set is among the k smallest of any bucket that
-holds it, so step 3 finds it exactly.  When fewer than k approvals precede the
-rejection, no bucket drops a row and the survivors are exactly those
-approvals, so their count is the approval count at the veto.
+vetoes, and the k-th approval approves, whichever comes first.  The walk is a
+running count of approvals over ranges of ``(case, ts, seq)``, so a flooded case
+spreads over many tasks.  The deciding verdict is then the earliest row that is
+a rejection or the k-th approval: a minimum, which combines before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdictflow.functions.order import before
+from verdictflow.functions.ranges import running_sum
 
-ROWS_PER_GROUP = 100_000
 
-
-def quorum_state(first_verdicts: DataFrame, rows_per_group: int = ROWS_PER_GROUP) -> DataFrame:
+def quorum_state(first_verdicts: DataFrame, parts: int | None = None) -> DataFrame:
     """Per case with counted verdicts: the deciding verdict and approvals up to it.
 
     ``first_verdicts``: verification_id, peer_id, approved, ts, seq, k — one
-    row per (case, peer), ``k`` the case's required approvals.
+    row per (case, peer), ``k`` the case's required approvals.  They are written
+    once, in ``parts`` ranges (by default the number of shuffle partitions).
 
     Returns verification_id, decision ('approved', 'rejected' or null),
     decided_at, deciding_peer_id, deciding_seq, approval_count (approvals up
     to and including the decision, or all approvals when undecided).
     """
-    fv = first_verdicts.select("verification_id", "peer_id", "approved", "ts", "seq", F.col("k").cast("long").alias("k"))
-    verdict = F.struct("ts", "seq", "peer_id")
-    per_case = fv.groupBy("verification_id").agg(
-        F.max("k").alias("k"),
-        F.min(F.when(~F.col("approved"), verdict)).alias("rej"),
-        F.count_if(F.col("approved")).alias("n_appr"),
-    )
-    approvals = (
-        fv.where(F.col("approved"))
-        .drop("k")
-        .join(per_case, "verification_id")
-        .where(F.col("rej").isNull() | before(F.col("ts"), F.col("seq"), F.col("rej.ts"), F.col("rej.seq")))
-        .withColumn(
-            "bucket",
-            F.pmod(F.xxhash64("seq"), F.greatest(F.lit(1), F.ceil(F.col("n_appr") / F.lit(rows_per_group)))),
-        )
+    fv = first_verdicts.select(
+        "verification_id", "peer_id", "approved", "ts", "seq", F.col("k").cast("long").alias("k"),
+        F.col("approved").cast("long").alias("approval"),
     )
-    in_bucket = Window.partitionBy("verification_id", "bucket").orderBy("ts", "seq")
-    survivors = approvals.withColumn("r1", F.row_number().over(in_bucket)).where(F.col("r1") <= F.col("k"))
-    in_case = Window.partitionBy("verification_id").orderBy("ts", "seq")
-    ranked = survivors.withColumn("r2", F.row_number().over(in_case))
-    reached = ranked.groupBy("verification_id").agg(
-        F.count(F.lit(1)).alias("n_before"),
-        F.max(F.when(F.col("r2") == F.col("k"), verdict)).alias("kth"),
+    walked = running_sum(fv, ["verification_id"], ["ts", "seq", "peer_id"], "approval", "approvals", parts)
+    decides = ~F.col("approved") | (F.col("approvals") == F.col("k"))
+    per_case = walked.groupBy("verification_id").agg(
+        F.min(F.when(decides, F.struct("ts", "seq", "peer_id", "approved", "approvals"))).alias("first"),
+        F.max("approvals").alias("all_approvals"),
     )
-    st = per_case.select("verification_id", "k", "rej").join(reached, "verification_id", "left")
-    approved = F.col("kth").isNotNull()
-    rejected = ~approved & F.col("rej").isNotNull()
-    pick = F.when(approved, F.col("kth")).when(rejected, F.col("rej"))
-    return st.select(
+    return per_case.select(
         "verification_id",
-        F.when(approved, F.lit("approved")).when(rejected, F.lit("rejected")).alias("decision"),
-        pick["ts"].alias("decided_at"),
-        pick["peer_id"].alias("deciding_peer_id"),
-        pick["seq"].alias("deciding_seq"),
-        F.when(approved, F.col("k")).otherwise(F.coalesce(F.col("n_before"), F.lit(0))).cast("long").alias("approval_count"),
+        F.when(F.col("first.approved"), F.lit("approved")).when(~F.col("first.approved"), F.lit("rejected")).alias("decision"),
+        F.col("first.ts").alias("decided_at"),
+        F.col("first.peer_id").alias("deciding_peer_id"),
+        F.col("first.seq").alias("deciding_seq"),
+        F.coalesce("first.approvals", "all_approvals").cast("long").alias("approval_count"),
     )

@@ -145,8 +145,12 @@ def correlate_verdicts(
 
 
 def first_verdict_per_peer(correlated: DataFrame) -> DataFrame:
-    """Each peer's first in-window verdict per case, by (ts, seq)."""
-    inside = correlated.where(F.col("disposition") == "in-window")
+    """Each peer's first in-window verdict per case, by (ts, seq).
+
+    The rows are dealt out by case and peer first.  Otherwise the aggregate would
+    keep the partitions of the join by case, with a flooded case in one task.
+    """
+    inside = correlated.where(F.col("disposition") == "in-window").repartition("verification_id", "peer_id")
     return first_by(inside, ["verification_id", "peer_id"], ["approved", "anonymous", "ts", "seq", "k"])
 
 
