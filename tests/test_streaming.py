@@ -123,3 +123,16 @@ def test_social_streams_in_micro_batches(spark, source, split):
     same(dedup, PS.dedupe_events(spark, source), ["event_id", "type", "ts", "seq"])
     run = SS.run_owner_notifications(spark, split, max_files=1)
     same(SS.read_owner_notifications(spark, run), PS.owner_notifications(spark, source), SS.NOTIFY_COLUMNS)
+
+
+def test_reports_decide_what_falls_on_the_last_moment():
+    """A deadline, review or second review exactly at the end of the known time counts."""
+    from verdictflow.streaming.reports import advance
+
+    end, window = 1_000, 100
+    report = {"report": [800, 1]}
+    assert advance(report | {"review": [end, 2, False]}, end, end, window, 0)[0] == ("dismissed", "invalid", end)
+    assert advance(report | {"review": [900, 2, True]}, end, end, window, 0)[0] == ("deleted", "no-objection", end)
+    assert advance(report | {"review": [901, 2, True]}, end, end, window, 0)[0] == ("awaiting-objection", None, None)
+    objected = report | {"review": [900, 2, True], "objections": [[950, 3]], "second": [[end, 4, False]]}
+    assert advance(objected, end, end, window, 0)[0] == ("objection-approved", "objection-upheld", end)

@@ -54,12 +54,16 @@ def report_events(reports: DataFrame, completions: DataFrame, objections: DataFr
 
 
 def advance(doc: dict, wm_us: int, as_of_us: int, window_us: int, early_us: int):
-    """(result or None, next instant to look again or None) for one report."""
+    """(result or None, next instant to look again or None) for one report.
+
+    Rows at or before the watermark have all arrived, so what happens exactly
+    there is decided.
+    """
     at_end = wm_us >= as_of_us
     if "report" not in doc:
         return None, None
     review = doc.get("review")
-    if review is None or review[0] >= wm_us:
+    if review is None or review[0] > wm_us:
         if at_end:
             return ("pending-review", None, None), None
         return None, review[0] if review else as_of_us
@@ -70,7 +74,7 @@ def advance(doc: dict, wm_us: int, as_of_us: int, window_us: int, early_us: int)
     inside = [o for o in doc.get("objections", []) if opens <= o[0] < deadline]
     counted = min(inside, key=lambda o: (o[0], o[1])) if inside else None
     if counted is None:
-        if deadline < wm_us:
+        if deadline <= wm_us:
             return ("deleted", "no-objection", deadline), None
         if at_end:
             return ("awaiting-objection", None, None), None
@@ -78,7 +82,7 @@ def advance(doc: dict, wm_us: int, as_of_us: int, window_us: int, early_us: int)
     effective = max(counted[0], review[0])
     later = [r for r in doc.get("second", []) if r[0] >= effective]
     second = min(later, key=lambda r: (r[0], r[1])) if later else None
-    if second is not None and second[0] < wm_us:
+    if second is not None and second[0] <= wm_us:
         if second[2] is True:
             return ("deleted", "objection-rejected", second[0]), None
         if second[2] is False:
