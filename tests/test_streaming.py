@@ -1,8 +1,8 @@
-"""Streams equal their batch twins, across micro-batch splits and restarts.
+"""Streams equal their batch twins, across micro-batch splits, orders and restarts.
 
 Each table of the smallest folder is re-written as three files in seq order;
 the streams read one file per source per micro-batch.  Restart tests stop
-after the first third and resume from the checkpoint with the rest.
+after the first third to arrive and resume from the checkpoint with the rest.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ from __future__ import annotations
 import pytest
 
 import oracle
+from conftest import at, write_tables
 from verdictflow.plans import attestation as PA
 from verdictflow.plans import moderation as PM
 from verdictflow.plans import notifications as PN
 from verdictflow.plans import registration as PR
 from verdictflow.plans import social as PS
 from verdictflow.plans import verification as PV
+from verdictflow.plans.flows import Flows
 from verdictflow.sources.tables import SCHEMAS, read_table
 from verdictflow.streaming import attestations as SA
 from verdictflow.streaming import notifications as SN
@@ -28,9 +30,9 @@ from verdictflow.streaming.common import run_folder
 ORDER = {"topic_messages": "offset", "delivery_log": "offset", "content_snapshots": "fetched_at"}
 
 
-def write_part(spark, source: str, target: str, part: int, parts: int = 3) -> None:
-    """Append the ``part``-th third (by seq) of every table of ``source`` to ``target``."""
-    for name in SCHEMAS:
+def write_part(spark, source: str, target: str, part: int, parts: int = 3, tables=tuple(SCHEMAS)) -> None:
+    """Append the ``part``-th third (by seq) of the ``tables`` of ``source`` to ``target``."""
+    for name in tables:
         df = read_table(spark, source, name)
         col = ORDER.get(name, "seq")
         bounds = df.approxQuantile(col, [i / parts for i in range(1, parts)], 0.0) if name not in ("content_snapshots",) else []
@@ -68,34 +70,56 @@ def same(got_df, want_df, cols):
     assert oracle.diff(got, want) == ""
 
 
-def test_verifications_in_micro_batches(spark, source, split):
-    sink = SV.run(spark, split, max_files=1)
-    got = spark.read.schema(SV.OUTPUT_SCHEMA).parquet(sink)
+CASE_TABLES = [
+    "registration_requests", "task_completions", "verification_requests", "peer_verdicts", "reports", "objections",
+]
+
+
+def restarted(spark, source, tmp_path, run, order):
+    """Run a stream over the first part to arrive, then over the others; return its run folder."""
+    target, run_dir = str(tmp_path / "in"), run_folder(spark, "test")
+    for part in order:
+        write_part(spark, source, target, part, tables=CASE_TABLES)
+        if part in order[:1] + order[-1:]:
+            run(spark, target, run_dir=run_dir, max_files=1)
+    return run_dir
+
+
+# In the second order the newest rows arrive first and all others are late.
+ORDERS = [[0, 1, 2], [2, 1, 0]]
+
+
+@pytest.mark.parametrize("order", ORDERS)
+def test_verifications_restart(spark, source, tmp_path, order):
+    run_dir = restarted(spark, source, tmp_path, SV.run, order)
+    cols = ["verification_id", "status", "decided_at", "attempts", "approved_count"]
+    same(SV.read_outcomes(spark, run_dir), PV.verification_outcomes(spark, source), cols)
+
+
+def test_verifications_with_uneven_files(spark, source, tmp_path):
+    """All verdicts arrive with the first third of the requests."""
+    for name in CASE_TABLES:
+        parts = 3 if name == "verification_requests" else 1
+        for part in range(parts):
+            rows = read_table(spark, source, name)
+            chunk = rows.where(f"seq % 3 = {part}") if parts == 3 else rows
+            chunk.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+    run_dir = SV.run(spark, str(tmp_path), max_files=1)
     cols = ["verification_id", "status", "decided_at", "attempts", "approved_count"]
-    same(got, PV.verification_outcomes(spark, source), cols)
+    same(SV.read_outcomes(spark, run_dir), PV.verification_outcomes(spark, source), cols)
 
 
-def test_registrations_restart(spark, source, tmp_path):
-    target, run = str(tmp_path / "in"), run_folder(spark, "test-registrations")
-    write_part(spark, source, target, 0)
-    SR.run(spark, target, run_dir=run, max_files=1, end_of_input=False)
-    write_part(spark, source, target, 1)
-    write_part(spark, source, target, 2)
-    sink = SR.run(spark, target, run_dir=run, max_files=1)
-    got = spark.read.schema(SR.OUTPUT_SCHEMA).parquet(sink)
+@pytest.mark.parametrize("order", ORDERS)
+def test_registrations_restart(spark, source, tmp_path, order):
+    run_dir = restarted(spark, source, tmp_path, SR.run, order)
     want = PR.registration_outcomes(spark, source).where("status in ('registered', 'rejected')")
-    same(got, want, ["user_id", "status", "decided_at"])
+    same(SR.read_decisions(spark, run_dir), want, ["user_id", "status", "decided_at"])
 
 
-def test_reports_restart(spark, source, tmp_path):
-    target, run = str(tmp_path / "in"), run_folder(spark, "test-reports")
-    write_part(spark, source, target, 0)
-    SRp.run(spark, target, run_dir=run, max_files=1, end_of_input=False)
-    write_part(spark, source, target, 1)
-    write_part(spark, source, target, 2)
-    sink = SRp.run(spark, target, run_dir=run, max_files=1)
-    got = spark.read.schema(SRp.OUTPUT_SCHEMA).parquet(sink)
-    same(got, PM.report_outcomes(spark, source), ["report_id", "status", "cause", "decided_at"])
+@pytest.mark.parametrize("order", ORDERS)
+def test_reports_restart(spark, source, tmp_path, order):
+    run_dir = restarted(spark, source, tmp_path, SRp.run, order)
+    same(SRp.read_outcomes(spark, run_dir), PM.report_outcomes(spark, source), ["report_id", "status", "cause", "decided_at"])
 
 
 def test_attestations_restart(spark, source, tmp_path):
@@ -125,14 +149,40 @@ def test_social_streams_in_micro_batches(spark, source, split):
     same(SS.read_owner_notifications(spark, run), PS.owner_notifications(spark, source), SS.NOTIFY_COLUMNS)
 
 
-def test_reports_decide_what_falls_on_the_last_moment():
-    """A deadline, review or second review exactly at the end of the known time counts."""
-    from verdictflow.streaming.reports import advance
-
-    end, window = 1_000, 100
-    report = {"report": [800, 1]}
-    assert advance(report | {"review": [end, 2, False]}, end, end, window, 0)[0] == ("dismissed", "invalid", end)
-    assert advance(report | {"review": [900, 2, True]}, end, end, window, 0)[0] == ("deleted", "no-objection", end)
-    assert advance(report | {"review": [901, 2, True]}, end, end, window, 0)[0] == ("awaiting-objection", None, None)
-    objected = report | {"review": [900, 2, True], "objections": [[950, 3]], "second": [[end, 4, False]]}
-    assert advance(objected, end, end, window, 0)[0] == ("objection-approved", "objection-upheld", end)
+def test_what_falls_on_the_last_moment_is_decided(spark, tmp_path):
+    """A deadline at ``as_of`` has passed, one a second later is open, in stream and batch."""
+    body = '{"reporterId":"a","postId":"p","postOwnerId":"b"}'
+    ask = '{"userId":"u","contentUrl":"https://a.example/1"}'
+    folder = write_tables(
+        spark, str(tmp_path),
+        registration_requests=[{"user_id": "u", "username": "u", "ts": at(0), "seq": 1}],
+        reports=[{"report_id": r, "body": body, "ts": at(1), "seq": 1 + i} for i, r in enumerate(("r1", "r2", "r3", "r4"))],
+        task_completions=[
+            {"case_id": case, "form": form, "decision": decision, "ts": at(second), "seq": seq}
+            for seq, (case, form, decision, second) in enumerate([
+                ("u", "verify-user", True, 10),
+                ("r1", "check-report-valid", True, 85),
+                ("r2", "check-report-valid", True, 86),
+                ("r3", "check-report-valid", False, 100),
+                ("r4", "check-report-valid", True, 80),
+                ("r4", "review-objection", False, 100),
+            ])
+        ],
+        objections=[{"report_id": "r4", "ts": at(81), "seq": 1}],
+        verification_requests=[
+            {"verification_id": "v1", "body": ask, "ts": at(40), "seq": 1},
+            {"verification_id": "v2", "body": ask, "ts": at(41), "seq": 2},
+        ],
+    )
+    flows = Flows(spark, folder, as_of=at(100))
+    reports = SRp.read_outcomes(spark, SRp.run(spark, folder), at(100))
+    assert {r.report_id: (r.status, r.cause) for r in reports.collect()} == {
+        "r1": ("deleted", "no-objection"),
+        "r2": ("awaiting-objection", None),
+        "r3": ("dismissed", "invalid"),
+        "r4": ("objection-approved", "objection-upheld"),
+    }
+    same(reports, flows.report_outcomes, ["report_id", "status", "cause", "decided_at"])
+    cases = SV.read_outcomes(spark, SV.run(spark, folder), at(100))
+    assert {r.verification_id: r.status for r in cases.collect()} == {"v1": "timed-out", "v2": "waiting-for-peers"}
+    same(cases, flows.verification_outcomes, ["verification_id", "status", "decided_at", "attempts", "approved_count"])

@@ -60,8 +60,3 @@ SOCIAL_EVENT_FIELDS = {
     "CommentAdded": ("comment_id", "post_id", "user_id", "text"),
     "UserFollowed": ("follower_id", "followee_id"),
 }
-
-# Allowed event-time lateness of the streaming jobs' watermark: a row may
-# arrive up to this long after rows with later event times and still count.
-# Decisions wait this long past their deadline before they are emitted.
-ALLOWED_LATENESS_S = 3 * 24 * 3600

@@ -1,116 +1,74 @@
 """Continuous registration decisions.
 
 Sign-ups and ``verify-user`` completions arrive as two streams keyed by user
-id.  A user's decision is its first check by (ts, seq); it is final once the
-watermark passes that check (no earlier check can still arrive), and is
-emitted then if the user has a valid sign-up.  A check that arrives before
-its sign-up still applies.  Waiting users stay in state without expiry.
+id.  A user's decision is its first check by (ts, seq), in whatever order the
+rows arrive; it is written once the user has a valid sign-up too.  An earlier
+check that arrives later replaces the decision.  Waiting users stay in state
+without expiry.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from verdictflow import params
-from verdictflow.params import ALLOWED_LATENESS_S
 from verdictflow.session import ship_library
 from verdictflow.streaming import state as S
-from verdictflow.streaming.common import (
-    END_KEY,
-    end_marker_stream,
-    run_folder,
-    run_then_end,
-    run_to_end,
-    table_stream,
-)
-
-OUTPUT_SCHEMA = "user_id string, status string, decided_at timestamp"
-EVENT_COLUMNS = ["key", "kind", "ts", "seq", "flag"]
-
-
-def registration_events(requests: DataFrame, completions: DataFrame, end: DataFrame) -> DataFrame:
-    """Sign-ups, checks and the end marker as one keyed event stream."""
-    valid = F.col("username").isNotNull() & (F.col("username") != "")
-    a = requests.select(F.col("user_id").alias("key"), F.lit("request").alias("kind"), "ts", "seq", valid.alias("flag"))
-    b = completions.where(F.col("form") == params.FORM_VERIFY_USER).select(
-        F.col("case_id").alias("key"), F.lit("check").alias("kind"), "ts", "seq", F.col("decision").alias("flag")
+from verdictflow.streaming.common import append_to, run_folder, table_stream
+
+RESULT_SCHEMA = "user_id string, status string, decided_us long"
+
+
+def registration_events(requests: DataFrame, completions: DataFrame) -> DataFrame:
+    """Valid sign-ups and background checks as one keyed event stream."""
+    us = F.unix_micros("ts").alias("us")
+    valid = requests.where(F.col("username") != "")
+    checks = completions.where(F.col("form") == params.FORM_VERIFY_USER)
+    return valid.select(F.col("user_id").alias("key"), F.lit("request").alias("kind"), us, "seq", F.lit(None).cast("boolean").alias("decision")).unionByName(
+        checks.select(F.col("case_id").alias("key"), F.lit("check").alias("kind"), us, "seq", "decision")
     )
-    c = end.select("key", F.lit("end").alias("kind"), "ts", F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("boolean").alias("flag"))
-    return a.unionByName(b).unionByName(c)
-
-
-def _decide(key, pdfs, state):
-    doc = S.load(state)
-    if key[0] == END_KEY:
-        for _ in pdfs:
-            pass
-        return
-    if not state.hasTimedOut:
-        df = S.rows(pdfs)
-        if len(df):
-            df["us"] = S.to_micros(df["ts"])
-            req = df[(df["kind"] == "request") & df["flag"].fillna(False).astype(bool)]
-            if len(req):
-                doc["request"] = True
-            checks = df[df["kind"] == "check"]
-            if len(checks) and not doc.get("final"):
-                first = checks.sort_values(["us", "seq"]).iloc[0]
-                cand = [int(first["us"]), int(first["seq"])]
-                if S.earlier(cand, doc.get("check")):
-                    doc["check"] = cand
-                    doc["decision"] = None if pd.isna(first["flag"]) else bool(first["flag"])
-    wm_us = state.getCurrentWatermarkMs() * 1000
-    check = doc.get("check")
-    if check is not None and not doc.get("final") and (state.hasTimedOut or check[0] < wm_us):
-        doc["final"] = True
-    out = None
-    if doc.get("final") and doc.get("request") and not doc.get("emitted"):
-        doc["emitted"] = True
-        if doc.get("decision") is not None:
-            out = pd.DataFrame({
-                "user_id": [key[0]],
-                "status": ["registered" if doc["decision"] else "rejected"],
-                "decided_at": S.ts_from_micros([check[0]]),
-            })
-    timer = S.ms_ceil(check[0]) if check is not None and not doc.get("final") else None
-    S.save(state, doc, timer)
-    if out is not None:
-        yield out
-
-
-def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = ALLOWED_LATENESS_S,
-        run_dir: str | None = None, max_files: int | None = None, end_of_input: bool = True) -> str:
-    """Run the registration stream over ``folder`` to the end of input; return the sink path.
-
-    ``delay_s`` is the allowed lateness of the watermark.  Re-running with the
-    same ``run_dir`` resumes from its checkpoint.
+
+
+def learn(facts: dict, event) -> None:
+    if event.kind == "request":
+        facts["request"] = True
+    else:
+        facts["check"] = S.earliest(facts.get("check"), [int(event.us), int(event.seq), S.flag(event.decision)])
+
+
+def decide(facts: dict) -> list | None:
+    if "request" not in facts or "check" not in facts:
+        return None
+    at, _, decision = facts["check"]
+    if decision is None:
+        return ["pending", None]
+    return ["registered" if decision else "rejected", at]
+
+
+def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files: int | None = None) -> str:
+    """Process the rows available in ``folder``; return the run folder.
+
+    Running again with the same ``run_dir`` resumes from its checkpoint.
     """
     ship_library(spark)
     run_dir = run_dir or run_folder(spark, "registrations")
-    sink = f"{run_dir}/sink"
+    events = registration_events(
+        table_stream(spark, folder, "registration_requests", max_files),
+        table_stream(spark, folder, "task_completions", max_files),
+    )
+    append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", S.keep_results(events, RESULT_SCHEMA, learn, decide))
+    return run_dir
 
-    def start() -> None:
-        events = registration_events(
-            table_stream(spark, folder, "registration_requests", max_files),
-            table_stream(spark, folder, "task_completions", max_files),
-            end_marker_stream(spark, run_dir),
-        )
-        out = (
-            events.withWatermark("ts", f"{delay_s} seconds")
-            .groupBy("key")
-            .applyInPandasWithState(_decide, OUTPUT_SCHEMA, "doc string", "append", GroupStateTimeout.EventTimeTimeout)
-        )
-        run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
 
-    run_then_end(start, spark, run_dir, as_of, delay_s, end_of_input)
-    return sink
+def read_decisions(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The current decision of every decided user."""
+    results = spark.read.schema(f"{RESULT_SCHEMA}, version long").parquet(f"{run_dir}/sink")
+    return S.latest(results, "user_id").where(F.col("status") != "pending").select(
+        "user_id", "status", F.timestamp_micros("decided_us").alias("decided_at")
+    )
 
 
 def stream_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Registration decisions produced by the stream, read back from its sink."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(run(spark, folder))
+    return read_decisions(spark, run(spark, folder))

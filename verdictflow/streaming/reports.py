@@ -1,176 +1,105 @@
 """Continuous moderation decisions.
 
 Reports, moderator reviews, objections and objection reviews stream in keyed
-by report id.  Each report's state holds its first review, the objections
-and the objection reviews seen so far, and one event-time timer at the next
-instant where something becomes final: the review (no earlier review can
-still arrive), the objection deadline, or the second review.  Decisions use
-the batch rules; open cases are flushed at the end-of-input instant.
+by report id.  Each report keeps its first review, its objections and the
+objection reviews, and its result is decided by the rules of the batch job, in
+whatever order the rows arrive.  A report without an objection is written as
+deleted at its deadline; until that moment has passed, readers see it waiting.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from verdictflow import params
-from verdictflow.params import ALLOWED_LATENESS_S
+from verdictflow.functions.order import MICROS, ts_literal
 from verdictflow.operators import moderation as M
 from verdictflow.session import ship_library
 from verdictflow.streaming import state as S
-from verdictflow.streaming.common import (
-    END_KEY,
-    end_marker_stream,
-    micros,
-    run_folder,
-    run_then_end,
-    run_to_end,
-    table_stream,
-)
-
-OUTPUT_SCHEMA = "report_id string, status string, cause string, decided_at timestamp"
-
-
-def report_events(reports: DataFrame, completions: DataFrame, objections: DataFrame, end: DataFrame) -> DataFrame:
-    """Valid reports, reviews, objections, objection reviews and the end marker, keyed by report."""
-    def shape(df, kind, decision):
-        return df.select(F.col("key"), F.lit(kind).alias("kind"), "ts", "seq", decision.alias("decision"))
-
-    rep = M.validate_reports(reports, distinct=False).where(F.col("error").isNull()).withColumnRenamed("report_id", "key")
-    comp = completions.withColumnRenamed("case_id", "key")
-    obj = objections.withColumnRenamed("report_id", "key")
-    none = F.lit(None).cast("boolean")
+from verdictflow.streaming.common import append_to, run_folder, table_stream
+
+RESULT_SCHEMA = "report_id string, status string, cause string, decided_us long"
+
+
+def report_events(reports: DataFrame, completions: DataFrame, objections: DataFrame) -> DataFrame:
+    """Valid reports, reviews, objections and objection reviews, keyed by report."""
+    def shape(df: DataFrame, key: str, kind: str, decision=F.lit(None).cast("boolean")) -> DataFrame:
+        return df.select(F.col(key).alias("key"), F.lit(kind).alias("kind"), F.unix_micros("ts").alias("us"), "seq", decision.alias("decision"))
+
+    valid = M.validate_reports(reports, distinct=False).where(F.col("error").isNull())
+    decision = F.col("decision")
     return (
-        shape(rep, "report", none)
-        .unionByName(shape(comp.where(F.col("form") == params.FORM_CHECK_REPORT), "review", F.col("decision")))
-        .unionByName(shape(comp.where(F.col("form") == params.FORM_REVIEW_OBJECTION), "second", F.col("decision")))
-        .unionByName(shape(obj, "objection", none))
-        .unionByName(end.select("key", F.lit("end").alias("kind"), "ts", F.lit(-1).cast("long").alias("seq"), none.alias("decision")))
+        shape(valid, "report_id", "report")
+        .unionByName(shape(completions.where(F.col("form") == params.FORM_CHECK_REPORT), "case_id", "review", decision))
+        .unionByName(shape(completions.where(F.col("form") == params.FORM_REVIEW_OBJECTION), "case_id", "second", decision))
+        .unionByName(shape(objections, "report_id", "objection"))
     )
 
 
-def advance(doc: dict, wm_us: int, as_of_us: int, window_us: int, early_us: int):
-    """(result or None, next instant to look again or None) for one report.
+def learn(facts: dict, event) -> None:
+    row = [int(event.us), int(event.seq), S.flag(event.decision)]
+    if event.kind in ("report", "review"):
+        facts[event.kind] = S.earliest(facts.get(event.kind), row)
+    else:
+        facts.setdefault(event.kind, []).append(row)
+
+
+def decision_rule(window_s: int, early_ttl_s: int):
+    """How a report is decided from what is known about it."""
+    def decide(facts: dict) -> list | None:
+        if "report" not in facts:
+            return None
+        if "review" not in facts:
+            return ["pending-review", None, None]
+        reviewed, _, valid = facts["review"]
+        if not valid:
+            return ["dismissed", "invalid", reviewed]
+        opens = max(facts["report"][0], reviewed - early_ttl_s * MICROS)
+        deadline = reviewed + window_s * MICROS
+        objected = min((o[0] for o in facts.get("objection", []) if opens <= o[0] < deadline), default=None)
+        if objected is None:
+            return ["deleted", "no-objection", deadline]
+        later = [r for r in facts.get("second", []) if r[0] >= max(objected, reviewed)]
+        at, _, rejected = min(later, key=lambda r: r[:2], default=[None, None, None])
+        if rejected is None:
+            return ["objection-received", None, None]
+        return ["deleted", "objection-rejected", at] if rejected else ["objection-approved", "objection-upheld", at]
+
+    return decide
+
+
+def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files: int | None = None,
+        window_s: int = params.OBJECTION_WINDOW_S, early_ttl_s: int = params.EARLY_OBJECTION_TTL_S) -> str:
+    """Process the rows available in ``folder``; return the run folder.
 
-    Rows at or before the watermark have all arrived, so what happens exactly
-    there is decided.
+    Running again with the same ``run_dir`` resumes from its checkpoint.
     """
-    at_end = wm_us >= as_of_us
-    if "report" not in doc:
-        return None, None
-    review = doc.get("review")
-    if review is None or review[0] > wm_us:
-        if at_end:
-            return ("pending-review", None, None), None
-        return None, review[0] if review else as_of_us
-    if review[2] is not True:
-        return ("dismissed", "invalid", review[0]), None
-    deadline = review[0] + window_us
-    opens = max(doc["report"][0], review[0] - early_us)
-    inside = [o for o in doc.get("objections", []) if opens <= o[0] < deadline]
-    counted = min(inside, key=lambda o: (o[0], o[1])) if inside else None
-    if counted is None:
-        if deadline <= wm_us:
-            return ("deleted", "no-objection", deadline), None
-        if at_end:
-            return ("awaiting-objection", None, None), None
-        return None, deadline
-    effective = max(counted[0], review[0])
-    later = [r for r in doc.get("second", []) if r[0] >= effective]
-    second = min(later, key=lambda r: (r[0], r[1])) if later else None
-    if second is not None and second[0] <= wm_us:
-        if second[2] is True:
-            return ("deleted", "objection-rejected", second[0]), None
-        if second[2] is False:
-            return ("objection-approved", "objection-upheld", second[0]), None
-        return ("objection-received", None, None), None
-    if at_end:
-        return ("objection-received", None, None), None
-    return None, second[0] if second else as_of_us
-
-
-def make_state_function(as_of: dt.datetime, window_s: int, early_ttl_s: int):
-    as_of_us = micros(as_of)
-    window_us, early_us = window_s * 1_000_000, early_ttl_s * 1_000_000
-
-    def fn(key, pdfs, state):
-        doc = S.load(state)
-        if key[0] == END_KEY:
-            for _ in pdfs:
-                pass
-            return
-        if doc.get("done"):
-            for _ in pdfs:
-                pass
-            if state.hasTimedOut:
-                state.remove()
-            return
-        df = S.rows(pdfs)
-        if len(df):
-            df["us"] = S.to_micros(df["ts"])
-            for r in df.itertuples(index=False):
-                item = [int(r.us), int(r.seq)]
-                if r.kind == "report":
-                    if "report" not in doc or S.earlier(item, doc["report"]):
-                        doc["report"] = item
-                elif r.kind == "review":
-                    cand = item + [None if pd.isna(r.decision) else bool(r.decision)]
-                    prev = doc.get("review")
-                    if S.earlier(cand[:2], prev[:2] if prev else None):
-                        doc["review"] = cand
-                elif r.kind == "objection":
-                    doc.setdefault("objections", []).append(item)
-                elif r.kind == "second":
-                    doc.setdefault("second", []).append(item + [None if pd.isna(r.decision) else bool(r.decision)])
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        result, look_at = advance(doc, wm_us, as_of_us, window_us, early_us)
-        if result is not None:
-            status, cause, decided = result
-            S.save(state, {"done": True}, S.ms_ceil(wm_us + 86_400_000_000))
-            yield pd.DataFrame({
-                "report_id": [key[0]], "status": [status], "cause": [cause],
-                "decided_at": S.ts_from_micros([decided]),
-            })
-            return
-        timer = None if look_at is None else S.ms_ceil(min(look_at, as_of_us - 1000))
-        S.save(state, doc, timer)
-
-    return fn
-
-
-def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = ALLOWED_LATENESS_S,
-        run_dir: str | None = None, max_files: int | None = None, end_of_input: bool = True,
-        window_s: int = params.OBJECTION_WINDOW_S, early_ttl_s: int = params.EARLY_OBJECTION_TTL_S) -> str:
-    """Run the report stream to the end of input; return the sink path."""
     ship_library(spark)
     run_dir = run_dir or run_folder(spark, "reports")
-    sink = f"{run_dir}/sink"
-
-    def start() -> None:
-        events = report_events(
-            table_stream(spark, folder, "reports", max_files),
-            table_stream(spark, folder, "task_completions", max_files),
-            table_stream(spark, folder, "objections", max_files),
-            end_marker_stream(spark, run_dir),
-        )
-        out = (
-            events.withWatermark("ts", f"{delay_s} seconds")
-            .groupBy("key")
-            .applyInPandasWithState(
-                make_state_function(as_of, window_s, early_ttl_s), OUTPUT_SCHEMA, "doc string", "append",
-                GroupStateTimeout.EventTimeTimeout,
-            )
-        )
-        run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
-
-    run_then_end(start, spark, run_dir, as_of, delay_s, end_of_input)
-    return sink
+    events = report_events(
+        table_stream(spark, folder, "reports", max_files),
+        table_stream(spark, folder, "task_completions", max_files),
+        table_stream(spark, folder, "objections", max_files),
+    )
+    results = S.keep_results(events, RESULT_SCHEMA, learn, decision_rule(window_s, early_ttl_s))
+    append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", results)
+    return run_dir
+
+
+def read_outcomes(spark: SparkSession, run_dir: str, as_of=params.AS_OF) -> DataFrame:
+    """The current outcome of every report; deadlines after ``as_of`` are still open."""
+    results = S.latest(spark.read.schema(f"{RESULT_SCHEMA}, version long").parquet(f"{run_dir}/sink"), "report_id")
+    decided_at = F.timestamp_micros("decided_us")
+    waiting = F.coalesce((F.col("cause") == "no-objection") & (decided_at > ts_literal(as_of)), F.lit(False))
+    return results.select(
+        "report_id",
+        F.when(waiting, "awaiting-objection").otherwise(F.col("status")).alias("status"),
+        F.when(~waiting, F.col("cause")).alias("cause"),
+        F.when(~waiting, decided_at).alias("decided_at"),
+    )
 
 
 def stream_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report decisions produced by the stream, read back from its sink."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(run(spark, folder))
+    return read_outcomes(spark, run(spark, folder))

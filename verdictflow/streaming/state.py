@@ -1,32 +1,24 @@
 """Helpers for per-key state machines run by ``applyInPandasWithState``.
 
-Each state machine keeps its state as one JSON document per key and sets a
-single event-time timer: the next instant at which something it holds can
-become final.  A decision is emitted once, when the watermark makes it final
-(no earlier event can still arrive within the allowed lateness); afterwards a
-tombstone keeps late rows from reopening the case until it is retired.
+Each state machine keeps what it knows about a key as one JSON document and
+derives the key's result from it.  Event time decides, not arrival: a row that
+arrives late still counts, so a result may be replaced.  Every change of a
+result is written with the next version number, and `latest` picks the last.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-
-UNSET = None
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 
 def load(state) -> dict:
-    if state.exists:
-        return json.loads(state.get[0])
-    return {}
-
-
-def save(state, doc: dict, timer_ms: int | None) -> None:
-    state.update((json.dumps(doc),))
-    if timer_ms is not None:
-        wm = state.getCurrentWatermarkMs()
-        state.setTimeoutTimestamp(max(int(timer_ms), wm + 1))
+    return json.loads(state.get[0]) if state.exists else {}
 
 
 def rows(pdfs) -> pd.DataFrame:
@@ -36,28 +28,46 @@ def rows(pdfs) -> pd.DataFrame:
     return pd.concat(frames, ignore_index=True)
 
 
-def to_micros(s: pd.Series) -> pd.Series:
-    """Timestamps (naive UTC or aware) to integer microseconds; NaT stays missing."""
-    t = pd.to_datetime(s, utc=True)
-    out = pd.Series(pd.NA, index=s.index, dtype="Int64")
-    ok = t.notna()
-    out[ok] = (t[ok] - pd.Timestamp("1970-01-01", tz="UTC")) // pd.Timedelta(microseconds=1)
-    return out
+def earliest(known: list | None, new: list) -> list:
+    """The first of two events, each a list that starts with its time and seq."""
+    return new if known is None or new[:2] < known[:2] else known
+
+
+def flag(value) -> bool | None:
+    return None if pd.isna(value) else bool(value)
+
 
+def keep_results(events: DataFrame, schema: str, learn: Callable, decide: Callable) -> DataFrame:
+    """Results of every ``key`` of an event stream, written anew when they change.
 
-def ts_from_micros(values) -> pd.Series:
-    return pd.to_datetime(pd.Series(values, dtype="Int64"), unit="us", utc=True)
+    ``learn(facts, event)`` adds one event to the facts of its key;
+    ``decide(facts)`` returns the values of ``schema`` after the key, or None
+    while there is no result.  The output has a ``version`` column at its end.
+    """
+    names = [field.split()[0] for field in schema.split(", ")]
 
+    def update(key, pdfs, state) -> Iterator[pd.DataFrame]:
+        doc = load(state)
+        facts = doc.setdefault("facts", {})
+        for pdf in pdfs:
+            for event in pdf.itertuples(index=False):
+                learn(facts, event)
+        result = decide(facts)
+        changed = result is not None and result != doc.get("result")
+        if changed:
+            doc |= {"result": result, "version": doc.get("version", 0) + 1}
+        state.update((json.dumps(doc),))
+        if changed:
+            row = dict(zip(names, [key[0], *result])) | {"version": doc["version"]}
+            yield pd.DataFrame({name: pd.Series([value], dtype=object) for name, value in row.items()})
 
-def earlier(a, b) -> bool:
-    """(ts, seq) pair ``a`` is before pair ``b``; a missing pair is never before."""
-    if a is None:
-        return False
-    if b is None:
-        return True
-    return tuple(a) < tuple(b)
+    return events.groupBy("key").applyInPandasWithState(
+        update, f"{schema}, version long", "doc string", "append", GroupStateTimeout.NoTimeout
+    )
 
 
-def ms_ceil(us: int) -> int:
-    """A timer (ms) that fires only once the watermark has reached ``us``."""
-    return -(-us // 1000)
+def latest(results: DataFrame, key: str) -> DataFrame:
+    """The last version of every key's result."""
+    values = [c for c in results.columns if c not in (key, "version")]
+    last = results.groupBy(key).agg(F.max_by(F.struct(*values), "version").alias("last"))
+    return last.select(key, "last.*")

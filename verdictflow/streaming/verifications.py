@@ -1,211 +1,120 @@
 """Continuous verification decisions.
 
-Requests and peer verdicts stream in keyed by verification id.  Eligibility
-comes from the registration decisions (the registration stream's table,
-joined stream-static), so registrations must be current up to each request's
-time.  Each case keeps its request and each peer's first verdict in state,
-with one event-time timer at the end of its waiting period: once the
-watermark passes it no verdict that could count is still missing, and the
-case is decided with the same rules as the batch job.  Later rows meet a
-tombstone and never change a decision.
+Requests and peer verdicts stream in keyed by verification id.  Each case keeps
+its request and each peer's first verdict that can count, and its result is
+decided by the rules of the batch job, in whatever order the rows arrive.  A
+case without a decision is written as timed out at its deadline; until that
+moment has passed, readers see it waiting.
+
+Whether the requester was registered at the time of the request comes from the
+registration stream, which runs beside this one.  The two results meet when
+they are read, so neither stream has to wait for the other.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from verdictflow import params
-from verdictflow.params import ALLOWED_LATENESS_S
+from verdictflow.functions.order import MICROS, ts_literal
 from verdictflow.operators import verification as V
-from verdictflow.streaming import registrations as SR
 from verdictflow.session import ship_library
+from verdictflow.streaming import registrations as SR
 from verdictflow.streaming import state as S
-from verdictflow.streaming.common import (
-    END_KEY,
-    end_marker_stream,
-    micros,
-    run_folder,
-    run_then_end,
-    run_to_end,
-    table_stream,
-)
+from verdictflow.streaming.common import append_to, run_folder, table_stream
 
-OUTPUT_SCHEMA = "verification_id string, status string, decided_at timestamp, attempts int, approved_count long"
-TOMBSTONE_RETENTION_US = 86_400_000_000
+RESULT_SCHEMA = (
+    "verification_id string, user_id string, requested_us long, status string, decided_us long, "
+    "attempts int, approved_count long"
+)
 
 
-def verification_events(requests: DataFrame, verdicts: DataFrame, registered: DataFrame, end: DataFrame) -> DataFrame:
-    """Valid requests (with eligibility), verdicts and the end marker, keyed by case."""
-    req = V.normalize_verifications(requests, distinct=False)
-    req = V.valid_requests(req)
-    reg = registered.select("user_id", F.col("decided_at").alias("registered_at"))
-    req = req.join(reg, "user_id", "left").select(
-        F.col("verification_id").alias("key"), F.lit("request").alias("kind"), "ts", "seq",
-        F.lit(None).cast("string").alias("peer_id"), F.lit(None).cast("boolean").alias("approved"),
-        F.col("required_approval_count").alias("k"), F.col("force_internal_failure").alias("force"),
-        F.coalesce(F.col("registered_at") <= F.col("ts"), F.lit(False)).alias("registered"),
-    )
-    ver = V.normalize_verdicts(verdicts, distinct=False).select(
-        F.col("verification_id").alias("key"), F.lit("verdict").alias("kind"), "ts", "seq", "peer_id", "approved",
-        F.lit(None).cast("int").alias("k"), F.lit(None).cast("boolean").alias("force"), F.lit(None).cast("boolean").alias("registered"),
+def verification_events(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Valid requests and verdicts, keyed by case."""
+    us = F.unix_micros("ts").alias("us")
+    key = F.col("verification_id").alias("key")
+    asked = V.valid_requests(V.normalize_verifications(requests, distinct=False)).select(
+        key, F.lit("request").alias("kind"), us, "seq", "user_id", F.col("required_approval_count").alias("k"), F.col("force_internal_failure").alias("force")
     )
-    e = end.select(
-        "key", F.lit("end").alias("kind"), "ts", F.lit(-1).cast("long").alias("seq"), F.lit(None).cast("string").alias("peer_id"),
-        F.lit(None).cast("boolean").alias("approved"), F.lit(None).cast("int").alias("k"),
-        F.lit(None).cast("boolean").alias("force"), F.lit(None).cast("boolean").alias("registered"),
+    answers = V.normalize_verdicts(verdicts, distinct=False).select(
+        key, F.lit("verdict").alias("kind"), us, "seq", "peer_id", "approved"
     )
-    return req.unionByName(ver).unionByName(e)
-
-
-def decide_case(doc: dict, as_of_us: int, timeout_us: int, max_retries: int) -> dict:
-    """Outcome of one case from its request and counted verdicts (batch rules)."""
-    ts = doc["req"][0]
-    end = ts + timeout_us * (max_retries + 1)
-    firsts = {}
-    for peer, vs in doc.get("verdicts", {}).items():
-        inside = [v for v in vs if ts <= v[0] < end]
-        if inside:
-            firsts[peer] = min(inside, key=lambda v: (v[0], v[1]))
-    walk = sorted(firsts.values(), key=lambda v: (v[0], v[1]))
-    approvals, decided_at, decision = 0, None, None
-    for v in walk:
-        if not v[2]:
-            decision, decided_at = "rejected", v[0]
-            break
-        approvals += 1
-        if approvals >= doc["k"]:
-            decision, decided_at = "approved", v[0]
-            break
-    if decision == "approved":
-        status = "rejected-internal" if doc.get("force") else "verified"
-    elif decision == "rejected":
-        status = "rejected-peer"
-    elif end <= as_of_us:
-        status, decided_at = "timed-out", end
-    else:
-        status = "waiting-for-peers"
-    if status == "timed-out":
-        attempts = max_retries + 1
-    elif decided_at is None:
-        attempts = None
-    else:
-        attempts = min(max_retries + 1, (decided_at - ts) // timeout_us + 1)
-    return {"status": status, "decided_at": decided_at, "attempts": attempts, "approved_count": approvals}
-
-
-def make_state_function(as_of: dt.datetime, timeout_s: int, max_retries: int):
-    as_of_us = micros(as_of)
-    timeout_us = timeout_s * 1_000_000
-
-    def fn(key, pdfs, state):
-        doc = S.load(state)
-        if key[0] == END_KEY:
-            for _ in pdfs:
-                pass
-            return
-        if state.hasTimedOut and doc.get("done"):
-            state.remove()
-            return
-        if not state.hasTimedOut and not doc.get("done"):
-            df = S.rows(pdfs)
-            if len(df):
-                df["us"] = S.to_micros(df["ts"])
-                reqs = df[df["kind"] == "request"]
-                if len(reqs) and "req" not in doc:
-                    r = reqs.iloc[0]
-                    doc.update(req=[int(r["us"]), int(r["seq"])], k=int(r["k"]), force=bool(r["force"]),
-                               registered=bool(r["registered"]))
-                vs = doc.setdefault("verdicts", {})
-                for r in df[df["kind"] == "verdict"].itertuples(index=False):
-                    vs.setdefault(r.peer_id, []).append([int(r.us), int(r.seq), bool(r.approved)])
-                if "req" in doc:
-                    # Once the request is known only each peer's first in-window verdict can count.
-                    ts = doc["req"][0]
-                    end = ts + timeout_us * (max_retries + 1)
-                    for peer in list(vs):
-                        inside = [v for v in vs[peer] if ts <= v[0] < end]
-                        if inside:
-                            vs[peer] = [min(inside, key=lambda v: (v[0], v[1]))]
-                        else:
-                            del vs[peer]
-        out = None
-        timer_us = None
-        wm_us = state.getCurrentWatermarkMs() * 1000
-        if doc.get("done"):
-            timer_us = doc["retire_at"]
-        elif "req" in doc:
-            ts = doc["req"][0]
-            if not doc["registered"]:
-                res = {"status": "rejected-unregistered", "decided_at": ts, "attempts": 0, "approved_count": 0}
-            else:
-                end = min(ts + timeout_us * (max_retries + 1), as_of_us - 1000)
-                res = decide_case(doc, as_of_us, timeout_us, max_retries) if (state.hasTimedOut or end <= wm_us) else None
-                if res is None:
-                    timer_us = end
-            if timer_us is None:
-                out = pd.DataFrame({
-                    "verification_id": [key[0]],
-                    "status": [res["status"]],
-                    "decided_at": S.ts_from_micros([res["decided_at"]]),
-                    "attempts": pd.Series([res["attempts"]], dtype="Int32"),
-                    "approved_count": pd.Series([res["approved_count"]], dtype="Int64"),
-                })
-                doc = {"done": True, "retire_at": max(wm_us, ts) + TOMBSTONE_RETENTION_US}
-                timer_us = doc["retire_at"]
-        elif doc.get("verdicts"):
-            if state.hasTimedOut:
-                state.remove()
-                return
-            timer_us = max(v[0] for vs in doc["verdicts"].values() for v in vs) + TOMBSTONE_RETENTION_US
-        S.save(state, doc, S.ms_ceil(timer_us) if timer_us is not None else None)
-        if out is not None:
-            yield out
-
-    return fn
-
-
-def run(spark: SparkSession, folder: str, as_of: dt.datetime = params.AS_OF, delay_s: int = ALLOWED_LATENESS_S,
-        run_dir: str | None = None, max_files: int | None = None, end_of_input: bool = True,
-        registrations_sink: str | None = None,
+    return asked.unionByName(answers, allowMissingColumns=True)
+
+
+def rules(timeout_s: int, max_retries: int):
+    """How a case learns from an event, and how it is decided."""
+    timeout_us = timeout_s * MICROS
+    window_us = timeout_us * (max_retries + 1)
+
+    def learn(facts: dict, event) -> None:
+        peers = facts.setdefault("peers", {})
+        if event.kind == "verdict":
+            verdict = [int(event.us), int(event.seq), bool(event.approved)]
+            if "ts" not in facts:
+                peers.setdefault(event.peer_id, []).append(verdict)
+            elif facts["ts"] <= verdict[0] < facts["ts"] + window_us:
+                peers[event.peer_id] = [min([verdict, *peers.get(event.peer_id, [])])]
+        elif "ts" not in facts:
+            ts = int(event.us)
+            facts |= {"ts": ts, "user": event.user_id, "k": int(event.k), "force": bool(event.force)}
+            inside = {peer: [v for v in seen if ts <= v[0] < ts + window_us] for peer, seen in peers.items()}
+            facts["peers"] = {peer: [min(seen)] for peer, seen in inside.items() if seen}
+
+    def decide(facts: dict) -> list | None:
+        if "ts" not in facts:
+            return None
+        ts, approvals = facts["ts"], 0
+        status, at = "timed-out", ts + window_us
+        for us, _, approved in sorted(first for first, in facts["peers"].values()):
+            approvals += approved
+            if not approved:
+                status, at = "rejected-peer", us
+                break
+            if approvals >= facts["k"]:
+                status, at = "rejected-internal" if facts["force"] else "verified", us
+                break
+        attempts = min(max_retries + 1, (at - ts) // timeout_us + 1)
+        return [facts["user"], ts, status, at, attempts, approvals]
+
+    return learn, decide
+
+
+def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files: int | None = None,
         timeout_s: int = params.PEER_TIMEOUT_S, max_retries: int = params.MAX_RETRIES) -> str:
-    """Run the verification stream to the end of input; return the sink path.
+    """Process the rows available in ``folder``, registrations included; return the run folder.
 
-    Registration decisions come from ``registrations_sink`` or, when absent,
-    from a registration stream run first over the same folder.
+    Running again with the same ``run_dir`` resumes both streams from their checkpoints.
     """
     ship_library(spark)
     run_dir = run_dir or run_folder(spark, "verifications")
-    if registrations_sink is None:
-        registrations_sink = SR.run(spark, folder, as_of, delay_s, f"{run_dir}/registrations", max_files, end_of_input)
-    registered = spark.read.schema(SR.OUTPUT_SCHEMA).parquet(registrations_sink).where(F.col("status") == "registered")
-    sink = f"{run_dir}/sink"
-
-    def start() -> None:
-        events = verification_events(
-            table_stream(spark, folder, "verification_requests", max_files),
-            table_stream(spark, folder, "peer_verdicts", max_files),
-            registered,
-            end_marker_stream(spark, run_dir),
-        )
-        out = (
-            events.withWatermark("ts", f"{delay_s} seconds")
-            .groupBy("key")
-            .applyInPandasWithState(
-                make_state_function(as_of, timeout_s, max_retries), OUTPUT_SCHEMA, "doc string", "append",
-                GroupStateTimeout.EventTimeTimeout,
-            )
-        )
-        run_to_end(out.writeStream.format("parquet").option("path", sink).option("checkpointLocation", f"{run_dir}/checkpoint"))
-
-    run_then_end(start, spark, run_dir, as_of, delay_s, end_of_input)
-    return sink
+    SR.run(spark, folder, f"{run_dir}/registrations", max_files)
+    events = verification_events(
+        table_stream(spark, folder, "verification_requests", max_files),
+        table_stream(spark, folder, "peer_verdicts", max_files),
+    )
+    results = S.keep_results(events, RESULT_SCHEMA, *rules(timeout_s, max_retries))
+    append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", results)
+    return run_dir
+
+
+def read_outcomes(spark: SparkSession, run_dir: str, as_of=params.AS_OF) -> DataFrame:
+    """The current outcome of every case; deadlines after ``as_of`` are still open."""
+    results = S.latest(spark.read.schema(f"{RESULT_SCHEMA}, version long").parquet(f"{run_dir}/sink"), "verification_id")
+    cases = results.withColumn("ts", F.timestamp_micros("requested_us")).withColumn("decided_at", F.timestamp_micros("decided_us"))
+    checked = V.check_registration(cases.withColumnRenamed("status", "result"), SR.read_decisions(spark, f"{run_dir}/registrations"))
+    refused = ~F.col("registered")
+    waiting = (F.col("result") == "timed-out") & (F.col("decided_at") > ts_literal(as_of))
+    return checked.select(
+        "verification_id",
+        F.when(refused, "rejected-unregistered").when(waiting, "waiting-for-peers").otherwise(F.col("result")).alias("status"),
+        F.when(refused, F.col("ts")).when(~waiting, F.col("decided_at")).alias("decided_at"),
+        F.when(refused, 0).when(~waiting, F.col("attempts")).alias("attempts"),
+        F.when(refused, 0).otherwise(F.col("approved_count")).alias("approved_count"),
+    )
 
 
 def stream_verifications(spark: SparkSession, folder: str) -> DataFrame:
     """Verification outcomes produced by the stream, read back from its sink."""
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(run(spark, folder))
+    return read_outcomes(spark, run(spark, folder))
