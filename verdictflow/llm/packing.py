@@ -24,9 +24,9 @@ from tokenizers import Tokenizer
 from verdictflow.llm.batches import release_memory, with_text_batches
 
 #: Rows of text tokenized at once, words sent to the tokenizer at once, and words remembered.
-ROWS = 250
+ROWS = 1000
 BULK = 1000
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 
 PIECES = "key {key}, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
