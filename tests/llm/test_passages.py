@@ -6,6 +6,7 @@ import pytest
 
 from verdictflow.llm import passages
 from verdictflow.llm.passages import find_repeated_passages, remove_repeated_passages, repeated_passages
+from verdictflow.llm.runs import repeated_runs
 
 
 def expected(texts, min_words=20, similarity=0.8):
@@ -41,10 +42,32 @@ def got(df):
     return {(r.doc_id, r.paragraph): (r.keep_doc_id, r.keep_paragraph) for r in df.collect()}
 
 
+def expected_parts(texts, size=20):
+    """The parts whose runs of ``size`` words all stand at an earlier place, by comparing all runs."""
+    first, out = {}, []
+    for i in sorted(texts):
+        words, before = (texts[i] or "").lower().split(), None
+        for at in range(len(words) - size + 1):
+            keep, place = first.setdefault(tuple(words[at : at + size]), (i, at))
+            repeats = keep != i or at - place >= size
+            if repeats and before == keep:
+                out[-1][2] += 1
+            elif repeats:
+                out.append([i, at, size, keep, place])
+            before = keep if repeats else None
+    return sorted(map(tuple, out))
+
+
+def parts(df):
+    return sorted((r.doc_id, r.start, r.words, r.keep_doc_id, r.keep_start) for r in df.collect())
+
+
 def test_whole_table(spark, data_root):
     folder = f"{data_root}/sf0.01"
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
-    assert got(find_repeated_passages(spark, folder)) == expected(texts)
+    found = find_repeated_passages(spark, folder)
+    assert got(found.where("paragraph is not null")) == expected(texts)
+    assert parts(found.where("start is not null")) == expected_parts(texts)
 
 
 @pytest.mark.parametrize("part", [2048, 5])
@@ -67,3 +90,13 @@ def test_odd_texts(documents):
     assert got(repeated_passages(docs)) == {(3, 0): (2, 1), (3, 1): (2, 1)}
     assert [r.text for r in remove_repeated_passages(docs).orderBy("doc_id").collect()] == [*texts[:3], "", *texts[4:]]
     assert repeated_passages(documents([])).count() == 0
+
+
+def test_passages_inside_lines_and_over_several(documents):
+    words = [f"word{i}" for i in range(50)]
+    other = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    texts = [f"{other('a', 40)} {' '.join(words)} {other('b', 9)}", None, "", "\n".join([other("c", 7), *(" ".join(words[i : i + 10]) for i in range(0, 50, 10))]),
+             f"{other('d', 30)} {' '.join(words[:20]).upper()}", " ".join(words[1:20]), " ".join(["again"] * 100)]
+    found = parts(repeated_runs(documents(texts)))
+    assert found == expected_parts(dict(enumerate(texts))) == [(3, 7, 50, 0, 40), (4, 30, 20, 0, 40), (6, 20, 80, 6, 0)]
+    assert repeated_runs(documents([])).count() == 0

@@ -4,7 +4,8 @@ A passage is a paragraph: a line of a document with at least ``min_words``
 words.  Equal passages are one node throughout.  MinHash signatures of word
 shingles are cut into bands; passages that agree in a band share a bucket,
 where their exact Jaccard similarity is verified.  Of each connected component
-the first occurrence stays.
+the first occurrence stays.  Passages that aren't whole lines are found by
+`runs`.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from verdictflow.functions.storage import materialize
 from verdictflow.llm.cells import gather_cells, shared_buckets
 from verdictflow.llm.components import connected_components
 from verdictflow.llm.membership import mark_candidates
+from verdictflow.llm.runs import repeated_runs
 
 SHINGLE = 5
 #: A pair with similarity 0.8 shares at least one of 20 bands of 4 hashes with probability 0.99997.
@@ -185,5 +187,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
 
 def find_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the passages that repeat in all documents."""
-    return repeated_passages(spark.read.parquet(f"{folder}/documents.parquet"))
+    """Find the passages that repeat in all documents.
+
+    A row with a ``paragraph`` names a whole line, as `repeated_passages` does;
+    one with a ``start`` names a part of the text, as `repeated_runs` does.
+    """
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return repeated_passages(docs).unionByName(repeated_runs(docs), allowMissingColumns=True)
