@@ -38,6 +38,20 @@ def test_surroundings_are_left_out(model):
         "Title & more", SENTENCE, "Second paragraph with a link in it, long enough to count as text.", "First item", "Second item"]
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout has-sidebar"', "form action=/", 'div id="page-with-comments"'])
+def test_wrappers_of_whole_pages_are_no_furniture(model, wrapper):
+    page = f"""<{wrapper}><nav><a href="/">Home</a></nav><article><h1>Title</h1><p>{SENTENCE}</p><div class="comments"><p>{SENTENCE}</p></div></article>
+    <div class="related"><article><p>Another story</p></article></div><aside><p>{SENTENCE}</p></aside></{wrapper.split()[0]}>"""
+    assert main_text(page, model) == f"Title\n{SENTENCE}"
+    comments = f'<div class="comments"><article><p>{SENTENCE}</p></article></div>'
+    assert main_text(f"<div><p>{SENTENCE * 3}</p></div>{comments}", model) == SENTENCE * 3
+
+
+def test_blocks_in_marked_regions_keep_their_other_features():
+    item, prose = blocks_of(f"<main><li>Item</li><p>{SENTENCE}</p></main>")
+    assert item.features != prose.features and item.region == prose.region
+
+
 def test_pages_without_marks_are_judged_by_their_text(model):
     menu = "".join(f'<li><a href="{i}">Menu {i}</a></li>' for i in range(6))
     text = " ".join([SENTENCE] * 3)

@@ -6,7 +6,8 @@ whole chain of a page's blocks as article or not, decoded by Viterbi.  Pages
 that mark their regions (``<article>``, ``<nav>`` and the like) label
 themselves and serve as the training sample.  Every training page is used a
 second time without these marks, so that the model also learns to judge blocks
-by their text, tags and links.
+by their text, tags and links, and a third time with the texts of other blocks,
+so that it learns to trust a mark more than a text.
 """
 
 from __future__ import annotations
@@ -46,10 +47,12 @@ FURNITURE_WORDS = frozenset(
     " recommended replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: Elements that never wrap a page's own article.
+CLOSED_TAGS = FURNITURE_TAGS - {"form", "fieldset"}
 ARTICLE_WORDS = frozenset("article main".split())
 UNMARKED, ARTICLE, FURNITURE = 0, 1, 2
 
-#: Feature names.  A block in a marked region has only that feature; any other block has one of each group.
+#: Feature names.  A block has one of each group.
 FEATURES = (
     ["region " + x for x in ("unmarked", "article", "furniture")]
     + ["tag " + x for x in ("p", "heading", "item", "cell", "other")]
@@ -71,7 +74,7 @@ class Block:
 
     @property
     def features(self) -> tuple[int, ...]:
-        return (self.region,) if self.region else (UNMARKED, *self.traits)
+        return (self.region, *self.traits)
 
 
 def region_of(tag: str, attributes: str, outer: int) -> int:
@@ -90,9 +93,30 @@ def region_of(tag: str, attributes: str, outer: int) -> int:
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The leaf blocks of a page in order; blocks without text are left out."""
+    """The leaf blocks of a page in order; blocks without text are left out.
+
+    Names such as ``has-sidebar`` and forms can also wrap a whole page.  Where
+    the only article or main elements stand inside furniture, and the longest
+    has more text than all unmarked blocks, what surrounds it is no furniture.
+    """
+    blocks, enclosed = cut_blocks(page)
+    if enclosed and not any(b.region == ARTICLE for b in blocks):
+        length, wrappers = max(enclosed, key=lambda found: found[0])
+        if length > sum(len(b.text) for b in blocks if b.region == UNMARKED):
+            return cut_blocks(page, wrappers)[0]
+    return blocks
+
+
+def cut_blocks(page: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[Block], list[tuple[int, frozenset[int]]]]:
+    """The blocks of a page, and its article and main elements inside furniture.
+
+    Each of these has the length of its text and the places of the tags around
+    it.  The elements that start at ``wrappers`` mark no region.
+    """
     blocks: list[Block] = []
-    stack: list[tuple[str, int]] = [("", UNMARKED)]
+    stack: list[tuple[str, int, int, int]] = [("", UNMARKED, -1, -1)]  # tag, region, place, number of the enclosed article
+    lengths: list[int] = []
+    around: list[frozenset[int]] = []
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -100,7 +124,9 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal pieces, linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            tag, region = stack[-1]
+            tag, region, _, enclosed = stack[-1]
+            if enclosed >= 0:
+                lengths[enclosed] += len(text)
             kind = 0 if tag == "p" else 1 if re.fullmatch("h[1-6]", tag) else 2 if tag in ("li", "dt", "dd") else 3 if tag in ("td", "th") else 4
             share = linked / len(text)
             n = text.count(" ") + 1
@@ -138,11 +164,18 @@ def blocks_of(page: str) -> list[Block]:
         elif tag not in VOID:
             if stack[-1][0] == "p" or (tag == stack[-1][0] and tag in ("li", "td", "th", "tr", "dt", "dd", "option")):
                 stack.pop()  # these end where the next one begins
-            stack.append((tag, region_of(tag, m[4], stack[-1][1])))
+            _, outer, _, enclosed = stack[-1]
+            region = UNMARKED if m.start() in wrappers else region_of(tag, m[4], outer)
+            if (tag in ARTICLE_TAGS and outer == FURNITURE and enclosed < 0 and region_of(tag, m[4], UNMARKED) == ARTICLE
+                    and not any(x[0] in CLOSED_TAGS for x in stack)):
+                enclosed = len(lengths)
+                lengths.append(0)
+                around.append(frozenset(x[2] for x in stack))
+            stack.append((tag, region, m.start(), enclosed))
     if at < len(page):
         take(page[at:])
     end_block()
-    return blocks
+    return blocks, list(zip(lengths, around, strict=True))
 
 
 @dataclass
@@ -182,18 +215,19 @@ def fit_blocks(pages: list[str], longest: int = 80, steps: int = 300, rate: floa
         weights[: 3] = 0.0, 4.0, -4.0
         return BlockModel(weights, np.zeros((2, 2)))
     n, t = len(chains), max(map(len, chains))
-    x, y, real = np.zeros((2 * n, t, len(FEATURES))), np.zeros((2 * n, t), int), np.zeros((2 * n, t), bool)
+    x, y, real = np.zeros((3 * n, t, len(FEATURES))), np.zeros((3 * n, t), int), np.zeros((3 * n, t), bool)
     for i, chain in enumerate(chains):
         for j, block in enumerate(chain):
             x[i, j, list(block.features)] = 1
             x[n + i, j, [UNMARKED, *block.traits]] = 1
-        y[[i, n + i], : len(chain)] = [b.region == ARTICLE for b in chain]
-        real[[i, n + i], : len(chain)] = True
+            x[2 * n + i, j, [block.region, *chain[-1 - j].traits]] = 1
+        y[[i, n + i, 2 * n + i], : len(chain)] = [b.region == ARTICLE for b in chain]
+        real[[i, n + i, 2 * n + i], : len(chain)] = True
     w, a = np.zeros(len(FEATURES)), np.zeros((2, 2))
     moment = [np.zeros(w.size + 4), np.zeros(w.size + 4)]
     pair = real[:, 1:, None, None] * (np.eye(2)[y[:, :-1]][..., None] * np.eye(2)[y[:, 1:]][..., None, :])
     for step in range(1, steps + 1):
-        score = np.stack([np.zeros((2 * n, t)), x @ w], -1)
+        score = np.stack([np.zeros((3 * n, t)), x @ w], -1)
         forward, backward = np.empty_like(score), np.zeros_like(score)
         forward[:, 0] = score[:, 0]
         for j in range(1, t):
