@@ -36,6 +36,14 @@ def test_a_shared_passage_is_found_and_located():
         assert any(a[found[0][h] :][:K] == b[found[1][h] :][:K] for h in found[0].keys() & found[1].keys())
 
 
+def test_short_texts_with_an_equal_half_are_alike():
+    draw = random.Random(4)
+    letters = lambda n: "".join(draw.choice("abcdefgh ") for _ in range(n))
+    for n in range(19, 80):
+        half = letters(n)
+        assert likeness(winnow(half + letters(n)), winnow(half + letters(n))) > 0
+
+
 def check(rows, texts):
     order = sorted(texts, reverse=True)
     assert sorted(r.doc_id for r in rows) == sorted(texts)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from verdictflow.llm.batches import with_text_batches
 
 K = 16
-WINDOW = 65
+#: Any 19 characters that two texts share select a common k-gram, so short texts are comparable too.
+WINDOW = 4
 BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
