@@ -1,22 +1,12 @@
-"""Shared fixtures: one local Spark session and small hand-built table folders."""
+"""Shared fixtures: one local Spark session and the folder of test tables."""
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import pytest
 
 from verdictflow.session import build_session
-from verdictflow.sources.tables import SCHEMAS
-
-UTC = dt.timezone.utc
-BASE = dt.datetime(2025, 6, 2, tzinfo=UTC)
-
-
-def at(seconds: float) -> dt.datetime:
-    """BASE plus a number of seconds."""
-    return BASE + dt.timedelta(seconds=seconds)
 
 
 @pytest.fixture(scope="session")
@@ -29,15 +19,3 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
-
-
-def write_tables(spark, folder: str, **tables) -> str:
-    """Write each named table (a list of tuples or dicts) as Parquet under ``folder``.
-
-    Tables that are not given are written empty, so every reader finds its input.
-    """
-    for name, schema in SCHEMAS.items():
-        rows = tables.get(name, [])
-        rows = [tuple(r.get(f.name) for f in schema.fields) if isinstance(r, dict) else r for r in rows]
-        spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
-    return folder

@@ -3,7 +3,7 @@
 import datetime as dt
 import json
 
-from conftest import at, write_tables
+from helpers import at, write_tables
 from verdictflow.plans import attestation, moderation, registration, verification
 from verdictflow.plans.social import parse_typed_events
 

@@ -7,7 +7,7 @@ import json
 import pandas as pd
 
 import oracle
-from conftest import at, write_tables
+from helpers import at, write_tables
 from verdictflow.operators import social as SO
 from verdictflow.plans import social as PS
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 import oracle
-from conftest import at, write_tables
+from helpers import at, write_tables
 from verdictflow.plans import attestation as PA
 from verdictflow.plans import moderation as PM
 from verdictflow.plans import notifications as PN

@@ -10,7 +10,7 @@ import json
 
 import pytest
 
-from conftest import UTC, at, write_tables
+from helpers import UTC, at, write_tables
 from verdictflow.plans import verification as PV
 
 HOUR = 3600
