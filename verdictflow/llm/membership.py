@@ -9,6 +9,7 @@ result.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +62,19 @@ def only(docs: DataFrame, key: str, kept: DataFrame) -> DataFrame:
     found = mark_candidates(hashed, "__hash", wanted.select(F.xxhash64("__wanted")), "__maybe").where("__maybe").drop("__hash", "__maybe")
     strays = found.select(key).join(wanted, F.col(key) == F.col("__wanted"), "left_anti")
     return without(found, key, materialize(strays))
+
+
+def member_bits(members: DataFrame) -> np.ndarray:
+    """The bitmap for the one long column of ``members`` as an array of 16 MB, for use in Python tasks."""
+    h = F.col(members.columns[0])
+    bitmap = members.groupBy(_slot(h).alias("slot")).agg(F.bitmap_construct_agg(_position(h)).alias("bits"))
+    bits = np.zeros((4096, 4096), np.uint8)
+    for row in bitmap.collect():
+        bits[row.slot] = np.frombuffer(row.bits, np.uint8)
+    return bits.ravel()
+
+
+def contained(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False for each unsigned hash that is certainly not in the set that `member_bits` folded."""
+    at = (hashes >> np.uint64(37)).astype(np.int64)
+    return bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
