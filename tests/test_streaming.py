@@ -11,16 +11,20 @@ import pytest
 
 import oracle
 from helpers import at, write_tables
+from verdictflow.operators.notifications import with_recipients
 from verdictflow.plans import attestation as PA
+from verdictflow.plans import audit as PAu
 from verdictflow.plans import moderation as PM
 from verdictflow.plans import notifications as PN
 from verdictflow.plans import registration as PR
 from verdictflow.plans import social as PS
 from verdictflow.plans import verification as PV
 from verdictflow.plans.flows import Flows
+from verdictflow.sources.outputs import Outputs
 from verdictflow.sources.tables import SCHEMAS, read_table
 from verdictflow.streaming import attestations as SA
 from verdictflow.streaming import notifications as SN
+from verdictflow.streaming import platform as SP
 from verdictflow.streaming import registrations as SR
 from verdictflow.streaming import reports as SRp
 from verdictflow.streaming import social as SS
@@ -71,7 +75,7 @@ def same(got_df, want_df, cols):
 
 
 CASE_TABLES = [
-    "registration_requests", "task_completions", "verification_requests", "peer_verdicts", "reports", "objections",
+    "registration_requests", "task_completions", "verification_requests", "peer_verdicts", "reports", "objections", "attestation_writes",
 ]
 
 
@@ -89,11 +93,30 @@ def restarted(spark, source, tmp_path, run, order):
 ORDERS = [[0, 1, 2], [2, 1, 0]]
 
 
+OUTCOME = ["verification_id", "status", "decided_at", "attempts", "approved_count"]
+LABEL = ["source", "seq", "case_id", "ts", "disposition"]
+
+
 @pytest.mark.parametrize("order", ORDERS)
-def test_verifications_restart(spark, source, tmp_path, order):
-    run_dir = restarted(spark, source, tmp_path, SV.run, order)
-    cols = ["verification_id", "status", "decided_at", "attempts", "approved_count"]
-    same(SV.read_outcomes(spark, run_dir), PV.verification_outcomes(spark, source), cols)
+def test_platform_restart(spark, source, tmp_path, order):
+    """Decisions, labels and events of the live chain equal the batch jobs', after a stop and with late rows."""
+    run_dir = restarted(spark, source, tmp_path, SP.run, order)
+    cases, reports = f"{run_dir}/verifications", f"{run_dir}/reports"
+    same(SV.read_outcomes(spark, cases), PV.verification_outcomes(spark, source), OUTCOME)
+    same(SRp.read_outcomes(spark, reports), PM.report_outcomes(spark, source), ["report_id", "status", "cause", "decided_at"])
+    want = PR.registration_outcomes(spark, source).where("status in ('registered', 'rejected')")
+    same(SR.read_decisions(spark, f"{cases}/registrations"), want, ["user_id", "status", "decided_at"])
+    labels = SV.read_dispositions(spark, cases).unionByName(SRp.read_dispositions(spark, reports))
+    same(labels, PAu.callback_dispositions(spark, source), LABEL)
+    same(SP.read_events(spark, run_dir), with_recipients(PN.event_outbox(spark, source)), SP.EVENT_COLUMNS)
+
+
+def test_publishing_again_changes_nothing(spark, source, tmp_path):
+    run_dir = restarted(spark, source, tmp_path, SP.run, [0])
+    before = sorted(map(str, SP.read_events(spark, run_dir).collect()))
+    SP.publish(spark, run_dir)
+    assert sorted(map(str, SP.read_events(spark, run_dir).collect())) == before
+    assert Outputs(spark, f"{run_dir}/published").read("events").count() == 0
 
 
 def test_verifications_with_uneven_files(spark, source, tmp_path):
@@ -105,21 +128,7 @@ def test_verifications_with_uneven_files(spark, source, tmp_path):
             chunk = rows.where(f"seq % 3 = {part}") if parts == 3 else rows
             chunk.coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
     run_dir = SV.run(spark, str(tmp_path), max_files=1)
-    cols = ["verification_id", "status", "decided_at", "attempts", "approved_count"]
-    same(SV.read_outcomes(spark, run_dir), PV.verification_outcomes(spark, source), cols)
-
-
-@pytest.mark.parametrize("order", ORDERS)
-def test_registrations_restart(spark, source, tmp_path, order):
-    run_dir = restarted(spark, source, tmp_path, SR.run, order)
-    want = PR.registration_outcomes(spark, source).where("status in ('registered', 'rejected')")
-    same(SR.read_decisions(spark, run_dir), want, ["user_id", "status", "decided_at"])
-
-
-@pytest.mark.parametrize("order", ORDERS)
-def test_reports_restart(spark, source, tmp_path, order):
-    run_dir = restarted(spark, source, tmp_path, SRp.run, order)
-    same(SRp.read_outcomes(spark, run_dir), PM.report_outcomes(spark, source), ["report_id", "status", "cause", "decided_at"])
+    same(SV.read_outcomes(spark, run_dir), PV.verification_outcomes(spark, source), OUTCOME)
 
 
 def test_attestations_restart(spark, source, tmp_path):
@@ -175,7 +184,7 @@ def test_what_falls_on_the_last_moment_is_decided(spark, tmp_path):
         ],
     )
     flows = Flows(spark, folder, as_of=at(100))
-    reports = SRp.read_outcomes(spark, SRp.run(spark, folder), at(100))
+    reports = SRp.read_outcomes(spark, SRp.run(spark, folder, as_of=at(100)))
     assert {r.report_id: (r.status, r.cause) for r in reports.collect()} == {
         "r1": ("deleted", "no-objection"),
         "r2": ("awaiting-objection", None),
@@ -183,6 +192,33 @@ def test_what_falls_on_the_last_moment_is_decided(spark, tmp_path):
         "r4": ("objection-approved", "objection-upheld"),
     }
     same(reports, flows.report_outcomes, ["report_id", "status", "cause", "decided_at"])
-    cases = SV.read_outcomes(spark, SV.run(spark, folder), at(100))
+    cases = SV.read_outcomes(spark, SV.run(spark, folder, as_of=at(100)))
     assert {r.verification_id: r.status for r in cases.collect()} == {"v1": "timed-out", "v2": "waiting-for-peers"}
-    same(cases, flows.verification_outcomes, ["verification_id", "status", "decided_at", "attempts", "approved_count"])
+    same(cases, flows.verification_outcomes, OUTCOME)
+
+
+def test_late_verdicts_overturn_a_decision(spark, tmp_path):
+    """A peer's earlier answer arrives last: it replaces the one that decided, and all labels follow."""
+    ask = '{"userId":"u","contentUrl":"https://a.example/1","requestedPeerCount":3,"requiredApprovalCount":2}'
+    answers = [("a", True, 11, 1), ("b", True, 12, 2), ("c", False, 13, 3), ("b", False, 14, 4), ("d", True, 90, 5), ("a", False, 9, 6)]
+    late = [("b", False, 10, 7), ("a", True, 10.5, 8)]
+    tables = {
+        "registration_requests": [{"user_id": "u", "username": "u", "ts": at(0), "seq": 1}],
+        "task_completions": [{"case_id": "u", "form": "verify-user", "decision": True, "ts": at(1), "seq": 1}],
+        "verification_requests": [{"verification_id": "v", "body": ask, "ts": at(10), "seq": 1}],
+    }
+    everything, first, run_dir = str(tmp_path / "all"), str(tmp_path / "first"), run_folder(spark, "test")
+
+    def rows(verdicts):
+        out = [{"verification_id": "v", "body": f'{{"peerId":"{p}","approved":{str(a).lower()}}}', "ts": at(t), "seq": s} for p, a, t, s in verdicts]
+        return [*out, {"verification_id": "v", "body": "[1]", "ts": at(11), "seq": 99}]
+
+    write_tables(spark, first, **tables, peer_verdicts=rows(answers))
+    SV.run(spark, first, run_dir)
+    assert SV.read_outcomes(spark, run_dir).first().status == "verified"
+    spark.createDataFrame([tuple(r.values()) for r in rows(late)], SCHEMAS["peer_verdicts"]).coalesce(1).write.mode("append").parquet(f"{first}/peer_verdicts.parquet")
+    SV.run(spark, first, run_dir)
+    write_tables(spark, everything, **tables, peer_verdicts=rows(answers + late))
+    assert SV.read_outcomes(spark, run_dir).first().status == "rejected-peer"
+    same(SV.read_outcomes(spark, run_dir), PV.verification_outcomes(spark, everything), OUTCOME)
+    same(SV.read_dispositions(spark, run_dir), PAu.callback_dispositions(spark, everything), LABEL)

@@ -97,6 +97,11 @@ def normalize_verdicts(verdicts: DataFrame, distinct: bool = True) -> DataFrame:
     )
 
 
+def unreadable_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Verdict rows whose body is not a JSON object, which `normalize_verdicts` leaves out."""
+    return verdicts.where(~J.is_object(J.parse("body"))).select("verification_id", "ts", "seq")
+
+
 def valid_requests(normalized: DataFrame) -> DataFrame:
     return normalized.where(F.col("error").isNull()).drop("error")
 

@@ -36,11 +36,13 @@ def user_trust_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def callback_dispositions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every verdict and objection labelled accepted, duplicate, early, late, no-wait or orphan."""
+    """Every verdict and objection labelled accepted, duplicate, early, late, no-wait, orphan or invalid."""
     f = Flows(spark, folder)
     verdicts = V.verdict_dispositions(f.correlated_verdicts, f.verification_outcomes, f.first_verdicts)
     objections = M.objection_dispositions(f.objections, f.objection_window)
-    return verdicts.unionByName(objections)
+    broken = exact_distinct(V.unreadable_verdicts(f.known(f.tables.peer_verdicts)))
+    invalid = broken.select(F.lit("verdict").alias("source"), "seq", F.col("verification_id").alias("case_id"), "ts", F.lit("invalid").alias("disposition"))
+    return verdicts.unionByName(invalid).unionByName(objections)
 
 
 def lookup_users(spark: SparkSession, folder: str) -> DataFrame:

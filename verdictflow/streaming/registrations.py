@@ -61,6 +61,11 @@ def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files:
     return run_dir
 
 
+def decision_stream(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Decisions as they are written, for streams that build on them; later versions replace earlier ones."""
+    return spark.readStream.schema(f"{RESULT_SCHEMA}, version long").parquet(f"{run_dir}/sink")
+
+
 def read_decisions(spark: SparkSession, run_dir: str) -> DataFrame:
     """The current decision of every decided user."""
     results = spark.read.schema(f"{RESULT_SCHEMA}, version long").parquet(f"{run_dir}/sink")

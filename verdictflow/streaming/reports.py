@@ -1,10 +1,14 @@
 """Continuous moderation decisions.
 
 Reports, moderator reviews, objections and objection reviews stream in keyed
-by report id.  Each report keeps its first review, its objections and the
-objection reviews, and its result is decided by the rules of the batch job, in
-whatever order the rows arrive.  A report without an objection is written as
-deleted at its deadline; until that moment has passed, readers see it waiting.
+by report id, and each report is decided by the rules of the batch job in
+whatever order the rows arrive.  The deadline for an objection is a timer: when
+it fires without one, the post is deleted.
+
+Every objection and objection review has an entry of its own in the state, and
+is read again only when a late row moves the time in which it would count.
+Each objection is also labelled: accepted, duplicate, early, late, no-wait or
+orphan.
 """
 
 from __future__ import annotations
@@ -13,90 +17,174 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow import params
-from verdictflow.functions.order import MICROS, ts_literal
+from verdictflow.functions.order import MICROS
 from verdictflow.operators import moderation as M
 from verdictflow.session import ship_library
-from verdictflow.streaming import state as S
 from verdictflow.streaming.common import append_to, run_folder, table_stream
+from verdictflow.streaming.state import earliest, flag
+from verdictflow.streaming.timed import Decider, decide, end_of_input, state_on_disk, with_clock
 
-RESULT_SCHEMA = "report_id string, status string, cause string, decided_us long"
+ABOUT = ["post_id", "post_owner_id", "reporter_id", "signature_id"]
+RESULT_SCHEMA = (
+    "output string, report_id string, post_id string, post_owner_id string, reporter_id string, signature_id string, reported_us long, "
+    "reviewed_us long, report_valid boolean, status string, cause string, decided_us long, seq long, us long, disposition string, version long"
+)
 
 
 def report_events(reports: DataFrame, completions: DataFrame, objections: DataFrame) -> DataFrame:
     """Valid reports, reviews, objections and objection reviews, keyed by report."""
-    def shape(df: DataFrame, key: str, kind: str, decision=F.lit(None).cast("boolean")) -> DataFrame:
-        return df.select(F.col(key).alias("key"), F.lit(kind).alias("kind"), F.unix_micros("ts").alias("us"), "seq", decision.alias("decision"))
 
-    valid = M.validate_reports(reports, distinct=False).where(F.col("error").isNull())
-    decision = F.col("decision")
-    return (
-        shape(valid, "report_id", "report")
-        .unionByName(shape(completions.where(F.col("form") == params.FORM_CHECK_REPORT), "case_id", "review", decision))
-        .unionByName(shape(completions.where(F.col("form") == params.FORM_REVIEW_OBJECTION), "case_id", "second", decision))
-        .unionByName(shape(objections, "report_id", "objection"))
-    )
-
-
-def learn(facts: dict, event) -> None:
-    row = [int(event.us), int(event.seq), S.flag(event.decision)]
-    if event.kind in ("report", "review"):
-        facts[event.kind] = S.earliest(facts.get(event.kind), row)
-    else:
-        facts.setdefault(event.kind, []).append(row)
+    def shape(df: DataFrame, key: str, kind: str, *more) -> DataFrame:
+        return df.select(F.col(key).alias("key"), F.lit(kind).alias("kind"), F.unix_micros("ts").alias("us"), "seq", *more)
 
-
-def decision_rule(window_s: int, early_ttl_s: int):
-    """How a report is decided from what is known about it."""
-    def decide(facts: dict) -> list | None:
+    valid = M.validate_reports(reports, distinct=False).where(F.col("error").isNull())
+    out = shape(valid, "report_id", "report", *ABOUT)
+    for part in (
+        shape(completions.where(F.col("form") == params.FORM_CHECK_REPORT), "case_id", "review", "decision"),
+        shape(completions.where(F.col("form") == params.FORM_REVIEW_OBJECTION), "case_id", "second", "decision"),
+        shape(objections, "report_id", "objection"),
+    ):
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+class Report(Decider):
+    """Decides one report and labels its objections."""
+
+    def __init__(self, window_s: int, early_ttl_s: int):
+        self.window, self.early = window_s * MICROS, early_ttl_s * MICROS
+
+    def init(self, handle) -> None:
+        super().init(handle)
+        self.objections = handle.getMapState("objections", "seq long", "us long, label string")
+        self.seconds = handle.getMapState("seconds", "seq long", "us long, decision boolean")
+
+    def learn(self, facts: dict, events: list) -> None:
+        objections, seconds, before = {}, {}, (facts.get("report"), facts.get("review"))
+        for event in events:
+            us, seq = int(event.us), int(event.seq)
+            if event.kind == "report":
+                facts["report"] = [us, seq, *(getattr(event, name) for name in ABOUT)]
+            elif event.kind == "review":
+                facts["review"] = earliest(facts.get("review"), [us, seq, flag(event.decision)])
+            elif event.kind == "second":
+                seconds[seq] = (us, flag(event.decision))
+            else:
+                objections[seq] = (us, None)
+        old = "version" in facts
+        self.fresh = {seq: o for seq, o in objections.items() if not (old and self.objections.containsKey((seq,)))}
+        for seq, second in seconds.items():
+            self.seconds.updateValue((seq,), second)
+
+        counted = facts.get("objection")
+        if before != (facts.get("report"), facts.get("review")):
+            counted = None
+            self.read_objections(old)
+        inside = [[us, seq] for seq, (us, _) in self.fresh.items() if self.place(facts, us) == "inside"]
+        first = min([*inside, *([counted] if counted else [])], default=None)
+        if counted and first != counted:  # the objection that counted before is a repeat now
+            self.read_objections(old)
+        facts["objection"] = first
+
+        since = max(first[0], facts["review"][0]) if first else None
+        if since != facts.get("since"):
+            facts |= {"since": since, "second": None}
+            seconds = {seq: tuple(s) for (seq,), s in self.seconds.iterator()} if since is not None else {}
+        for seq, (us, decision) in seconds.items():
+            if since is not None and us >= since:
+                facts["second"] = earliest(facts["second"], [us, seq, decision])
+
+    def read_objections(self, old: bool) -> None:
+        if old:
+            self.fresh = {seq: tuple(o) for (seq,), o in self.objections.iterator()} | self.fresh
+
+    def place(self, facts: dict, us: int) -> str:
+        """Where an objection falls: inside the time in which it counts, or why not."""
         if "report" not in facts:
-            return None
+            return "orphan"
+        reviewed, _, valid = facts.get("review") or (None, None, None)
+        if not valid:
+            return "no-wait"
+        if us < max(facts["report"][0], reviewed - self.early):
+            return "early"
+        return "inside" if us < reviewed + self.window else "late"
+
+    def settle(self, key: str, facts: dict, now: int) -> tuple[list[dict], int | None]:
+        changed, deadline = [], None
+        if "report" in facts:
+            *result, deadline = self.outcome(facts, now)
+            reviewed, _, valid = facts.get("review") or (None, None, None)
+            row = dict(zip(["status", "cause", "decided_us", "reviewed_us", "report_valid"], [*result, reviewed, valid], strict=True))
+            row |= {"reported_us": facts["report"][0], "seq": facts["report"][1]} | dict(zip(ABOUT, facts["report"][2:], strict=True))
+            if row != facts.get("result"):
+                facts["result"] = row
+                changed.append({"output": "result", "report_id": key, **row})
+        for seq, (us, old) in self.fresh.items():
+            label = self.place(facts, us)
+            if label == "inside":
+                label = "accepted" if facts["objection"] == [us, seq] else "duplicate"
+            if label != old:
+                self.objections.updateValue((seq,), (us, label))
+                changed.append({"output": "label", "report_id": key, "seq": seq, "us": us, "disposition": label})
+        return changed, deadline
+
+    def outcome(self, facts: dict, now: int) -> tuple[str, str | None, int | None, int | None]:
+        """Status, cause, decision time, and the deadline while only time can decide."""
         if "review" not in facts:
-            return ["pending-review", None, None]
+            return "pending-review", None, None, None
         reviewed, _, valid = facts["review"]
         if not valid:
-            return ["dismissed", "invalid", reviewed]
-        opens = max(facts["report"][0], reviewed - early_ttl_s * MICROS)
-        deadline = reviewed + window_s * MICROS
-        objected = min((o[0] for o in facts.get("objection", []) if opens <= o[0] < deadline), default=None)
-        if objected is None:
-            return ["deleted", "no-objection", deadline]
-        later = [r for r in facts.get("second", []) if r[0] >= max(objected, reviewed)]
-        at, _, rejected = min(later, key=lambda r: r[:2], default=[None, None, None])
+            return "dismissed", "invalid", reviewed, None
+        if not facts["objection"]:
+            end = reviewed + self.window
+            return ("deleted", "no-objection", end, None) if end <= now else ("awaiting-objection", None, None, end)
+        at, _, rejected = facts["second"] or (None, None, None)
         if rejected is None:
-            return ["objection-received", None, None]
-        return ["deleted", "objection-rejected", at] if rejected else ["objection-approved", "objection-upheld", at]
-
-    return decide
+            return "objection-received", None, None, None
+        return ("deleted", "objection-rejected", at, None) if rejected else ("objection-approved", "objection-upheld", at, None)
 
 
-def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files: int | None = None,
+def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files: int | None = None, as_of=params.AS_OF,
         window_s: int = params.OBJECTION_WINDOW_S, early_ttl_s: int = params.EARLY_OBJECTION_TTL_S) -> str:
-    """Process the rows available in ``folder``; return the run folder.
+    """Process the rows available in ``folder`` up to the time ``as_of``; return the run folder.
 
     Running again with the same ``run_dir`` resumes from its checkpoint.
     """
     ship_library(spark)
     run_dir = run_dir or run_folder(spark, "reports")
-    events = report_events(
-        table_stream(spark, folder, "reports", max_files),
-        table_stream(spark, folder, "task_completions", max_files),
-        table_stream(spark, folder, "objections", max_files),
-    )
-    results = S.keep_results(events, RESULT_SCHEMA, learn, decision_rule(window_s, early_ttl_s))
-    append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", results)
+    reports = table_stream(spark, folder, "reports", max_files)
+    events = report_events(reports, table_stream(spark, folder, "task_completions", max_files), table_stream(spark, folder, "objections", max_files))
+    ticks = [reports.select(F.col("report_id").alias("key"), F.col("ts").alias("clock")), end_of_input(spark, run_dir, as_of)]
+    with state_on_disk(spark):
+        results = decide(with_clock(events, ticks), Report(window_s, early_ttl_s), RESULT_SCHEMA)
+        append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", results)
     return run_dir
 
 
-def read_outcomes(spark: SparkSession, run_dir: str, as_of=params.AS_OF) -> DataFrame:
-    """The current outcome of every report; deadlines after ``as_of`` are still open."""
-    results = S.latest(spark.read.schema(f"{RESULT_SCHEMA}, version long").parquet(f"{run_dir}/sink"), "report_id")
-    decided_at = F.timestamp_micros("decided_us")
-    waiting = F.coalesce((F.col("cause") == "no-objection") & (decided_at > ts_literal(as_of)), F.lit(False))
-    return results.select(
-        "report_id",
-        F.when(waiting, "awaiting-objection").otherwise(F.col("status")).alias("status"),
-        F.when(~waiting, F.col("cause")).alias("cause"),
-        F.when(~waiting, decided_at).alias("decided_at"),
+def latest(spark: SparkSession, run_dir: str, output: str, keys: list[str]) -> DataFrame:
+    """The last version of each result or label."""
+    rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/sink").where(F.col("output") == output)
+    values = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("last")).select(*keys, "last.*")
+
+
+def read_decided(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The current state of every valid report, in the shape of the batch job's decided reports."""
+    return latest(spark, run_dir, "result", ["report_id"]).select(
+        "report_id", *ABOUT, F.timestamp_micros("reported_us").alias("ts"), "seq", F.timestamp_micros("reviewed_us").alias("reviewed_at"),
+        "report_valid", "status", "cause", F.timestamp_micros("decided_us").alias("decided_at"),
+    )
+
+
+def read_outcomes(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The current outcome of every report."""
+    return read_decided(spark, run_dir).select("report_id", "status", "cause", "decided_at")
+
+
+def read_dispositions(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The current label of every objection."""
+    return latest(spark, run_dir, "label", ["seq"]).select(
+        F.lit("objection").alias("source"), "seq", F.col("report_id").alias("case_id"), F.timestamp_micros("us").alias("ts"), "disposition"
     )
 
 

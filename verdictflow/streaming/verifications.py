@@ -1,120 +1,281 @@
 """Continuous verification decisions.
 
-Requests and peer verdicts stream in keyed by verification id.  Each case keeps
-its request and each peer's first verdict that can count, and its result is
-decided by the rules of the batch job, in whatever order the rows arrive.  A
-case without a decision is written as timed out at its deadline; until that
-moment has passed, readers see it waiting.
-
-Whether the requester was registered at the time of the request comes from the
-registration stream, which runs beside this one.  The two results meet when
-they are read, so neither stream has to wait for the other.
+Three streams feed each other.  The registration stream decides users.  The
+eligibility stream meets these decisions with the users' requests and says
+whether the requester was registered at that moment.  The case stream decides
+requests from that, from the peers' verdicts and from the deadline, a timer.
+
+Every peer and every verdict has an entry of its own in the state of its case,
+so a new verdict reads and writes its own entries, however many peers flood the
+case.  Only when the request arrives late, or a late verdict overturns the
+decision, is the whole case read again.  Each verdict is also labelled:
+accepted, duplicate, early, late, no-wait, orphan or invalid.
 """
 
 from __future__ import annotations
 
+from bisect import insort
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 
 from verdictflow import params
-from verdictflow.functions.order import MICROS, ts_literal
+from verdictflow.functions.order import MICROS
 from verdictflow.operators import verification as V
 from verdictflow.session import ship_library
 from verdictflow.streaming import registrations as SR
-from verdictflow.streaming import state as S
 from verdictflow.streaming.common import append_to, run_folder, table_stream
+from verdictflow.streaming.timed import Decider, decide, end_of_input, state_on_disk, with_clock
 
+ELIGIBLE_SCHEMA = "verification_id string, registered boolean, version long"
 RESULT_SCHEMA = (
-    "verification_id string, user_id string, requested_us long, status string, decided_us long, "
-    "attempts int, approved_count long"
+    "output string, verification_id string, user_id string, status string, decided_us long, attempts int, approved_count long, "
+    "seq long, us long, disposition string, version long"
 )
 
 
-def verification_events(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Valid requests and verdicts, keyed by case."""
-    us = F.unix_micros("ts").alias("us")
-    key = F.col("verification_id").alias("key")
-    asked = V.valid_requests(V.normalize_verifications(requests, distinct=False)).select(
-        key, F.lit("request").alias("kind"), us, "seq", "user_id", F.col("required_approval_count").alias("k"), F.col("force_internal_failure").alias("force")
+class Eligibility(StatefulProcessor):
+    """Says for each request of a user whether the user was registered then, and again if that changes."""
+
+    def init(self, handle) -> None:
+        self.user = handle.getValueState("user", "registered_us long, version long")
+        self.requests = handle.getMapState("requests", "verification_id string", "us long, registered boolean, version long")
+
+    def handleInputRows(self, key, rows, timerValues):
+        since, seen = self.user.get() if self.user.exists() else (None, 0)
+        open_cases, news = {}, False
+        for pdf in rows:
+            for event in pdf.itertuples(index=False):
+                if event.kind == "request":
+                    open_cases[event.verification_id] = int(event.us)
+                elif event.version > seen:
+                    seen, news = int(event.version), True
+                    since = int(event.us) if event.status == "registered" else None
+        if news:
+            self.user.update((since, seen))
+        known = {case[0]: entry for case, entry in self.requests.iterator()} if news else {}
+        changed = []
+        for case, us in ({c: e[0] for c, e in known.items()} | open_cases).items():
+            entry = known.get(case) or (self.requests.getValue((case,)) if self.requests.containsKey((case,)) else None)
+            registered = since is not None and since <= us
+            if entry is None or entry[1] != registered:
+                version = entry[2] + 1 if entry else 1
+                self.requests.updateValue((case,), (us, registered, version))
+                changed.append((case, registered, version))
+        if changed:
+            yield pd.DataFrame(changed, columns=["verification_id", "registered", "version"])
+
+    def close(self) -> None:
+        pass
+
+
+class Case(Decider):
+    """Decides one verification case and labels its verdicts."""
+
+    def __init__(self, timeout_s: int, max_retries: int):
+        self.timeout, self.waits = timeout_s * MICROS, max_retries + 1
+
+    def init(self, handle) -> None:
+        super().init(handle)
+        self.verdicts = handle.getMapState("verdicts", "seq long", "us long, peer string, approved boolean, label string")
+        self.firsts = handle.getMapState("firsts", "peer string", "us long, seq long, approved boolean")
+
+    def learn(self, facts: dict, events: list) -> None:
+        """Note the request and new verdicts.
+
+        ``approvals`` keeps the first ones up to the quorum and ``veto`` the first
+        rejection.  New verdicts stay in memory until `settle` writes them with
+        their labels; ``first`` holds the peers that were looked up.
+        """
+        self.fresh, self.first, self.reread = {}, {}, False
+        for event in events:
+            if event.kind == "request" and "ts" not in facts:
+                facts |= {"ts": int(event.us), "user": event.user_id, "k": int(event.k), "force": bool(event.force)}
+                self.reread = True
+            elif event.kind == "eligible" and event.version > facts.get("checked", 0):
+                self.reread |= facts.get("registered") != bool(event.registered)
+                facts |= {"registered": bool(event.registered), "checked": int(event.version)}
+            elif event.kind == "invalid":
+                self.fresh[int(event.seq)] = (int(event.us), None, None, None)
+            elif event.kind == "verdict":
+                self.fresh[int(event.seq)] = (int(event.us), event.peer_id, bool(event.approved), None)
+        if "version" in facts:
+            self.fresh = {seq: v for seq, v in self.fresh.items() if not self.verdicts.containsKey((seq,))}
+        if "ts" not in facts:
+            return
+        if not self.reread:
+            for seq, (us, peer, approved, _) in self.fresh.items():
+                if peer is not None and self.inside(facts, us):
+                    self.reread |= not self.place(facts, peer, us, seq, approved)
+        if self.reread:
+            self.read_again(facts)
+
+    def read_again(self, facts: dict) -> None:
+        """Find each peer's first verdict from all verdicts of the case."""
+        if "version" in facts:
+            self.fresh = {seq: tuple(v) for (seq,), v in self.verdicts.iterator()} | self.fresh
+        self.first = {}
+        for seq, (us, peer, approved, _) in self.fresh.items():
+            if peer is not None and self.inside(facts, us) and (us, seq) < self.first.get(peer, (us, seq + 1)):
+                self.first[peer] = (us, seq, approved)
+        facts |= {"approvals": [], "veto": None}
+        for peer, verdict in self.first.items():
+            self.firsts.updateValue((peer,), verdict)
+        for us, seq, approved in sorted(self.first.values()):
+            self.count(facts, us, seq, approved)
+
+    def inside(self, facts: dict, us: int) -> bool:
+        return facts["ts"] <= us < facts["ts"] + self.timeout * self.waits
+
+    def first_of(self, peer: str) -> tuple | None:
+        if peer not in self.first:
+            self.first[peer] = tuple(self.firsts.getValue((peer,))) if self.firsts.containsKey((peer,)) else None
+        return self.first[peer]
+
+    def place(self, facts: dict, peer: str, us: int, seq: int, approved: bool) -> bool:
+        """Count a verdict if it is its peer's first; False if it replaces one that was counted before."""
+        known = self.first_of(peer)
+        if known and known[:2] <= (us, seq):
+            return True
+        if known is None:
+            self.first[peer] = (us, seq, approved)
+            self.firsts.updateValue((peer,), self.first[peer])
+            self.count(facts, us, seq, approved)
+        return known is None
+
+    @staticmethod
+    def count(facts: dict, us: int, seq: int, approved: bool) -> None:
+        if approved:
+            insort(facts["approvals"], [us, seq])
+            del facts["approvals"][facts["k"] :]
+        elif facts["veto"] is None or [us, seq] < facts["veto"]:
+            facts["veto"] = [us, seq]
+
+    def settle(self, key: str, facts: dict, now: int) -> tuple[list[dict], int | None]:
+        changed, deadline, decisive = [], None, facts.get("decisive")
+        if "registered" in facts and "ts" in facts:
+            result, decisive, deadline = self.outcome(facts, now)
+            if result != facts.get("result"):
+                facts["result"] = result
+                names = ("status", "decided_us", "attempts", "approved_count")
+                changed.append({"output": "result", "verification_id": key, "user_id": facts["user"], **dict(zip(names, result, strict=True))})
+        if decisive != facts.get("decisive") and not self.reread and "version" in facts:
+            self.fresh = {seq: tuple(v) for (seq,), v in self.verdicts.iterator()} | self.fresh
+        facts["decisive"] = decisive
+        for seq, (us, peer, approved, old) in self.fresh.items():
+            label = self.label(facts, us, seq, peer)
+            if label != old:
+                self.verdicts.updateValue((seq,), (us, peer, approved, label))
+                changed.append({"output": "label", "verification_id": key, "seq": seq, "us": us, "disposition": label})
+        return changed, deadline
+
+    def outcome(self, facts: dict, now: int) -> tuple[list, list | None, int | None]:
+        """The result, the deciding verdict, and the deadline while nothing is decided."""
+        ts, approvals, veto = facts["ts"], facts["approvals"], facts["veto"]
+        if not facts["registered"]:
+            return ["rejected-unregistered", ts, 0, 0], None, None
+        quorum = approvals[-1] if len(approvals) >= facts["k"] else None
+        end = ts + self.timeout * self.waits
+        if quorum and (veto is None or quorum < veto):
+            decisive, status = quorum, "rejected-internal" if facts["force"] else "verified"
+        elif veto:
+            decisive, status = veto, "rejected-peer"
+        elif end <= now:
+            return ["timed-out", end, self.waits, len(approvals)], None, None
+        else:
+            return ["waiting-for-peers", None, None, len(approvals)], None, end
+        attempts = min(self.waits, (decisive[0] - ts) // self.timeout + 1)
+        return [status, decisive[0], attempts, sum(a <= decisive for a in approvals)], decisive, None
+
+    def label(self, facts: dict, us: int, seq: int, peer: str | None) -> str:
+        if peer is None:
+            return "invalid"
+        if "ts" not in facts:
+            return "orphan"
+        if not facts.get("registered"):
+            return "no-wait"
+        if us < facts["ts"]:
+            return "early"
+        if not self.inside(facts, us) or (facts["decisive"] and [us, seq] > facts["decisive"]):
+            return "late"
+        return "accepted" if self.first_of(peer)[1] == seq else "duplicate"
+
+
+def valid_requests(requests: DataFrame) -> DataFrame:
+    return V.valid_requests(V.normalize_verifications(requests, distinct=False))
+
+
+def run_eligibility(spark: SparkSession, folder: str, run_dir: str, max_files: int | None) -> None:
+    """Check every new request against the registration decisions in ``run_dir``, and again when these change."""
+    requests = valid_requests(table_stream(spark, folder, "verification_requests", max_files)).select(
+        F.col("user_id").alias("key"), F.lit("request").alias("kind"), "verification_id", F.unix_micros("ts").alias("us")
     )
-    answers = V.normalize_verdicts(verdicts, distinct=False).select(
-        key, F.lit("verdict").alias("kind"), us, "seq", "peer_id", "approved"
+    users = SR.decision_stream(spark, f"{run_dir}/registrations").select(
+        F.col("user_id").alias("key"), F.lit("user").alias("kind"), F.col("decided_us").alias("us"), "status", "version"
     )
-    return asked.unionByName(answers, allowMissingColumns=True)
-
-
-def rules(timeout_s: int, max_retries: int):
-    """How a case learns from an event, and how it is decided."""
-    timeout_us = timeout_s * MICROS
-    window_us = timeout_us * (max_retries + 1)
-
-    def learn(facts: dict, event) -> None:
-        peers = facts.setdefault("peers", {})
-        if event.kind == "verdict":
-            verdict = [int(event.us), int(event.seq), bool(event.approved)]
-            if "ts" not in facts:
-                peers.setdefault(event.peer_id, []).append(verdict)
-            elif facts["ts"] <= verdict[0] < facts["ts"] + window_us:
-                peers[event.peer_id] = [min([verdict, *peers.get(event.peer_id, [])])]
-        elif "ts" not in facts:
-            ts = int(event.us)
-            facts |= {"ts": ts, "user": event.user_id, "k": int(event.k), "force": bool(event.force)}
-            inside = {peer: [v for v in seen if ts <= v[0] < ts + window_us] for peer, seen in peers.items()}
-            facts["peers"] = {peer: [min(seen)] for peer, seen in inside.items() if seen}
-
-    def decide(facts: dict) -> list | None:
-        if "ts" not in facts:
-            return None
-        ts, approvals = facts["ts"], 0
-        status, at = "timed-out", ts + window_us
-        for us, _, approved in sorted(first for first, in facts["peers"].values()):
-            approvals += approved
-            if not approved:
-                status, at = "rejected-peer", us
-                break
-            if approvals >= facts["k"]:
-                status, at = "rejected-internal" if facts["force"] else "verified", us
-                break
-        attempts = min(max_retries + 1, (at - ts) // timeout_us + 1)
-        return [facts["user"], ts, status, at, attempts, approvals]
-
-    return learn, decide
-
-
-def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files: int | None = None,
+    events = requests.unionByName(users, allowMissingColumns=True).groupBy("key")
+    rows = events.transformWithStateInPandas(Eligibility(), ELIGIBLE_SCHEMA, "Append", "None")
+    append_to(f"{run_dir}/eligible", f"{run_dir}/eligible-checkpoint", rows)
+
+
+def verification_events(requests: DataFrame, verdicts: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Valid requests, their eligibility and all verdicts, keyed by case."""
+    us, key = F.unix_micros("ts").alias("us"), F.col("verification_id").alias("key")
+    asked = valid_requests(requests).select(
+        key, F.lit("request").alias("kind"), us, "seq", "user_id", F.col("required_approval_count").alias("k"), F.col("force_internal_failure").alias("force")
+    )
+    answers = V.normalize_verdicts(verdicts, distinct=False).select(key, F.lit("verdict").alias("kind"), us, "seq", "peer_id", "approved")
+    broken = V.unreadable_verdicts(verdicts).select(key, F.lit("invalid").alias("kind"), us, "seq")
+    checked = eligible.select(key, F.lit("eligible").alias("kind"), "registered", "version")
+    out = asked
+    for part in (answers, broken, checked):
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
+
+
+def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files: int | None = None, as_of=params.AS_OF,
         timeout_s: int = params.PEER_TIMEOUT_S, max_retries: int = params.MAX_RETRIES) -> str:
-    """Process the rows available in ``folder``, registrations included; return the run folder.
+    """Process the rows available in ``folder``, registrations included, up to the time ``as_of``; return the run folder.
 
-    Running again with the same ``run_dir`` resumes both streams from their checkpoints.
+    Running again with the same ``run_dir`` resumes all streams from their checkpoints.
     """
     ship_library(spark)
     run_dir = run_dir or run_folder(spark, "verifications")
     SR.run(spark, folder, f"{run_dir}/registrations", max_files)
-    events = verification_events(
-        table_stream(spark, folder, "verification_requests", max_files),
-        table_stream(spark, folder, "peer_verdicts", max_files),
-    )
-    results = S.keep_results(events, RESULT_SCHEMA, *rules(timeout_s, max_retries))
-    append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", results)
+    with state_on_disk(spark):
+        run_eligibility(spark, folder, run_dir, max_files)
+        requests = table_stream(spark, folder, "verification_requests", max_files)
+        eligible = spark.readStream.schema(ELIGIBLE_SCHEMA).parquet(f"{run_dir}/eligible")
+        events = verification_events(requests, table_stream(spark, folder, "peer_verdicts", max_files), eligible)
+        ticks = [requests.select(F.col("verification_id").alias("key"), F.col("ts").alias("clock")), end_of_input(spark, run_dir, as_of)]
+        results = decide(with_clock(events, ticks), Case(timeout_s, max_retries), RESULT_SCHEMA)
+        append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", results)
     return run_dir
 
 
-def read_outcomes(spark: SparkSession, run_dir: str, as_of=params.AS_OF) -> DataFrame:
-    """The current outcome of every case; deadlines after ``as_of`` are still open."""
-    results = S.latest(spark.read.schema(f"{RESULT_SCHEMA}, version long").parquet(f"{run_dir}/sink"), "verification_id")
-    cases = results.withColumn("ts", F.timestamp_micros("requested_us")).withColumn("decided_at", F.timestamp_micros("decided_us"))
-    checked = V.check_registration(cases.withColumnRenamed("status", "result"), SR.read_decisions(spark, f"{run_dir}/registrations"))
-    refused = ~F.col("registered")
-    waiting = (F.col("result") == "timed-out") & (F.col("decided_at") > ts_literal(as_of))
-    return checked.select(
-        "verification_id",
-        F.when(refused, "rejected-unregistered").when(waiting, "waiting-for-peers").otherwise(F.col("result")).alias("status"),
-        F.when(refused, F.col("ts")).when(~waiting, F.col("decided_at")).alias("decided_at"),
-        F.when(refused, 0).when(~waiting, F.col("attempts")).alias("attempts"),
-        F.when(refused, 0).otherwise(F.col("approved_count")).alias("approved_count"),
+def latest(spark: SparkSession, run_dir: str, output: str, keys: list[str]) -> DataFrame:
+    """The last version of each result or label."""
+    rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/sink").where(F.col("output") == output)
+    values = [c for c in rows.columns if c not in keys]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("last")).select(*keys, "last.*")
+
+
+def read_outcomes(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The current outcome of every case."""
+    return latest(spark, run_dir, "result", ["verification_id"]).select(
+        "verification_id", "user_id", "status", F.timestamp_micros("decided_us").alias("decided_at"), "attempts", "approved_count"
+    )
+
+
+def read_dispositions(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The current label of every verdict."""
+    return latest(spark, run_dir, "label", ["seq"]).select(
+        F.lit("verdict").alias("source"), "seq", F.col("verification_id").alias("case_id"), F.timestamp_micros("us").alias("ts"), "disposition"
     )
 
 
 def stream_verifications(spark: SparkSession, folder: str) -> DataFrame:
     """Verification outcomes produced by the stream, read back from its sink."""
-    return read_outcomes(spark, run(spark, folder))
+    return read_outcomes(spark, run(spark, folder)).drop("user_id")
