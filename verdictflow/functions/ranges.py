@@ -13,6 +13,8 @@ stitching table see the same ranges.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,9 +39,12 @@ def _ranged(df: DataFrame, keys: Sequence[str], order: Sequence[str], parts: int
 
 
 def running_sum(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, parts: int | None = None
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str, parts: int | None = None, null_keys: bool = False
 ) -> DataFrame:
-    """Add the running sum of ``value`` per key in ``order`` (rows up to and including each)."""
+    """Add the running sum of ``value`` per key in ``order`` (rows up to and including each).
+
+    Rows with a null in their key are left out unless ``null_keys`` is set.
+    """
     keys, order = list(keys), list(order)
     r = df if "__part" in df.columns else _ranged(df, keys, order, parts)
     local_w = Window.partitionBy("__part", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -47,7 +52,13 @@ def running_sum(
     totals = r.groupBy("__part", *keys).agg(F.sum(value).alias("__t"))
     before = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__part", *keys, F.coalesce(F.sum("__t").over(before), F.lit(0)).alias("__off"))
-    out = local.join(offsets, ["__part", *keys]).withColumn(name, F.col("__off") + F.col("__local"))
+    if null_keys:
+        same = offsets.select("__off", *[F.col(c).alias(f"__k{i}") for i, c in enumerate(["__part", *keys])])
+        match = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__k{i}")) for i, c in enumerate(["__part", *keys])])
+        joined = local.join(same, match).drop(*[f"__k{i}" for i in range(len(keys) + 1)])
+    else:
+        joined = local.join(offsets, ["__part", *keys])
+    out = joined.withColumn(name, F.col("__off") + F.col("__local"))
     return out.drop("__local", "__off") if "__part" in df.columns else out.drop("__part", "__local", "__off")
 
 

@@ -128,41 +128,83 @@ def invalidate_attestations(versions: DataFrame, requests: DataFrame) -> DataFra
     )
 
 
-def invalidation_counts(requests: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per valid revocation request: how many signatures it matched."""
-    counts = matches.groupBy("invalidation_seq").agg(F.count(F.lit(1)).alias("n"))
-    j = requests.select(F.col("seq").alias("invalidation_seq")).join(counts, "invalidation_seq", "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    return j.select("invalidation_seq", F.lit(True).alias("attempted"), (n > 0).alias("found"), n.alias("invalidated"))
-
-
-def attestation_registry(valid_writes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Current registry: last write per signature, invalid if revoked after it."""
-    latest = last_by(
-        valid_writes, ["signature_id"], ["verification_id", "user_id", "content_url", "signature_hash", "ts", "seq"]
-    )
-    later = (
-        matches.select("signature_id", "invalidated_by", "reason", F.col("ts").alias("m_ts"), F.col("invalidation_seq").alias("m_seq"))
-        .join(latest.select("signature_id", F.col("ts").alias("w_ts"), F.col("seq").alias("w_seq")), "signature_id")
-        .where(before(F.col("w_ts"), F.col("w_seq"), F.col("m_ts"), F.col("m_seq")))
-    )
-    last_revocation = last_by(later, ["signature_id"], ["invalidated_by", "reason"], order=("m_ts", "m_seq")).select(
-        "signature_id", "invalidated_by", F.col("reason").alias("invalidated_reason"), F.lit(True).alias("revoked")
+def invalidation_counts(requests: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per valid revocation request: how many signatures it matched.
+
+    Versions and requests with the same selector form one ordered list, in which
+    a version's start counts +1 and its end -1; the running sum at a request is
+    its number of matches.  So a URL with many versions and many requests costs
+    their sum, not their product.
+    """
+    both = F.struct(F.col("signature_id").alias("signature"), F.col("content_url").alias("url"))
+    by_id = F.struct(F.col("signature_id").alias("signature"), F.lit(None).cast("string").alias("url"))
+    by_url = F.struct(F.lit(None).cast("string").alias("signature"), F.col("content_url").alias("url"))
+    keyed = versions.withColumn("selector", F.explode(F.array(both, by_id, by_url)))
+    # At one instant, requests come before the writes they can't see yet.
+    steps = keyed.select("selector", F.col("ts").alias("at"), F.col("write_seq").alias("turn"), F.lit(1).alias("rank"), F.lit(1).alias("step"))
+    ends = keyed.where(F.col("next_ts").isNotNull()).select(
+        "selector", F.col("next_ts").alias("at"), F.col("next_seq").alias("turn"), F.lit(1).alias("rank"), F.lit(-1).alias("step")
     )
-    j = latest.join(last_revocation, "signature_id", "left")
+    asks = requests.select(both.alias("selector"), F.col("ts").alias("at"), F.col("seq").alias("turn"), F.lit(0).alias("rank"), F.lit(0).alias("step"))
+    order = ["at", "turn", "rank"]
+    flat = steps.unionByName(ends).unionByName(asks).select("selector.*", *order, "step")
+    counted = running_sum(flat, ["signature", "url"], order, "step", "n", null_keys=True).where("rank = 0")
+    n = F.col("n").cast("long")
+    return counted.select(F.col("turn").alias("invalidation_seq"), F.lit(True).alias("attempted"), (n > 0).alias("found"), n.alias("invalidated"))
+
+
+def replay_registry(writes: DataFrame, revocations: DataFrame) -> DataFrame:
+    """The registry after all writes and revocations, each in its ``turn``, a value that orders them.
+
+    A write replaces its signature's row.  A revocation marks the signatures that
+    exist in its turn and match its selectors, and the last one counts.  The row
+    that a signature ends with no longer changes after its last write, so only
+    the last revocation of each selector can matter: one row per id, URL or pair
+    of both meets the signature, however many revocations name it.
+    """
+    fields = ["verification_id", "user_id", "content_url", "signature_hash", "ts", "turn"]
+    latest = last_by(writes, ["signature_id"], fields, order=("turn",))
+    mark = F.struct("turn", "ts", F.col("invalidated_by").alias("by"), "reason")
+    has_id, has_url = F.col("signature_id").isNotNull(), F.col("content_url").isNotNull()
+    j = latest
+    for name, chosen, keys in (
+        ("by_id", has_id & ~has_url, ["signature_id"]), ("by_url", ~has_id & has_url, ["content_url"]), ("by_both", has_id & has_url, ["signature_id", "content_url"]),
+    ):
+        j = j.join(revocations.where(chosen).groupBy(*keys).agg(F.max(mark).alias(name)), keys, "left")
+    last = F.greatest(*[F.when(F.col(name)["turn"] > F.col("turn"), F.col(name)) for name in ("by_id", "by_url", "by_both")])
+    j = j.withColumn("last", last)
     return j.select(
-        "signature_id",
-        "verification_id",
-        "user_id",
-        "content_url",
-        "signature_hash",
-        F.col("ts").alias("written_at"),
-        F.col("revoked").isNull().alias("is_valid"),
-        "invalidated_by",
-        "invalidated_reason",
+        "signature_id", "verification_id", "user_id", "content_url", "signature_hash", F.col("ts").alias("written_at"),
+        F.col("last").isNull().alias("is_valid"), F.col("last.by").alias("invalidated_by"), F.col("last.reason").alias("invalidated_reason"),
+        F.col("last.ts").alias("invalidated_at"),
     )
 
 
+def attestation_registry(valid_writes: DataFrame, valid_revocations: DataFrame) -> DataFrame:
+    """Current registry: last write per signature, invalid if revoked after it, by (ts, seq)."""
+    turn = F.struct("ts", "seq").alias("turn")
+    return replay_registry(valid_writes.select("*", turn), valid_revocations.select("*", turn)).drop("invalidated_at")
+
+
+def closed_loop_registry(given_writes: DataFrame, given_revocations: DataFrame, issued: DataFrame, deletions: DataFrame) -> DataFrame:
+    """The registry that also holds the signatures the platform issued and the revocations of its deletions.
+
+    At one moment writes precede revocations, and given rows (by seq) precede
+    the platform's own (by verification and report).
+    """
+
+    def turn(revokes: int, own: int, seq, name):
+        return F.struct(F.col("ts").alias("ts"), F.lit(revokes).alias("revokes"), F.lit(own).alias("own"), seq.cast("long").alias("seq"), name.alias("name")).alias("turn")
+
+    def merged(given: DataFrame, produced: DataFrame, revokes: int, key: str, columns: list[str]) -> DataFrame:
+        first = given.select(*columns, turn(revokes, 0, F.col("seq"), F.lit("")))
+        return first.unionByName(produced.select(*columns, turn(revokes, 1, F.lit(0), F.coalesce(key, F.lit("")))))
+
+    writes = merged(given_writes, issued, 0, "verification_id", ["signature_id", "verification_id", "user_id", "content_url", "signature_hash", "ts"])
+    revocations = merged(given_revocations, deletions, 1, "report_id", ["signature_id", "content_url", "invalidated_by", "reason", "ts"])
+    return replay_registry(writes, revocations)
+
+
 def attestation_versions(versions: DataFrame, matches: DataFrame) -> DataFrame:
     """Each write version with the first revocation inside its interval.
 

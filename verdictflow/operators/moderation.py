@@ -255,13 +255,13 @@ def report_outcomes(targets: DataFrame) -> DataFrame:
 
 
 def invalidation_requests(targets: DataFrame) -> DataFrame:
-    """A revocation request per deletion, in the revocation table's shape."""
+    """A revocation request per deletion, naming the post and the report, in the revocation table's shape."""
     t = targets.where(F.col("status") == "deleted")
     return t.select(
         F.when(F.col("selector") == "signature", F.col("selector_value")).alias("signature_id"),
         F.when(F.col("selector") == "url", F.col("selector_value")).alias("content_url"),
         F.lit(params.DEFAULT_INVALIDATED_BY).alias("invalidated_by"),
-        F.lit(params.DEFAULT_INVALIDATION_REASON).alias("reason"),
+        F.concat(F.lit("Post "), F.col("post_id"), F.lit(" deleted by report "), F.col("report_id")).alias("reason"),
         F.col("decided_at").alias("ts"),
         F.col("report_id"),
     )

@@ -122,7 +122,7 @@ class Flows:
 
     @cached_property
     def attestation_registry(self) -> DataFrame:
-        return A.attestation_registry(self.valid_attestation_writes, self.invalidation_matches)
+        return A.attestation_registry(self.valid_attestation_writes, self.valid_invalidations)
 
     # moderation -----------------------------------------------------------
     @cached_property

@@ -46,8 +46,7 @@ def apply_batch(spark: SparkSession, run_dir: str, writes: DataFrame, invalidati
     inv = all_invs.join(affected.withColumnRenamed("signature_id", "sid"), F.col("signature_id") == F.col("sid"), "left_semi").unionByName(
         all_invs.join(urls, all_invs.content_url == urls.url, "left_semi")
     ).distinct()
-    versions_ = A.write_versions(w)
-    fresh = A.attestation_registry(w, A.invalidate_attestations(versions_, inv)).select(*REGISTRY_COLUMNS)
+    fresh = A.attestation_registry(w, inv).select(*REGISTRY_COLUMNS)
 
     root = f"{run_dir}/registry"
     older = [v for v in versions(spark, root) if v < batch_id]
