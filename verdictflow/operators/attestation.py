@@ -356,3 +356,21 @@ def signature_churn(versions: DataFrame, registry: DataFrame) -> DataFrame:
     j = per_url.join(revoked, "content_url", "left")
     return j.select("content_url", "writes", "signatures", "rewrites", "hash_changes",
                     F.coalesce("revoked_now", F.lit(0)).cast("long").alias("revoked_now"))
+
+
+def audit_attestations(registry: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Compare each registered signature with the case it names, and find verified cases without a signature.
+
+    ``finding`` is the first that applies: unknown-case, not-verified,
+    wrong-content, bad-hash, else ok; verified cases that no signature names are
+    missing.
+    """
+    cases = outcomes.select("verification_id", "status", F.col("user_id").alias("c_user"), F.col("content_url").alias("c_url"), F.col("signature_hash").alias("c_hash"))
+    finding = (
+        F.when(F.col("status").isNull(), "unknown-case").when(F.col("status") != "verified", "not-verified")
+        .when(~F.col("content_url").eqNullSafe(F.col("c_url")) | ~F.col("user_id").eqNullSafe(F.col("c_user")), "wrong-content")
+        .when(F.lower("signature_hash") != F.col("c_hash"), "bad-hash").otherwise("ok")
+    )
+    checked = registry.join(cases, "verification_id", "left").select("verification_id", "signature_id", finding.alias("finding"), "is_valid")
+    missing = outcomes.where(F.col("status") == "verified").join(registry, "verification_id", "left_anti")
+    return checked.unionByName(missing.select("verification_id", "signature_id", F.lit("missing").alias("finding"), F.lit(None).cast("boolean").alias("is_valid")))

@@ -4,8 +4,6 @@ callback dispositions and folded service records.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,24 +114,39 @@ def user_trust_profile(users: DataFrame, requests: DataFrame, outcomes: DataFram
     return j.select("user_id", "status", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
 
 
-def fold_updates(writes: DataFrame, key: Sequence[str], fields: Sequence[str], known: DataFrame | None = None) -> DataFrame:
-    """Fold partial field writes into each record's current state.
+def latest_state(users: DataFrame, checks: DataFrame, outcomes: DataFrame, reports: DataFrame, objections: DataFrame) -> DataFrame:
+    """The current record of every user, verification and report, folded from partial updates.
 
-    ``writes`` has the key columns, ``ts``, ``seq`` and, per field ``f``, a
-    value column ``f`` and a flag ``f__set`` telling whether the write sets it
-    (an explicit null is a set).  Each field takes the value of its last
-    setting write by (ts, seq); the fold is one aggregate per record, so a
-    record with many writes combines map-side.  With ``known`` (a table of
-    existing keys) writes to other keys are dropped; without it a record is
-    created by its first write.
+    ``users`` are valid sign-ups, ``checks`` the first background check per user,
+    ``outcomes`` decided verifications and ``reports`` decided reports.  A check
+    creates its user if there is no sign-up; objections to unknown reports are
+    dropped.  A report's last update counts, at one moment the review first,
+    then a deletion, then an objection, which overwrites even a deletion.
     """
-    key = list(key)
-    w = writes if known is None else writes.join(known.select(*key).distinct(), key, "left_semi")
-    aggs = [
-        F.max(F.when(F.col(f + "__set"), F.struct("ts", "seq", F.col(f).alias("v")))).alias(f) for f in fields
-    ]
-    folded = w.groupBy(*key).agg(*aggs, F.min("ts").alias("created_at"), F.max("ts").alias("updated_at"))
-    return folded.select(*key, *[F.col(f)["v"].alias(f) for f in fields], "created_at", "updated_at")
+    decision = F.when(F.col("decision"), "registered").when(~F.col("decision"), "rejected")
+    checked = checks.select("case_id", decision.alias("decided"), "decided_at").where(F.col("decided").isNotNull())
+    u = users.join(checked, F.col("user_id") == F.col("case_id"), "full").select(
+        F.lit("user").alias("kind"), F.coalesce("user_id", "case_id").alias("id"), F.coalesce("decided", F.lit("pending")).alias("status"),
+        "username", F.coalesce("decided_at", "ts").alias("updated_at"),
+    )
+    none = F.lit(None).cast("string").alias("username")
+    v = outcomes.select(
+        F.lit("verification").alias("kind"), F.col("verification_id").alias("id"), "status", none, F.coalesce("decided_at", "ts").alias("updated_at")
+    )
+
+    def update(rows: DataFrame, at: str, turn: int, status) -> DataFrame:
+        return rows.select(F.col("report_id").alias("id"), F.struct(F.col(at).alias("at"), F.lit(turn).alias("turn"), status.alias("status")).alias("update"))
+
+    updates = (
+        update(reports.where("reviewed_at is not null"), "reviewed_at", 0, F.when(F.col("report_valid"), "awaiting-objection").otherwise("dismissed"))
+        .unionByName(update(reports.where("status = 'deleted'"), "decided_at", 1, F.lit("deleted")))
+        .unionByName(update(objections, "ts", 2, F.lit("objection-received")))
+    )
+    last = updates.groupBy("id").agg(F.max("update").alias("last"))
+    r = reports.select(F.col("report_id").alias("id"), "ts").join(last, "id", "left").select(
+        F.lit("report").alias("kind"), "id", F.coalesce("last.status", F.lit("pending-review")).alias("status"), none, F.coalesce("last.at", "ts").alias("updated_at")
+    )
+    return u.unionByName(v).unionByName(r)
 
 
 def moderator_workload(completions: DataFrame, opened: DataFrame) -> DataFrame:

@@ -207,23 +207,38 @@ def actor_events(deduped: DataFrame) -> DataFrame:
     return deduped.select(actor.alias("user_id"), "type", "ts").where(F.col("user_id").isNotNull())
 
 
-def unread_inbox(notifications: DataFrame, deduped: DataFrame) -> DataFrame:
-    """Notifications their recipient has not seen yet, newest first.
-
-    The event tables carry no read receipts, so a notification counts as read
-    once its recipient acts (posts, likes, unlikes, comments or follows)
-    after it was created: it is unread when it is newer than the recipient's
-    last action.  The last action per user is an aggregate joined back by
-    user, so no recipient's notifications meet all of its actions.
+def unread_inbox(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Notifications that their recipient has not opened yet, newest first.
+
+    A receipt names the source event in any notation of its id.  One is enough,
+    also if its clock is wrong; receipts of unknown events change nothing.
     """
-    last_action = actor_events(deduped).groupBy("user_id").agg(F.max("ts").alias("last_action_at"))
-    j = notifications.join(last_action, notifications.recipient_id == last_action.user_id, "left")
-    unread = j.where(F.col("last_action_at").isNull() | (F.col("created_at") > F.col("last_action_at")))
-    return unread.select(
-        "recipient_id", "source_event_id", "type", "post_id", "actor_id", "created_at", "last_action_at"
+    opened = receipts.select(_uuid_norm(F.col("source_event_id")).alias("source_event_id")).where(F.col("source_event_id").isNotNull())
+    return notifications.join(opened, "source_event_id", "left_anti").select(
+        "recipient_id", "source_event_id", "type", "post_id", "actor_id", "created_at"
     ).orderBy("recipient_id", F.col("created_at").desc(), "source_event_id")
 
 
+def home_feed(entries: DataFrame, edges: DataFrame, likes: DataFrame, posts: DataFrame, size: int = params.INBOX_SIZE) -> DataFrame:
+    """Each follower's newest ``size`` posts by the people they follow, with text, likes and comments.
+
+    ``entries`` are posts and comments.  No feed holds more than ``size`` posts of
+    one author, so each author's newest are chosen before they meet the author's
+    followers: an author with very many posts sends at most ``size`` to each.
+    """
+    newest = [F.col("created_at").desc(), F.col("post_id")]
+    own = Window.partitionBy("author_id").orderBy(*newest)
+    written = entries.where(F.col("kind") == "post").select("post_id", F.col("user_id").alias("author_id"), "created_at")
+    recent = written.withColumn("__n", F.row_number().over(own)).where(F.col("__n") <= size).drop("__n")
+    seen = recent.join(edges.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("author_id")), "author_id")
+    feed = seen.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(*newest))).where(F.col("rank") <= size)
+    texts = posts.groupBy("post_id").agg(F.any_value("content").alias("content"))
+    liked = likes.groupBy("post_id").agg(F.count("*").alias("likes"))
+    answered = entries.where(F.col("kind") == "comment").groupBy("post_id").agg(F.count("*").alias("comments"))
+    j = feed.join(texts, "post_id", "left").join(liked, "post_id", "left").join(answered, "post_id", "left").fillna(0, ["likes", "comments"])
+    return j.select("user_id", "rank", "post_id", "author_id", "content", "created_at", "likes", "comments")
+
+
 def activity_summary(deduped: DataFrame, notifications: DataFrame) -> DataFrame:
     """Per user: posts, likes, unlikes, comments, follows and notifications received."""
     acts = actor_events(deduped).select("user_id", "type")

@@ -432,3 +432,13 @@ def verdict_dispositions(correlated: DataFrame, outcomes: DataFrame, first_verdi
 
 def latency_seconds(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("latency_s", seconds_between(F.col("ts"), F.col("decided_at")))
+
+
+def sla_breaches(outcomes: DataFrame, day) -> DataFrame:
+    """Closed cases per ``day`` and requested peer count, with those decided in the last wait or timed out."""
+    closed = outcomes.where(F.col("status").isin(*_NOTIFY_TYPE))
+    timed_out = F.col("status") == "timed-out"
+    counts = closed.groupBy(day.alias("day"), "requested_peer_count").agg(
+        F.count("*").alias("cases"), F.count_if((F.col("attempts") == params.MAX_RETRIES + 1) & ~timed_out).alias("last_wait"), F.count_if(timed_out).alias("timed_out")
+    )
+    return counts.withColumn("breach_rate", (F.col("last_wait") + F.col("timed_out")) / F.col("cases"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdictflow.functions import json as J
+from verdictflow import params
 from verdictflow.functions.order import exact_distinct
 from verdictflow.operators import audit as AU
 from verdictflow.operators import moderation as M
@@ -56,59 +56,12 @@ def lookup_users(spark: SparkSession, folder: str) -> DataFrame:
     return R.lookup_users(ids, f.users)
 
 
-_VERIFICATION_FIELDS = {
-    "user_id": "userId", "content_url": "contentUrl", "content_title": "contentTitle",
-    "requested_peer_count": "requestedPeerCount", "required_approval_count": "requiredApprovalCount",
-    "peer_mode": "peerMode", "force_internal_failure": "forceInternalFailure",
-}
-_REPORT_FIELDS = {
-    "reporter_id": "reporterId", "post_id": "postId", "post_owner_id": "postOwnerId", "signature_id": "signatureId",
-    "reason": "reason", "objection_mode": "objectionMode",
-}
-
-
-def _body_writes(df: DataFrame, key: str, fields: dict[str, str]) -> DataFrame:
-    rows = J.with_fields(exact_distinct(df), "body", list(fields.values())).where(F.col(J.OBJ))
-    cols = []
-    for name, wire in fields.items():
-        cols += [J.text(wire).alias(name), J.has_key(wire).alias(name + "__set")]
-    return rows.select(F.col(key).alias("record_id"), "ts", "seq", *cols)
-
-
-def _long(folded: DataFrame, service: str, fields) -> DataFrame:
-    pairs = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields])
-    return folded.select(F.lit(service).alias("service"), "record_id", F.inline(pairs), "updated_at")
-
-
 def latest_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Current field values of every user, verification and report record.
-
-    Each input row is a partial write of its record: a sign-up writes the
-    username, a request body writes the fields it carries (an explicit null
-    overwrites).  Users are created by their first write; verification and
-    report writes apply only to cases created by a valid request or report.
-    Long format: one row per (service, record, field).
-    """
+    """The current record of every user, verification and report."""
     f = Flows(spark, folder)
-    users = exact_distinct(f.registration_requests).select(
-        F.col("user_id").alias("record_id"), "ts", "seq", "username", F.lit(True).alias("username__set")
-    )
-    u = AU.fold_updates(users, ["record_id"], ["username"])
-    known_v = V.valid_requests(f.normalized_requests).select(F.col("verification_id").alias("record_id"))
-    v = AU.fold_updates(
-        _body_writes(f.known(f.tables.verification_requests), "verification_id", _VERIFICATION_FIELDS),
-        ["record_id"], list(_VERIFICATION_FIELDS), known=known_v,
-    )
-    known_r = f.valid_reports.select(F.col("report_id").alias("record_id"))
-    r = AU.fold_updates(
-        _body_writes(f.known(f.tables.reports), "report_id", _REPORT_FIELDS),
-        ["record_id"], list(_REPORT_FIELDS), known=known_r,
-    )
-    return (
-        _long(u, "user", ["username"])
-        .unionByName(_long(v, "verification", list(_VERIFICATION_FIELDS)))
-        .unionByName(_long(r, "report", list(_REPORT_FIELDS)))
-    )
+    signed_up = f.registrations.where(F.col("error").isNull()).select("user_id", "username", "ts")
+    checks = R.first_decisions(f.task_completions, params.FORM_VERIFY_USER)
+    return AU.latest_state(signed_up, checks, f.verification_outcomes, f.decided_reports, f.objections)
 
 
 def moderator_workload(spark: SparkSession, folder: str) -> DataFrame:

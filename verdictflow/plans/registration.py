@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from verdictflow.functions.storage import materialize
 from verdictflow.operators import registration as R
 from verdictflow.plans.flows import Flows
+from verdictflow.sources.outputs import Outputs, default_folder
 
 
 def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,11 +16,22 @@ def validate_registrations(spark: SparkSession, folder: str) -> DataFrame:
     return Flows(spark, folder).registrations
 
 
-def registration_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Each valid user's registration decision."""
-    return Flows(spark, folder).users.select(
-        "user_id", "username", "status", "registered", "decided_at", "rejection_reason"
-    )
+def registration_outcomes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each valid user's registration decision.
+
+    The users, the events of decided users and the invalid sign-ups with their
+    error are written together, as the `Outputs` tables ``users``, ``events`` and
+    ``rejected``.
+    """
+    f = Flows(spark, folder)
+    users = materialize(f.users)
+    outputs = Outputs(spark, output or default_folder(spark, "registrations", folder))
+    outputs.commit(f.as_of.isoformat(), {
+        "users": users.select("user_id", "username", "status", "registered", "decided_at", "rejection_reason"),
+        "events": R.registration_events(users),
+        "rejected": f.registrations.where(F.col("error").isNotNull()),
+    })
+    return outputs.read("users", f.as_of.isoformat())
 
 
 def registration_events(spark: SparkSession, folder: str) -> DataFrame:

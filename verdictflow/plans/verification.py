@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions.order import seconds_between
+from verdictflow.functions.storage import materialize
 from verdictflow.operators import verification as V
+from verdictflow.operators.weighing import weigh_votes
 from verdictflow.plans.flows import Flows
+from verdictflow.sources.outputs import Outputs, default_folder
 
 
 def normalize_verifications(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,9 +51,38 @@ def quorum_decision(spark: SparkSession, folder: str) -> DataFrame:
     return Flows(spark, folder).quorum
 
 
-def verification_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """One outcome row per valid verification request."""
-    return Flows(spark, folder).verification_outcomes.select(*V.OUTCOME_COLUMNS)
+def verification_outcomes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One outcome row per valid verification request.
+
+    The outcomes, the issued signatures as registry writes and the invalid
+    requests with their error are written together, as the `Outputs` tables
+    ``outcomes``, ``signature_writes`` and ``rejected``.
+    """
+    f = Flows(spark, folder)
+    decided = materialize(f.verification_outcomes)
+    rejected = f.normalized_requests.where(F.col("error").isNotNull())
+    outputs = Outputs(spark, output or default_folder(spark, "verifications", folder))
+    tables = {"outcomes": decided.select(*V.OUTCOME_COLUMNS), "signature_writes": V.signature_writes(decided), "rejected": rejected}
+    outputs.commit(f.as_of.isoformat(), tables)
+    return outputs.read("outcomes", f.as_of.isoformat())
+
+
+def verification_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
+    """Cases per day and requested peer count, and how many of them nearly or quite ran out of time."""
+    f = Flows(spark, folder)
+    return V.sla_breaches(f.verification_outcomes.join(f.cases.select("verification_id", "requested_peer_count"), "verification_id"), utc_day("ts"))
+
+
+def reweigh_decisions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """A second opinion on each case from peers weighed by their agreement with others.
+
+    The peers' final weights are written as the `Outputs` table ``peer_weights``.
+    """
+    f = Flows(spark, folder)
+    support, weights = weigh_votes(f.first_verdicts.where(~F.col("anonymous")))
+    outputs = Outputs(spark, output or default_folder(spark, "peer-weights", folder))
+    outputs.commit(f.as_of.isoformat(), {"peer_weights": weights})
+    return support.join(f.quorum.select("verification_id", "decision"), "verification_id", "left")
 
 
 def retry_attempts(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,8 @@ SCHEMAS: dict[str, T.StructType] = {
         ("run_id", _S), ("topic", _S), ("partition", _I), ("offset", _L), ("ts", _TS), ("received_at", _TS)
     ),
     "social_events": _schema(("event_id", _S), ("type", _S), ("ts", _TS), ("payload", _S), ("seq", _L)),
+    "posts": _schema(("post_id", _S), ("author_id", _S), ("content", _S), ("created_at", _TS), ("seq", _L)),
+    "read_receipts": _schema(("source_event_id", _S), ("read_at", _TS), ("seq", _L)),
     "content_snapshots": _schema(("content_url", _S), ("fetched_at", _TS), ("http_status", _I), ("content", _S)),
 }
 
