@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from verdictflow.llm.membership import contained, member_bits
 BASE = 0x9E3779B97F4A7C15
 #: Bytes of text that are fingerprinted at once, unless one text is longer.
 CHUNK = 1 << 20
+#: Bytes of text whose phrases a task holds at once, unless one text is longer.
+SLICE = 1 << 21
 #: What a byte of text is: part of a word, a space, or the end of a piece.
 WORD, SPACE, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
@@ -99,6 +102,16 @@ def find_words(texts: pa.Array) -> Words:
     return Words(text, start, end, row, joined, found)
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about `SLICE` bytes of text; a longer text stays whole."""
+    for batch in batches:
+        part = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // SLICE
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for a, b in zip(edges, edges[1:], strict=False):
+            yield batch.slice(a, b - a)
+            release_memory()
+
+
 def all_of(flags: np.ndarray, n: int) -> np.ndarray:
     """Whether ``n`` flags in a row are set, by the position of the first."""
     out = flags[: len(flags) - n + 1].copy()
@@ -132,7 +145,7 @@ def count_fingerprints(docs: DataFrame, lengths: range, known: np.ndarray | None
     inner = lengths[0] - 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             languages, words = language_codes(batch.column("lang")), find_words(batch.column("text"))
             if inner:
                 inside, whole = phrase_fingerprints(words, languages, inner)
@@ -143,7 +156,6 @@ def count_fingerprints(docs: DataFrame, lengths: range, known: np.ndarray | None
                     whole &= all_of(hopeful, n - inner + 1)
                 values, counts = np.unique(values[whole], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["fingerprint", "n"])
-            release_memory()
 
     found = docs.mapInArrow(count, "fingerprint long, n long")
     return materialize(found.groupBy("fingerprint").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("fingerprint"))
@@ -172,7 +184,7 @@ def count_phrases(docs: DataFrame, known: np.ndarray, longest: int) -> DataFrame
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             langs, words = batch.column("lang"), find_words(batch.column("text"))
             languages, numbers, text = language_codes(langs), exact_words(words), words.text.tobytes()
             rows, totals = np.unique(words.row, return_counts=True)
@@ -198,7 +210,6 @@ def count_phrases(docs: DataFrame, known: np.ndarray, longest: int) -> DataFrame
                      pa.array(np.full(len(phrases), n, np.int32)), pa.array(counts.astype(np.int64))],
                     ["lang", "phrase", "words", "n"],
                 )
-            release_memory()
 
     found = docs.mapInArrow(count, "lang string, phrase string, words int, n long")
     return found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
