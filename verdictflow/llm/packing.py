@@ -10,8 +10,10 @@ which leaves no padding.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from verdictflow.llm.batches import release_memory, with_text_batches
 #: Rows of text tokenized at once, words sent to the tokenizer at once, and words remembered.
 ROWS = 1000
 BULK = 1000
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 
 PIECES = "key {key}, start long, length long, doc_tokens long, sequence_id long, offset long, token_ids binary"
 
@@ -34,7 +36,7 @@ PIECES = "key {key}, start long, length long, doc_tokens long, sequence_id long,
 class WordTokenizer:
     """Encode texts with a tokenizer that never joins text across white space.
 
-    The ids of each distinct white-space-delimited word are computed once and
+    The ids of white-space-delimited words that recur are computed once and
     looked up from then on.  Words are sent to the tokenizer in bulk, and the
     offsets that it reports tell which ids belong to which word.
     """
@@ -61,24 +63,47 @@ class WordTokenizer:
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(np.concatenate(lengths))])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``texts`` in a row, and how many each text has; null has none."""
+        """All ids of ``texts`` in a row, and how many each text has; null has none.
+
+        New words are remembered if they occur more than once here.
+        """
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         per_text = split.value_lengths().to_numpy(zero_copy_only=False)
         encoded = split.flatten().dictionary_encode()
-        distinct = encoded.dictionary
+        distinct, indices = encoded.dictionary, encoded.indices.to_numpy(zero_copy_only=False)
         if len(self._words) > REMEMBERED:
             self._forget()
-        at = pc.index_in(distinct, self._words)
-        if at.null_count:
-            self._learn(distinct.filter(at.is_null()))
-            at = pc.index_in(distinct, self._words)
-        words = at.to_numpy(zero_copy_only=False)[encoded.indices.to_numpy(zero_copy_only=False)]
+        found = pc.index_in(distinct, self._words)
+        new, at = found.is_null().to_numpy(zero_copy_only=False), found.fill_null(0).to_numpy(zero_copy_only=False).copy()
+        often = np.bincount(indices, minlength=len(distinct)) > 1
+        order = np.concatenate([np.flatnonzero(new & often), np.flatnonzero(new & ~often)])
+        keep = len(self._words) + int((new & often).sum())
+        if len(order):
+            at[order] = len(self._words) + np.arange(len(order))
+            self._learn(distinct.take(pa.array(order)))
+        words = at[indices]
         starts, lengths = self._starts[words], self._starts[words + 1] - self._starts[words]
         through = np.concatenate([[0], np.cumsum(lengths)])
         ids = self._ids[np.repeat(starts - through[:-1], lengths) + np.arange(through[-1])]
+        self._words, self._starts = self._words.slice(0, keep), self._starts[: keep + 1]
+        self._ids = self._ids[: self._starts[-1]]
         return ids, np.diff(through[np.concatenate([[0], np.cumsum(per_text)])])
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(file: str) -> WordTokenizer:
+    """The tokenizer of this worker, which keeps its words from task to task."""
+    return WordTokenizer(file)
+
+
+def trim_memory() -> None:
+    """Give freed memory back to the system, also what earlier jobs left in this worker."""
+    release_memory()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 class Packer:
     """Place pieces of documents into windows of ``window`` tokens by the sum-of-squares rule."""
 
@@ -167,7 +192,8 @@ def pack_documents(
     schema = PIECES.format(key=rows.schema["key"].dataType.simpleString())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        trim_memory()
+        words = word_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         packer = Packer(window, TaskContext.get().partitionId() << 33)
         out = None
         for batch in batches:
@@ -179,12 +205,12 @@ def pack_documents(
                 for k, a, b in zip(part.column(0).to_pylist(), np.append(0, ends[:-1] + np.arange(1, len(ends))), ends + np.arange(1, len(ends) + 1), strict=True):
                     packer.add(k, ids[a:b])
                 yield written(packer, out)
-                release_memory()
+                trim_memory()
         if out:
             packer.settle()
             yield written(packer, out)
-        del words, packer
-        release_memory()
+        del packer
+        trim_memory()
 
     def written(packer: Packer, schema: pa.Schema) -> pa.RecordBatch:
         columns = list(zip(*packer.done, strict=True)) or [[]] * len(schema)
