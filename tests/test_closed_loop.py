@@ -12,6 +12,7 @@ from verdictflow.operators import attestation as A
 from verdictflow.plans import attestation as PA
 from verdictflow.plans.flows import Flows
 from verdictflow.operators import verification as V
+from verdictflow.sources.daily import DailyTable
 from verdictflow.sources.outputs import Outputs
 
 
@@ -81,3 +82,62 @@ def test_random_selectors_and_equal_times(spark):
     found = A.invalidation_counts(r, A.write_versions(w)).collect()
     assert sorted((x.invalidation_seq, x.invalidated) for x in found) == sorted(counts)
     assert all(x.found == (x.invalidated > 0) for x in found)
+
+
+FIELDS = ["verification_id", "user_id", "content_url", "signature_hash", "ts", "is_valid", "invalidated_by", "reason"]
+
+
+def changes_by_day(events):
+    """Compare the registries at the ends of successive days."""
+    before, found = {}, {}
+    for day in sorted({row["ts"].date() for _, _, row in events}):
+        registry, _ = replay([e for e in events if e[2]["ts"].date() <= day])
+        now = {k: tuple(r[c] for c in FIELDS) for k, r in registry.items()}
+        for k in now.keys() - {k for k in before if before[k] == now[k]}:
+            old, new = before[k][5] if k in before else None, now[k][5]
+            found[day, k] = ("added" if old is None else "revoked" if old > new else "restored" if old < new else "updated", *now[k])
+        before = now
+    return found
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_changes(spark, data_root, tmp_path, scale):
+    f = Flows(spark, f"{data_root}/{scale}")
+    events = [((r.ts, r.seq), kind, r.asDict()) for kind, df in (("write", f.valid_attestation_writes), ("revoke", f.valid_invalidations)) for r in df.collect()]
+    found = PA.registry_changes(spark, f"{data_root}/{scale}", str(tmp_path))
+    assert {(r[0], r[1]): tuple(r)[2:] for r in found.collect()} == changes_by_day(events)
+    middle = sorted(row["ts"].date() for _, _, row in events)[len(events) // 2]
+    compare(A.registry_as_of(found, middle).collect(), replay([e for e in events if e[2]["ts"].date() <= middle])[0])
+
+
+def test_daily_changes_with_few_keys(spark):
+    draw = random.Random(3)
+    events = []
+    for i in range(240):
+        ts = dt.datetime(2025, 6, 1 + draw.randrange(6), draw.randrange(24))
+        if draw.random() < 0.4:
+            row = {"signature_id": draw.choice("abcdef"), "verification_id": "v", "user_id": draw.choice("12"), "content_url": draw.choice("xyz"), "signature_hash": "h", "ts": ts, "seq": i}
+        else:
+            url = draw.choice(["x", "y", None])
+            row = {"signature_id": draw.choice(["a", "b", None]) if url else draw.choice("abc"), "content_url": url, "invalidated_by": draw.choice("pq"), "reason": None, "ts": ts, "seq": i}
+        events.append(((ts, i), "write" if "user_id" in row else "revoke", row))
+    w = spark.createDataFrame([tuple(r.values()) for _, k, r in events if k == "write"], "signature_id string, verification_id string, user_id string, content_url string, signature_hash string, ts timestamp, seq long")
+    r = spark.createDataFrame([tuple(r.values()) for _, k, r in events if k == "revoke"], "signature_id string, content_url string, invalidated_by string, reason string, ts timestamp, seq long")
+    assert {(x[0], x[1]): tuple(x)[2:] for x in A.registry_changes(w, r).collect()} == changes_by_day(events)
+
+
+def test_only_changed_days_are_written(spark, tmp_path):
+    table = DailyTable(Outputs(spark, str(tmp_path)), "changes")
+
+    def rows(*pairs):
+        return spark.createDataFrame([(dt.date(2025, 6, d), v) for d, v in pairs], "day date, value string")
+
+    def content():
+        return sorted((r.day.day, r.value) for r in table.read().collect())
+
+    assert [d.day for d in table.publish(rows((1, "a"), (2, "b"), (2, "c"), (3, "d")))] == [1, 2, 3]
+    assert table.publish(rows((3, "d"), (2, "c"), (2, "b"), (1, "a"))) == []
+    assert [d.day for d in table.publish(rows((1, "a"), (2, "b"), (4, "e")))] == [2, 3, 4]
+    assert content() == [(1, "a"), (2, "b"), (4, "e")]
+    assert table.publish(rows((1, "a"), (2, "b"), (4, "e"))) == []
+    assert [d.day for d in table.publish(rows((3, "d")))] == [1, 2, 3, 4] and content() == [(3, "d")]

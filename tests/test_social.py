@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import random
+from collections import Counter, defaultdict
 
 import pandas as pd
 
@@ -10,6 +13,7 @@ import oracle
 from helpers import at, write_tables
 from verdictflow.operators import social as SO
 from verdictflow.plans import social as PS
+from verdictflow.sources.outputs import Outputs
 
 U = "0a0b0c0d-0000-4000-8000-{:012x}".format
 
@@ -82,3 +86,70 @@ def test_inbox_matches_brute_force(spark):
     got = PS.inbox(spark, folder).toPandas()[["recipient_id", "rank", "source_event_id"]]
     m = pd.merge(want, got, how="outer", indicator=True)
     assert (m["_merge"] == "both").all()
+
+
+def test_added_event_types(spark, tmp_path):
+    post, owner, fan = U(1), U(2), U(3)
+    # Made-up events: the caller's two types, one with a missing field, and a type that nobody knows.
+    rows = [
+        (U(10), "PostCreated", at(0), json.dumps({"post_id": post, "author_id": owner}), 1),
+        (U(11), "PostShared", at(1), json.dumps({"post_id": post, "user_id": fan}), 2),
+        (U(12), "PostShared", at(2), json.dumps({"post_id": post, "user_id": owner}), 3),
+        (U(13), "CommentEdited", at(3), json.dumps({"comment_id": U(5), "post_id": post, "user_id": fan, "text": "x"}), 4),
+        (U(14), "CommentEdited", at(4), json.dumps({"comment_id": U(5), "post_id": post, "user_id": fan}), 5),
+        (U(15), "PostLiked", at(5), json.dumps({"post_id": post, "user_id": fan}), 6),
+        (U(16), "UserFollowed", at(6), json.dumps({"follower_id": fan, "followee_id": owner}), 7),
+        (U(17), "PostPinned", at(7), json.dumps({"post_id": post, "user_id": fan, "place": "top"}), 8),
+    ]
+    folder = write_tables(spark, str(tmp_path / "tables"), social_events=rows)
+    found = {r.event_id: (r.actor_id, r.post_id, r.recipient_id) for r in PS.custom_event_feed(spark, folder, output=str(tmp_path / "feed")).collect()}
+    assert found == {U(10): (owner, post, None), U(11): (fan, post, owner), U(12): (owner, post, None), U(13): (fan, post, None),
+                     U(15): (fan, post, owner), U(16): (fan, None, None)}
+    assert {r.seq: r.error for r in Outputs(spark, str(tmp_path / "feed")).read("rejects").collect()} == {5: "bad field text", 8: "unknown type"}
+    pins = {"PostPinned": PS.EventType(("post_id", "user_id", "place"), notifies=True)}
+    pinned = PS.custom_event_feed(spark, folder, pins, str(tmp_path / "pins")).where("type = 'PostPinned'").first()
+    assert pinned.recipient_id == owner
+
+
+def test_feed_without_added_types_notifies_the_same_owners(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    feed = PS.custom_event_feed(spark, folder, {}, str(tmp_path / "feed")).where("recipient_id is not null")
+    notes = PS.owner_notifications(spark, folder, str(tmp_path / "notes"))
+    got = {(r.event_id, r.recipient_id, r.type, r.actor_id) for r in feed.collect()}
+    assert got == {(r.source_event_id, r.recipient_id, r.type, r.actor_id) for r in notes.collect()} != set()
+
+
+def test_digest_matches_brute_force(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    social = PS.Social(spark, folder)
+    reads = defaultdict(list)
+    for r in social.tables.read_receipts.collect():
+        if r.source_event_id and r.read_at:
+            reads[r.source_event_id.replace("-", "").lower()].append(r.read_at)
+    groups = defaultdict(list)
+    for n in social.notifications.collect():
+        end = dt.datetime.combine(n.created_at.date() + dt.timedelta(days=1), dt.time())
+        if not any(t < end for t in reads[n.source_event_id.replace("-", "")]):
+            groups[n.recipient_id, n.created_at.date(), n.post_id].append(n)
+    want = {}
+    for key, notes in groups.items():
+        kinds = Counter(n.type for n in notes)
+        want[key] = kinds["PostLiked"], kinds["CommentAdded"], len({n.actor_id for n in notes}), max(n.created_at for n in notes)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in PS.daily_digest(spark, folder).collect()} == want != {}
+
+
+def test_suggestions_match_brute_force(spark):
+    draw = random.Random(5)
+    pairs = {(f"{draw.randrange(40):02}", f"{int(40 * draw.random() ** 3):02}") for _ in range(400)}
+    follows, followers = defaultdict(set), Counter()
+    for a, b in pairs:
+        if a != b:
+            follows[a].add(b)
+            followers[b] += 1
+    want = set()
+    for user, chosen in follows.items():
+        common = Counter(c for f in chosen for c in follows.get(f, ()) if c != user and c not in chosen)
+        best = sorted(common, key=lambda c: (-common[c], -followers[c], c))[:10]
+        want |= {(user, i, c, common[c], followers[c]) for i, c in enumerate(best, 1)}
+    found = SO.follow_suggestions(spark.createDataFrame(sorted(pairs), "follower_id string, followee_id string"))
+    assert {tuple(r) for r in found.collect()} == want

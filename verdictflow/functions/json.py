@@ -26,6 +26,8 @@ TRUE_WORDS = ("1", "true", "yes", "on")
 _EDGE_SPACE = r"^[\\s\\p{Z}\\x1c-\\x1f\\x85]+|[\\s\\p{Z}\\x1c-\\x1f\\x85]+$"
 # Optionally signed ASCII integer with optional surrounding white space.
 _INT_TEXT = r"^\\s*[+-]?[0-9]+\\s*$"
+# Optionally signed decimal number, or NaN in any case.
+_FLOAT_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$|^[nN][aA][nN]$"
 
 OBJ = "__obj"
 
@@ -148,6 +150,23 @@ def coerce_int(name: str, default: int | str) -> Column:
     )
 
 
+def coerce_float(name: str, default: float) -> Column:
+    """Number coercion of a field.
+
+    JSON numbers as they are, true 1, false 0, text holding a decimal number or
+    NaN (white space around it allowed) that number, anything else the default.
+    """
+    v, t = _q(name)
+    s = f"regexp_replace(try_variant_get({v}, '$', 'string'), '{_EDGE_SPACE}', '')"
+    return F.expr(
+        "coalesce(CASE"
+        f" WHEN {t} = 'BOOLEAN' THEN CAST(try_variant_get({v}, '$', 'boolean') AS DOUBLE)"
+        f" WHEN {_numeric(t)} THEN try_variant_get({v}, '$', 'double')"
+        f" WHEN {t} = 'STRING' AND {s} RLIKE '{_FLOAT_TEXT}' THEN try_cast({s} AS DOUBLE) END,"
+        f" CAST({default} AS DOUBLE))"
+    )
+
+
 def coerce_bool(name: str) -> Column:
     """Boolean coercion of a field.
 

@@ -49,7 +49,7 @@ def last_by(
 def add_seconds(ts: Column, seconds: Column | int | float) -> Column:
     """Timestamp plus a number of seconds (microsecond precision)."""
     s = seconds if isinstance(seconds, Column) else F.lit(seconds)
-    return F.timestamp_micros(F.unix_micros(ts) + (s * MICROS).cast("long"))
+    return F.timestamp_micros(F.unix_micros(ts) + (s * F.lit(MICROS).cast("long")).cast("long"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:
@@ -62,6 +62,12 @@ def ts_literal(value) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400 * MICROS)).cast("int"))
+
+
 def before(a_ts: Column, a_seq: Column, b_ts: Column, b_seq: Column) -> Column:
     """``(a_ts, a_seq) < (b_ts, b_seq)`` in lexicographic order."""
     return (a_ts < b_ts) | ((a_ts == b_ts) & (a_seq < b_seq))

@@ -11,13 +11,14 @@ test on an equi-join, never a nested-loop join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions.ids import content_hash, derived_uuid
-from verdictflow.functions.order import before, exact_distinct, first_by, global_position, last_by
+from verdictflow.functions.order import before, exact_distinct, first_by, global_position, last_by, utc_day
 from verdictflow.functions.ranges import first_after, next_in_order, range_partition, running_sum
+from verdictflow.functions.storage import materialize
 
 WRITE_ERROR = "verificationId, userId, contentUrl, and signatureHash are required"
 INVALIDATION_ERROR = "signatureId or contentUrl is required"
@@ -186,6 +187,44 @@ def attestation_registry(valid_writes: DataFrame, valid_revocations: DataFrame)
     return replay_registry(valid_writes.select("*", turn), valid_revocations.select("*", turn)).drop("invalidated_at")
 
 
+REGISTRY_FIELDS = ["verification_id", "user_id", "content_url", "signature_hash", "written_at", "is_valid", "invalidated_by", "invalidated_reason"]
+
+
+def registry_changes(valid_writes: DataFrame, valid_revocations: DataFrame) -> DataFrame:
+    """What changed in the registry from the end of one UTC day to the end of the next.
+
+    At the end of a day only a signature's last write so far counts, and only the
+    last revocation of each selector on a day can show.  So writes and
+    revocations are first reduced to one row per day and key, and a version meets
+    at most one row per selector and day until it is replaced.
+    """
+    turn = F.struct("ts", "seq").alias("turn")
+    fields = ["verification_id", "user_id", "content_url", "signature_hash", "ts", "turn"]
+    last = last_by(valid_writes.select("*", turn, utc_day("ts").alias("day")), ["signature_id", "day"], fields, order=("turn",))
+    by_day = Window.partitionBy("signature_id").orderBy("day")  # one row per day at most
+    versions = materialize(last.withColumn("replaced", F.lead("day").over(by_day)))
+    mark = F.struct(turn, F.col("invalidated_by").alias("by"), F.col("reason").alias("reason"))
+    has_id, has_url = F.col("signature_id").isNotNull(), F.col("content_url").isNotNull()
+    states = versions.withColumn("mark", F.lit(None).cast("struct<turn: struct<ts: timestamp, seq: bigint>, by: string, reason: string>"))
+    for chosen, keys in ((has_id & ~has_url, ["signature_id"]), (~has_id & has_url, ["content_url"]), (has_id & has_url, ["signature_id", "content_url"])):
+        marks = valid_revocations.where(chosen).groupBy(*keys, utc_day("ts").alias("marked_on")).agg(F.max(mark).alias("mark"))
+        current = (F.col("marked_on") >= F.col("day")) & (F.col("replaced").isNull() | (F.col("marked_on") < F.col("replaced")))
+        hit = versions.join(marks, keys).where(current & (F.col("mark.turn") > F.col("turn")))
+        states = states.unionByName(hit.withColumn("day", F.col("marked_on")).drop("marked_on"))
+    version = F.struct("verification_id", "user_id", "content_url", "signature_hash", F.col("ts").alias("written_at"))
+    ends = states.groupBy("signature_id", "day").agg(F.any_value(version).alias("v"), F.max("mark").alias("mark"))
+    row = F.struct("v.*", F.col("mark").isNull().alias("is_valid"), F.col("mark.by").alias("invalidated_by"), F.col("mark.reason").alias("invalidated_reason"))
+    compared = ends.select("signature_id", "day", row.alias("row")).withColumn("old", F.lag("row").over(by_day))
+    was, now = F.col("old.is_valid"), F.col("row.is_valid")
+    change = F.when(F.col("old").isNull(), "added").when(was & ~now, "revoked").when(~was & now, "restored").otherwise("updated")
+    return compared.where(~F.col("row").eqNullSafe(F.col("old"))).select("day", "signature_id", change.alias("change"), "row.*")
+
+
+def registry_as_of(changes: DataFrame, day) -> DataFrame:
+    """The registry at the end of ``day``, from the changes up to then."""
+    return last_by(changes.where(F.col("day") <= F.lit(day)), ["signature_id"], REGISTRY_FIELDS, order=("day",))
+
+
 def closed_loop_registry(given_writes: DataFrame, given_revocations: DataFrame, issued: DataFrame, deletions: DataFrame) -> DataFrame:
     """The registry that also holds the signatures the platform issued and the revocations of its deletions.
 

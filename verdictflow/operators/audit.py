@@ -4,6 +4,8 @@ callback dispositions and folded service records.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -170,3 +172,30 @@ def moderator_workload(completions: DataFrame, opened: DataFrame) -> DataFrame:
         F.count_if(F.col("known")).alias("known_cases"),
         F.percentile_approx("response_s", 0.5, 1000).alias("median_response_s"),
     )
+
+
+def content_provenance(
+    requests: DataFrame, outcomes: DataFrame, writes: DataFrame, revoked: DataFrame, reports: DataFrame, decided: DataFrame, drift: DataFrame
+) -> DataFrame:
+    """The history of each content URL that was submitted or signed, one row per event.
+
+    Reports belong to a URL if they name it as their post.
+    """
+
+    def events(rows: DataFrame, event: str, at: str, ref_id: str, detail: str | None, url: str = "content_url") -> DataFrame:
+        what = F.col(detail) if detail else F.lit(None).cast("string")
+        return rows.select(F.col(url).alias("content_url"), F.col(at).alias("at"), F.lit(event).alias("event"), F.col(ref_id).alias("ref_id"), what.alias("detail"))
+
+    urls = requests.select("content_url").unionByName(writes.select("content_url")).distinct()
+    reported = events(reports, "reported", "ts", "report_id", "reason", "post_id").unionByName(
+        events(decided.where(F.col("status") == "deleted"), "deleted", "decided_at", "report_id", "cause", "post_id")
+    )
+    parts = [
+        events(requests, "requested", "ts", "verification_id", "user_id"),
+        events(outcomes.where(F.col("decided_at").isNotNull()), "decided", "decided_at", "verification_id", "status"),
+        events(writes, "signed", "ts", "signature_id", "signature_hash"),
+        events(revoked, "revoked", "ts", "signature_id", "reason"),
+        reported.join(urls, "content_url", "left_semi"),
+        events(drift.where("tampered"), "changed", "first_mismatch_at", "signature_id", None),
+    ]
+    return reduce(DataFrame.unionByName, parts)

@@ -16,23 +16,29 @@ report's own, else every signature whose URL is the post id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions import json as J
-from verdictflow.functions.order import add_seconds, exact_distinct, ts_literal
+from verdictflow.functions.order import MICROS, add_seconds, exact_distinct, ts_literal
 from verdictflow.functions.storage import materialize
 from verdictflow.functions.ranges import running_sum
 from verdictflow.operators.attestation import keyed_versions
 from verdictflow.operators.registration import first_decisions
+from verdictflow.operators.verification import SIMULATED_SEQ, delay_seconds
 
 REQUIRED_ERROR = "reporterId, postId, and postOwnerId required"
 
 
-def validate_reports(reports: DataFrame, distinct: bool = True) -> DataFrame:
-    """Validate raw report bodies, apply defaults, flag invalid reports."""
-    fields = ["reporterId", "postId", "postOwnerId", "signatureId", "reason", "objectionMode"]
+def validate_reports(reports: DataFrame, distinct: bool = True, delays: bool = False) -> DataFrame:
+    """Validate raw report bodies, apply defaults, flag invalid reports.
+
+    With ``delays`` the seconds that a simulated owner takes to object are added as ``delay_s``.
+    """
+    fields = ["reporterId", "postId", "postOwnerId", "signatureId", "reason", "objectionMode", *(["objectionDelaySeconds"] if delays else [])]
     rows = J.with_fields(exact_distinct(reports) if distinct else reports, "body", fields)
     obj = F.col(J.OBJ)
     mode_ok = F.coalesce(J.string_only("objectionMode").isin(*params.OBJECTION_MODES), F.lit(False))
@@ -52,6 +58,7 @@ def validate_reports(reports: DataFrame, distinct: bool = True) -> DataFrame:
         "ts",
         "seq",
         error.alias("error"),
+        *([delay_seconds("objectionDelaySeconds", params.OBJECTION_DELAY_S)] if delays else []),
     )
 
 
@@ -176,6 +183,33 @@ def decide_reports(resolved: DataFrame) -> DataFrame:
     return resolved.select("*", status.alias("status"), cause.alias("cause"), decided_at.alias("decided_at"))
 
 
+def decisions_by_wait(resolved: DataFrame, waits_s: Sequence[int], as_of=params.AS_OF, usual_s: int = params.OBJECTION_WINDOW_S) -> DataFrame:
+    """Each report decided anew for every objection window, beside its ``usual`` status.
+
+    ``resolved`` holds the first objections in the longest window.  Where such an
+    objection comes too late for a shorter one, the owner stayed silent there.
+    """
+
+    def decide(rows: DataFrame, wait: Column) -> DataFrame:
+        awaiting = F.col("triage_status") == "awaiting-objection"
+        deadline = add_seconds(F.col("reviewed_at"), wait)
+        objected = awaiting & F.coalesce(F.col("objected_at") < deadline, F.lit(False))
+        window = F.when(objected, "objected").when(awaiting & (deadline <= ts_literal(as_of)), "silent").when(awaiting, "waiting")
+        return decide_reports(rows.withColumns({"deadline_at": deadline, "window_result": window, "result": F.when(objected, F.col("result"))}))
+
+    # The second review of an objection doesn't depend on the window, so it is kept aside while the usual status is found.
+    usual = decide(resolved.withColumn("review", F.col("result")), F.lit(usual_s)).withColumn("usual", F.col("status"))
+    rows = usual.withColumn("result", F.col("review")).drop("status", "cause", "decided_at").withColumn("wait_s", F.explode(F.lit(list(waits_s))))
+    return decide(rows, F.col("wait_s")).select("wait_s", "status", "usual", "ts", "decided_at")
+
+
+def simulated_objections(triaged: DataFrame, reports: DataFrame) -> DataFrame:
+    """One objection for each valid review in ``auto-object`` mode, ``delay_s`` after it; given ones of that moment come first."""
+    asked = reports.where(F.col("objection_mode") == "auto-object").select("report_id", "delay_s")
+    at = F.timestamp_micros(F.unix_micros("reviewed_at") + F.round(F.least("delay_s", F.lit(1e9)) * MICROS).cast("long"))
+    return triaged.where(F.col("triage_status") == "awaiting-objection").join(asked, "report_id").select("report_id", at.alias("ts"), F.lit(SIMULATED_SEQ).alias("seq"))
+
+
 def post_registry(decided: DataFrame) -> DataFrame:
     """One record per reported post: first report's owner and signature, deletion state."""
     deleted = F.col("status") == "deleted"

@@ -9,18 +9,19 @@ post's owner.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions import json as J
 from verdictflow.functions.ids import derived_uuid, uuid_text
-from verdictflow.functions.order import exact_distinct, first_by, last_by, ts_literal
+from verdictflow.functions.order import exact_distinct, first_by, last_by, ts_literal, utc_day
 
 # A UUID is 32 hex digits, optionally grouped 8-4-4-4-12.
 UUID_PATTERN = r"^([0-9a-fA-F]{32}|[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12})\z"
 
-ID_FIELDS = ("post_id", "author_id", "user_id", "comment_id", "follower_id", "followee_id")
 ALL_FIELDS = ("post_id", "author_id", "user_id", "comment_id", "text", "follower_id", "followee_id")
 
 
@@ -29,20 +30,27 @@ def _uuid_norm(c: Column) -> Column:
     return F.when(c.rlike(UUID_PATTERN), uuid_text(F.regexp_replace(c, "-", "")))
 
 
-def parse_typed_events(events: DataFrame, default_ts=params.AS_OF, distinct: bool = True) -> DataFrame:
+def parse_typed_events(
+    events: DataFrame, default_ts=params.AS_OF, distinct: bool = True, types: Mapping[str, tuple[str, ...]] = params.SOCIAL_EVENT_FIELDS
+) -> DataFrame:
     """Validate envelopes and type their payloads; invalid rows carry an error.
 
     A null ``event_id`` is filled from the seq; a malformed one, an unknown
     type, a payload that is not an object, or a missing or mistyped field of
     the type is an error.  With ``distinct`` exact repeats count once.  Each
     field's text and normalized UUID are computed once, in their own step.
+
+    ``types`` maps each accepted type to its payload fields.  Fields whose names
+    end in ``_id`` hold UUIDs, others text; each gets a column of its name.
     """
+    names = list(dict.fromkeys([*ALL_FIELDS, *(f for fields in types.values() for f in fields)]))
+    ids = [f for f in names if f.endswith("_id")]
     rows = exact_distinct(events) if distinct else events
-    rows = J.with_fields(rows, "payload", list(ALL_FIELDS))
-    rows = rows.select("*", *[J.string_only(f).alias(f"__s_{f}") for f in ALL_FIELDS])
+    rows = J.with_fields(rows, "payload", names)
+    rows = rows.select("*", *[J.string_only(f).alias(f"__s_{f}") for f in names])
     rows = rows.select(
         "*",
-        *[_uuid_norm(F.col(f"__s_{f}")).alias(f"__u_{f}") for f in ID_FIELDS],
+        *[_uuid_norm(F.col(f"__s_{f}")).alias(f"__u_{f}") for f in ids],
         F.when(F.col("event_id").isNull(), derived_uuid("evt", F.col("seq")))
         .otherwise(_uuid_norm(F.col("event_id")))
         .alias("__event_id"),
@@ -50,11 +58,11 @@ def parse_typed_events(events: DataFrame, default_ts=params.AS_OF, distinct: boo
     t = F.col("type")
 
     def value(f: str) -> Column:
-        return F.col("__s_text") if f == "text" else F.col(f"__u_{f}")
+        return F.col(f"__u_{f}" if f in ids else f"__s_{f}")
 
     fields_ok = F.lit(False)
     bad_field = F.lit(None).cast("string")
-    for kind, fields in params.SOCIAL_EVENT_FIELDS.items():
+    for kind, fields in types.items():
         ok = F.lit(True)
         first_bad = F.lit(None).cast("string")
         for f in reversed(fields):
@@ -62,7 +70,7 @@ def parse_typed_events(events: DataFrame, default_ts=params.AS_OF, distinct: boo
             first_bad = F.when(value(f).isNull(), F.lit(f)).otherwise(first_bad)
         fields_ok = F.when(t == kind, ok).otherwise(fields_ok)
         bad_field = F.when(t == kind, first_bad).otherwise(bad_field)
-    known = F.coalesce(t.isin(*params.SOCIAL_EVENT_FIELDS), F.lit(False))
+    known = F.coalesce(t.isin(*types), F.lit(False))
     error = (
         F.when(F.col("__event_id").isNull(), F.lit("malformed event_id"))
         .when(~known, F.lit("unknown type"))
@@ -73,7 +81,7 @@ def parse_typed_events(events: DataFrame, default_ts=params.AS_OF, distinct: boo
     valid = F.col("error").isNull()
 
     def typed(f: str) -> Column:
-        kinds = [k for k, fields in params.SOCIAL_EVENT_FIELDS.items() if f in fields]
+        kinds = [k for k, fields in types.items() if f in fields]
         return F.when(valid & t.isin(*kinds), value(f)).alias(f)
 
     return rows.select(
@@ -81,14 +89,11 @@ def parse_typed_events(events: DataFrame, default_ts=params.AS_OF, distinct: boo
         F.when(valid, F.col("__event_id")).otherwise(F.col("event_id")).alias("event_id"),
         "type",
         F.coalesce(F.col("ts"), ts_literal(default_ts)).alias("ts"),
-        *[typed(f) for f in ALL_FIELDS],
+        *[typed(f) for f in names],
         "error",
     )
 
 
-TYPED_COLUMNS = ["seq", "event_id", "type", "ts", *ALL_FIELDS, "error"]
-
-
 def wrap_envelopes(typed: DataFrame) -> DataFrame:
     """Valid typed events back into envelopes with a JSON payload of the type's fields."""
     valid = typed.where(F.col("error").isNull())
@@ -99,15 +104,17 @@ def wrap_envelopes(typed: DataFrame) -> DataFrame:
     return valid.select("event_id", "type", "ts", payload.alias("payload"))
 
 
-def dedupe_events(events: DataFrame, default_ts=params.AS_OF) -> DataFrame:
+def dedupe_events(
+    events: DataFrame, default_ts=params.AS_OF, types: Mapping[str, tuple[str, ...]] = params.SOCIAL_EVENT_FIELDS
+) -> DataFrame:
     """One row per event id: the copy first by seq, with the number of copies.
 
     Copies count every valid delivered row, exact repeats included, so the
     input is parsed without removing repeats; picking the first copy is an
     aggregate, which combines map-side however many copies one id has.
     """
-    typed = parse_typed_events(events, default_ts, distinct=False).where(F.col("error").isNull())
-    cols = [c for c in TYPED_COLUMNS if c not in ("event_id", "seq", "error")]
+    typed = parse_typed_events(events, default_ts, distinct=False, types=types).where(F.col("error").isNull())
+    cols = [c for c in typed.columns if c not in ("event_id", "seq", "error")]
     agg = typed.groupBy("event_id").agg(
         F.min(F.struct("seq", *cols)).alias("first"), F.count(F.lit(1)).alias("copies")
     )
@@ -161,7 +168,7 @@ def posts_and_comments(deduped: DataFrame) -> DataFrame:
 
 def owner_notification_candidates(deduped: DataFrame, owners: DataFrame) -> DataFrame:
     """Likes and comments joined with the post's owner; unknown posts keep a null owner."""
-    acts = deduped.where(F.col("type").isin("PostLiked", "CommentAdded")).select(
+    acts = deduped.where(F.col("type").isin(*params.OWNER_EVENTS)).select(
         "event_id", "type", "post_id", "user_id", "ts"
     )
     return acts.join(owners.select("post_id", F.col("author_id").alias("owner_id")), "post_id", "left")
@@ -185,6 +192,17 @@ def unknown_post_events(candidates: DataFrame) -> DataFrame:
     return candidates.where(F.col("owner_id").isNull()).drop("owner_id")
 
 
+def event_feed(deduped: DataFrame, owners: DataFrame, notifying: Collection[str]) -> DataFrame:
+    """Every event with its actor and, for the types in ``notifying``, the post's owner as recipient.
+
+    Nobody is notified of their own actions or of events on unknown posts.
+    """
+    owner = owners.select("post_id", F.col("author_id").alias("owner_id"))
+    j = deduped.withColumn("actor_id", F.coalesce("user_id", "author_id", "follower_id")).join(owner, "post_id", "left")
+    told = F.col("type").isin(*notifying) & (F.col("owner_id") != F.col("actor_id"))
+    return j.select("event_id", "type", "ts", "seq", "actor_id", "post_id", F.when(told, F.col("owner_id")).alias("recipient_id"))
+
+
 def inbox(notifications: DataFrame, size: int = params.INBOX_SIZE) -> DataFrame:
     """Each user's newest ``size`` notifications, newest first.
 
@@ -219,6 +237,48 @@ def unread_inbox(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
     ).orderBy("recipient_id", F.col("created_at").desc(), "source_event_id")
 
 
+def daily_digest(notifications: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Each recipient's unread notifications of a UTC day, one row per post.
+
+    A notification is unread if nobody opened it before its day ended, also by a
+    clock that runs behind the event.
+    """
+    first_read = (
+        receipts.select(_uuid_norm(F.col("source_event_id")).alias("source_event_id"), "read_at")
+        .where(F.col("source_event_id").isNotNull())
+        .groupBy("source_event_id").agg(utc_day(F.min("read_at")).alias("read_on"))
+    )
+    j = notifications.withColumn("day", utc_day("created_at")).join(first_read, "source_event_id", "left")
+    unread = j.where(F.col("read_on").isNull() | (F.col("read_on") > F.col("day")))
+    return unread.groupBy("recipient_id", "day", "post_id").agg(
+        F.count_if(F.col("type") == "PostLiked").alias("likes"),
+        F.count_if(F.col("type") == "CommentAdded").alias("comments"),
+        F.count_distinct("actor_id").alias("actors"),
+        F.max("created_at").alias("latest_at"),
+    )
+
+
+def follow_suggestions(edges: DataFrame, size: int = params.SUGGESTIONS) -> DataFrame:
+    """The ``size`` people whom most of those a user follows follow, for each user.
+
+    Candidates are counted where they are found, and the people a user follows
+    already travel along as marks, so that one aggregation, combined before its
+    shuffle, both counts and excludes.  The work is one row per follow and
+    person followed by its target.
+    """
+    follows = edges.where("follower_id != followee_id").select("follower_id", "followee_id")
+    user, candidate = F.col("a.follower_id").alias("user_id"), F.col("b.followee_id").alias("candidate_id")
+    second = follows.alias("a").join(follows.alias("b"), F.col("a.followee_id") == F.col("b.follower_id")).select(user, candidate, F.lit(False).alias("known"))
+    known = follows.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("candidate_id"), F.lit(True).alias("known"))
+    counted = second.where("user_id != candidate_id").unionByName(known).groupBy("user_id", "candidate_id").agg(
+        F.count("*").alias("common"), F.max("known").alias("known")
+    )
+    followers = follows.groupBy(F.col("followee_id").alias("candidate_id")).agg(F.count("*").alias("followers"))
+    best = Window.partitionBy("user_id").orderBy(F.col("common").desc(), F.col("followers").desc(), "candidate_id")
+    ranked = counted.where(~F.col("known")).join(followers, "candidate_id").withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= size).select("user_id", "rank", "candidate_id", "common", "followers")
+
+
 def home_feed(entries: DataFrame, edges: DataFrame, likes: DataFrame, posts: DataFrame, size: int = params.INBOX_SIZE) -> DataFrame:
     """Each follower's newest ``size`` posts by the people they follow, with text, likes and comments.
 

@@ -14,7 +14,9 @@ first in-window verdict counts; anonymous verdicts each get their own peer id.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdictflow import params
@@ -37,17 +39,19 @@ def window_seconds(timeout_s: int = params.PEER_TIMEOUT_S, max_retries: int = pa
     return timeout_s * (max_retries + 1)
 
 
-def normalize_verifications(requests: DataFrame, distinct: bool = True) -> DataFrame:
+def normalize_verifications(requests: DataFrame, distinct: bool = True, delays: bool = False) -> DataFrame:
     """Validate raw request bodies, apply defaults and clamps, flag invalid rows.
 
     ``requested_peer_count`` defaults to 3 with a minimum of 1;
     ``required_approval_count`` defaults to the peer count and is clamped to
     ``[1, requested_peer_count]``; ``peer_mode`` defaults to manual and must be
-    one of the known modes when given (an explicit null is an error).
+    one of the known modes when given (an explicit null is an error).  With
+    ``delays`` the seconds that simulated peers take are added as ``delay_s``.
     """
     fields = [
         "userId", "contentUrl", "contentTitle", "requestedPeerCount",
         "requiredApprovalCount", "peerMode", "forceInternalFailure",
+        *(["peerResponseDelaySeconds"] if delays else []),
     ]
     rows = J.with_fields(exact_distinct(requests) if distinct else requests, "body", fields)
     mode_ok = F.coalesce(J.string_only("peerMode").isin(*params.PEER_MODES), F.lit(False))
@@ -72,9 +76,16 @@ def normalize_verifications(requests: DataFrame, distinct: bool = True) -> DataF
         "ts",
         "seq",
         "error",
+        *([delay_seconds("peerResponseDelaySeconds", params.PEER_RESPONSE_DELAY_S)] if delays else []),
     )
 
 
+def delay_seconds(field: str, default: float) -> Column:
+    """A requested delay as ``delay_s``; negative ones and NaN are none."""
+    delay = J.coerce_float(field, default)
+    return F.when(F.isnan(delay) | (delay < 0), 0.0).otherwise(delay).alias("delay_s")
+
+
 def normalize_verdicts(verdicts: DataFrame, distinct: bool = True) -> DataFrame:
     """Typed verdicts: peer id (generated when absent), coerced approval, reason.
 
@@ -187,6 +198,68 @@ def quorum_decision(first_verdicts: DataFrame) -> DataFrame:
     )
 
 
+def case_outcome(end: Column, as_of, passed: Column) -> tuple[Column, Column]:
+    """Status and decision time of a case whose waiting period ends at ``end``.
+
+    Reads ``registered``, ``ts`` and the quorum's ``decision`` and ``decided_at``;
+    what peers decide at or after ``end`` doesn't count.
+    """
+    unreg, asof = ~F.col("registered"), ts_literal(as_of)
+    dec = F.when(F.col("decided_at") < end, F.col("decision"))
+    status = (
+        F.when(unreg, F.lit("rejected-unregistered"))
+        .when(dec == "approved", F.when(passed, F.lit("verified")).otherwise(F.lit("rejected-internal")))
+        .when(dec == "rejected", F.lit("rejected-peer"))
+        .when(end <= asof, F.lit("timed-out"))
+        .otherwise(F.lit("waiting-for-peers"))
+    )
+    return status, F.when(unreg, F.col("ts")).when(dec.isNotNull(), F.col("decided_at")).when(end <= asof, end)
+
+
+def outcomes_by_wait(
+    cases: DataFrame, first_verdicts: DataFrame, waits_s: Sequence[int], as_of=params.AS_OF, usual_s: int = params.PEER_TIMEOUT_S,
+    max_retries: int = params.MAX_RETRIES,
+) -> DataFrame:
+    """Each case decided anew for every waiting time, beside its ``usual`` status.
+
+    ``first_verdicts`` are those of the longest wait.  All waits begin with the
+    request, so the verdicts of a shorter one are the first of a longer one, and
+    one walk over the verdicts decides the cases for every wait.
+    """
+    j = cases.join(quorum_state(first_verdicts), "verification_id", "left").withColumn("wait_s", F.explode(F.lit(list(waits_s))))
+
+    def outcome(wait: Column) -> tuple[Column, Column]:
+        return case_outcome(add_seconds(F.col("ts"), wait.cast("long") * (max_retries + 1)), as_of, ~F.col("force_internal_failure"))
+
+    status, decided_at = outcome(F.col("wait_s"))
+    return j.select("wait_s", status.alias("status"), outcome(F.lit(usual_s))[0].alias("usual"), "ts", decided_at.alias("decided_at"))
+
+
+def simulated_verdicts(cases: DataFrame, timeout_s: int = params.PEER_TIMEOUT_S, max_retries: int = params.MAX_RETRIES) -> DataFrame:
+    """The answers that simulated peers give to cases in automatic mode.
+
+    The required number of peers approve; one rejects at once in
+    ``auto-reject``, the last one in ``auto-mixed``.  The n-th peer answers n
+    delays after the one before.  Answers after the waiting period are left out,
+    and they follow given verdicts of the same moment.
+    """
+    mode, k, n, delay = F.col("peer_mode"), F.col("required_approval_count").cast("long"), F.col("n"), F.col("delay_s")
+    # The n-th answer comes after n (n + 1) / 2 delays, which bounds n.
+    in_time = (F.sqrt(1 + 8 * window_seconds(timeout_s, max_retries) / delay) - 1) / 2 + 1
+    count = F.when(mode == "auto-reject", F.lit(1)).when(delay > 0, F.least(k.cast("double"), in_time)).otherwise(k)
+    asked = cases.where(mode.isin("auto-approve", "auto-reject", "auto-mixed"))
+    answers = numbered(asked.select("verification_id", "ts", "peer_mode", "required_approval_count", "delay_s", count.cast("long").alias("count")), "count", "n")
+    after = F.round(F.least(delay * n * (n + 1) / 2, F.lit(1e9)) * MICROS).cast("long")
+    return answers.select(
+        "verification_id",
+        F.concat(F.lit("peer-"), n.cast("string")).alias("peer_id"),
+        F.lit(False).alias("anonymous"),
+        ((mode == "auto-approve") | ((mode == "auto-mixed") & ((n < k) | (k == 1)))).alias("approved"),
+        F.timestamp_micros(F.unix_micros("ts") + after).alias("ts"),
+        (F.lit(SIMULATED_SEQ) + n).alias("seq"),
+    )
+
+
 def verification_outcomes(
     cases: DataFrame,
     first_verdicts: DataFrame,
@@ -213,22 +286,13 @@ def verification_outcomes(
     asof = ts_literal(as_of)
     unreg = ~F.col("registered")
     dec = F.col("decision")
-    status = (
-        F.when(unreg, F.lit("rejected-unregistered"))
-        .when(dec == "approved", F.when(passed, F.lit("verified")).otherwise(F.lit("rejected-internal")))
-        .when(dec == "rejected", F.lit("rejected-peer"))
-        .when(end <= asof, F.lit("timed-out"))
-        .otherwise(F.lit("waiting-for-peers"))
-    )
+    status, decided_at = case_outcome(end, as_of, passed)
     out = j.select(
         "verification_id",
         "user_id",
         "content_url",
         status.alias("status"),
-        F.when(unreg, F.col("ts"))
-        .when(dec.isNotNull(), F.col("decided_at"))
-        .when(end <= asof, end)
-        .alias("decided_at"),
+        decided_at.alias("decided_at"),
         "ts",
         "seq",
         F.col("decision").alias("peer_decision"),
@@ -316,19 +380,26 @@ def retry_attempts(outcomes: DataFrame, timeout_s: int = params.PEER_TIMEOUT_S)
 
 #: Peers expanded from one row.
 PEER_BLOCK = 10_000
+#: Simulated answers are numbered from here, after all given ones.
+SIMULATED_SEQ = 1 << 62
 
 
-def assign_peers(cases: DataFrame) -> DataFrame:
-    """Expand each eligible request into peer-1 .. peer-N.
+def numbered(cases: DataFrame, count: str, name: str) -> DataFrame:
+    """One row per case and number from 1 to ``count``.
 
-    Clients choose N, up to 2^31 - 1, so it is expanded in blocks that are dealt
-    out over the tasks and no row holds more than one block.
+    Clients choose how many, up to 2^31 - 1, so they are expanded in blocks that
+    are dealt out over the tasks and no row holds more than one block.
     """
+    last = F.col(count).cast("long")
+    blocks = cases.select("*", F.explode(F.sequence(F.lit(1).cast("long"), last, F.lit(PEER_BLOCK).cast("long"))).alias("__start"))
+    within = F.sequence(F.col("__start"), F.least(last, F.col("__start") + PEER_BLOCK - 1))
+    return blocks.repartition("verification_id", "__start").select("*", F.explode(within).alias(name)).drop("__start")
+
+
+def assign_peers(cases: DataFrame) -> DataFrame:
+    """Expand each eligible request into peer-1 .. peer-N."""
     eligible = cases.where(F.col("registered")).select("verification_id", "requested_peer_count")
-    count = F.col("requested_peer_count").cast("long")
-    blocks = eligible.select("*", F.explode(F.sequence(F.lit(1).cast("long"), count, F.lit(PEER_BLOCK).cast("long"))).alias("start"))
-    within = F.sequence(F.col("start"), F.least(count, F.col("start") + PEER_BLOCK - 1))
-    rows = blocks.repartition("verification_id", "start").select("*", F.explode(within).alias("peer_index"))
+    rows = numbered(eligible, "requested_peer_count", "peer_index")
     return rows.select(
         "verification_id",
         F.concat(F.lit("peer-"), F.col("peer_index").cast("string")).alias("peer_id"),

@@ -26,13 +26,21 @@ DEFAULT_PEER_COUNT = 3
 OBJECTION_WINDOW_S = 15
 EARLY_OBJECTION_TTL_S = 60
 
-# Inbox length.
+# Inbox length, and the number of people suggested to a user.
 INBOX_SIZE = 20
+SUGGESTIONS = 10
 
 # Accepted values of enumerated request fields.
 PEER_MODES = ("manual", "auto-approve", "auto-reject", "auto-mixed")
 OBJECTION_MODES = ("manual", "auto-object", "auto-silent")
 
+# Seconds that simulated peers and post owners take to answer unless told otherwise.
+PEER_RESPONSE_DELAY_S = 1.0
+OBJECTION_DELAY_S = 5.0
+
+# Waiting times in seconds for which past decisions are replayed.
+TRIAL_WAITS_S = (5, 15, 60, 3600, 86_400, 259_200)
+
 # Human task forms.
 FORM_VERIFY_USER = "verify-user"
 FORM_CHECK_REPORT = "check-report-valid"
@@ -60,3 +68,6 @@ SOCIAL_EVENT_FIELDS = {
     "CommentAdded": ("comment_id", "post_id", "user_id", "text"),
     "UserFollowed": ("follower_id", "followee_id"),
 }
+
+# Social events that notify the post's owner.
+OWNER_EVENTS = ("PostLiked", "CommentAdded")

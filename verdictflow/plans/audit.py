@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from verdictflow import params
 from verdictflow.functions.order import exact_distinct
+from verdictflow.functions.storage import materialize
+from verdictflow.operators import attestation as A
 from verdictflow.operators import audit as AU
 from verdictflow.operators import moderation as M
 from verdictflow.operators import registration as R
@@ -45,6 +47,16 @@ def callback_dispositions(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.unionByName(invalid).unionByName(objections)
 
 
+def content_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything that happened to each content URL, one row per event."""
+    f = Flows(spark, folder)
+    drift = A.detect_content_drift(f.attestation_registry, f.known(f.tables.content_snapshots, "fetched_at"))
+    requests = V.valid_requests(f.normalized_requests)
+    return AU.content_provenance(
+        requests, materialize(f.verification_outcomes), f.valid_attestation_writes, f.invalidation_matches, f.valid_reports, f.decided_reports, drift
+    )
+
+
 def lookup_users(spark: SparkSession, folder: str) -> DataFrame:
     """User ids named by requests and reports, resolved against the users table."""
     f = Flows(spark, folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow import params
-from verdictflow.functions.order import seconds_between
+from verdictflow.functions.order import seconds_between, utc_day
 from verdictflow.functions.storage import materialize
 from verdictflow.operators import verification as V
 from verdictflow.operators.weighing import weigh_votes
@@ -154,8 +154,3 @@ def peer_reliability(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(agree).alias("agreements"),
     )
     return agg.withColumn("agreement_rate", F.col("agreements") / F.col("verdicts"))
-
-
-def utc_day(ts: str):
-    """UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
