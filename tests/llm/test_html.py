@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import numpy as np
 import pytest
@@ -82,3 +83,27 @@ def test_viterbi_finds_the_best_chain():
 
 def test_blocks_end_at_block_tags_only():
     assert [b.text for b in blocks_of("a<b>b</b><i> c</i><div>d<span>e</span></div>f&nbsp;g")] == ["ab c", "de", "f g"]
+
+
+@pytest.mark.parametrize("icon", ['<svg class="i"/>', '<svg><path d="M0"/></svg>', '<button>Share<i></i></button>', "<svg><g>", '<iframe src="x" />', "<noscript><div><p>No</p></div></noscript>"])
+def test_hidden_elements_hide_only_themselves(icon):
+    texts = [b.text for b in blocks_of(f"<div><p>One {icon}</p><p>Two</p></div><p>Three</p><svg></svg>")]
+    assert texts == ["One", "Two", "Three"]
+
+
+def test_text_around_hidden_elements_stays_one_block():
+    assert [b.text for b in blocks_of("<p>Press <svg><title>x</title><path/></svg>play <select><option>A<option>B</select>now</p>")] == ["Press play now"]
+
+
+@pytest.mark.parametrize("name,kept", [("share-price", True), ("form-factor", True), ("shareButtons", False), ("search-form", False), ("social", False), ("menu-item", False)])
+def test_words_that_describe_others_mark_no_furniture(model, name, kept):
+    text = " ".join([SENTENCE] * 3)
+    page = f'<div><p>{text}</p><div class="{name}"><p>{text}</p></div></div>'
+    assert main_text(page, model) == "\n".join([text] * (1 + kept))
+
+
+@pytest.mark.parametrize("broken", ['<a "', "<a '>", "<!-", "<p class=", "<script", '<a "\'>', "<svg>", "</p", "<svg></c>", "<div></c>"])
+def test_broken_tags_take_linear_time(broken):
+    started = time.process_time()
+    blocks_of(broken * (1_000_000 // len(broken)))
+    assert time.process_time() - started < 20

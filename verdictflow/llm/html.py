@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -24,13 +26,14 @@ from pyspark.sql import functions as F
 
 from verdictflow.llm.batches import with_text_batches
 
-#: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|iframe|svg|select|textarea|title|object|canvas|button|datalist"
-TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']*(?:"[^"]*"|'[^']*'))*[^>"']*)>|</?[a-z!?][^>]*>""",
-    re.S | re.I,
-)
+#: Elements whose content is never text of the page.  Tags inside the first kind are text to a browser, those inside the second are tags.
+RAW = "script|style|iframe|textarea|title"
+HIDDEN = frozenset("noscript template svg select object canvas button datalist".split())
+OPENING = re.compile(rf"<(?:(?P<comment>!--)|(?P<raw>{RAW})(?=[\s/>])|(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)|[!?])", re.I)
+#: The rest of a tag; a quoted value may hold the sign that ends tags.
+ATTRIBUTES = re.compile(r"""((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""")
+SELF_CLOSED = re.compile(r"""(?:^|["'\s])/$""")  # a slash that doesn't belong to an unquoted value
+RAW_ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in RAW.split("|")}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORDS = re.compile(r"[a-z]+|[A-Z]+(?![a-z])|[A-Z][a-z]+")
 #: Inline elements don't end a block.
@@ -39,6 +42,12 @@ INLINE = frozenset(
     " sub sup time tt u var wbr br".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Words that are furniture only as the subject of a name or beside words for parts of a page: share-buttons, but not share-price.
+WEAK_WORDS = frozenset("form menu notice search share social".split())
+PART_WORDS = frozenset(
+    "area bar block box btn button buttons container content control field fields group icon icons inner input item items left link links list main"
+    " media panel right row section this tools top wrap wrapper".split()
+)
 #: Elements and words in class, id or role that mark what surrounds an article.
 FURNITURE_TAGS = frozenset("nav aside footer form dialog menu fieldset".split())
 FURNITURE_WORDS = frozenset(
@@ -77,6 +86,37 @@ class Block:
         return (self.region, *self.traits)
 
 
+def telling_words(name: list[str]) -> list[str]:
+    """The words of a name without weak ones that only describe another word."""
+    return [w for i, w in enumerate(name) if w not in WEAK_WORDS or all(x in PART_WORDS or x in FURNITURE_WORDS for x in name[i + 1 :])]
+
+
+def tags_of(page: str) -> Iterator[tuple[int, int, str, bool, str]]:
+    """Start, end, name, whether it closes, and attributes of each tag; what holds no text comes without a name.
+
+    Takes linear time on broken tags too: once a quote stays open to the end of
+    the page, every later tag ends at the next ``>``.
+    """
+    at, last, quoted = 0, page.rfind(">"), True
+    while (m := OPENING.search(page, at)) and m.start() < last:
+        start, at = m.start(), m.end()
+        if m["comment"]:
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else len(page)
+            yield start, at, "", False, ""
+            continue
+        rest = ATTRIBUTES.match(page, at) if quoted else None
+        if rest:
+            attributes, at = rest[1], rest.end()
+        else:
+            quoted, end = False, page.find(">", at)
+            attributes, at = page[at:end], end + 1
+        if m["raw"] and not SELF_CLOSED.search(attributes):
+            end = RAW_ENDS[m["raw"].lower()].search(page, at)
+            at = end.end() if end else len(page)
+        yield start, at, (m["tag"] or "").lower(), bool(m["end"]), attributes
+
+
 def region_of(tag: str, attributes: str, outer: int) -> int:
     """The region that an element opens inside the region ``outer``; furniture stays furniture."""
     if outer == FURNITURE or tag in FURNITURE_TAGS:
@@ -84,7 +124,8 @@ def region_of(tag: str, attributes: str, outer: int) -> int:
     words: set[str] = set()
     if attributes and tag not in ("html", "body"):
         for m in NAMED.finditer(attributes):
-            words.update(w.lower() for w in WORDS.findall(m[1] or m[2] or m[3] or ""))
+            for name in (m[1] or m[2] or m[3] or "").split():
+                words.update(telling_words([w.lower() for w in WORDS.findall(name)]))
     if tag in ARTICLE_TAGS:
         return FURNITURE if words & {"comment", "comments", "reply"} else ARTICLE
     if tag == "header" or words & FURNITURE_WORDS:  # an article's own header holds its title
@@ -119,6 +160,8 @@ def cut_blocks(page: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[
     around: list[frozenset[int]] = []
     pieces: list[str] = []
     linked, in_link, at = 0, False, 0
+    opened: Counter[str] = Counter()  # tags on the stack
+    hidden, inside = "", Counter()  # the hidden element that is open, and the tags open in it
 
     def end_block() -> None:
         nonlocal pieces, linked
@@ -141,38 +184,49 @@ def cut_blocks(page: str, wrappers: frozenset[int] = frozenset()) -> tuple[list[
         if in_link:
             linked += len(text)
 
-    for m in TOKEN.finditer(page):
-        if m.start() > at:
-            take(page[at : m.start()])
-        at = m.end()
-        if not m[3]:
+    for start, end, tag, closes, attributes in tags_of(page):
+        if start > at and not hidden:
+            take(page[at:start])
+        at = end
+        if not tag or tag in INLINE and hidden:
+            continue
+        if hidden and closes and not inside[tag] and opened[tag]:
+            hidden = ""  # never closed, so it ends with the element around it
+        elif hidden or tag in HIDDEN:
+            if closes:
+                inside[tag] -= inside[tag] > 0
+                hidden = hidden if inside[hidden] else ""
+            elif tag not in VOID and not SELF_CLOSED.search(attributes):
+                hidden, inside = (hidden, inside) if hidden else (tag, Counter())
+                inside[tag] += 1
             continue
-        tag = m[3].lower()
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
             elif tag == "a":
-                in_link = not m[2]
+                in_link = not closes
             continue
         end_block()
         in_link = False
-        if m[2]:
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    del stack[i:]
+        if closes:
+            while opened[tag]:
+                ended = stack.pop()[0]
+                opened[ended] -= 1
+                if ended == tag:
                     break
         elif tag not in VOID:
             if stack[-1][0] == "p" or (tag == stack[-1][0] and tag in ("li", "td", "th", "tr", "dt", "dd", "option")):
-                stack.pop()  # these end where the next one begins
+                opened[stack.pop()[0]] -= 1  # these end where the next one begins
             _, outer, _, enclosed = stack[-1]
-            region = UNMARKED if m.start() in wrappers else region_of(tag, m[4], outer)
-            if (tag in ARTICLE_TAGS and outer == FURNITURE and enclosed < 0 and region_of(tag, m[4], UNMARKED) == ARTICLE
+            region = UNMARKED if start in wrappers else region_of(tag, attributes, outer)
+            if (tag in ARTICLE_TAGS and outer == FURNITURE and enclosed < 0 and region_of(tag, attributes, UNMARKED) == ARTICLE
                     and not any(x[0] in CLOSED_TAGS for x in stack)):
                 enclosed = len(lengths)
                 lengths.append(0)
                 around.append(frozenset(x[2] for x in stack))
-            stack.append((tag, region, m.start(), enclosed))
-    if at < len(page):
+            stack.append((tag, region, start, enclosed))
+            opened[tag] += 1
+    if at < len(page) and not hidden:
         take(page[at:])
     end_block()
     return blocks, list(zip(lengths, around, strict=True))
