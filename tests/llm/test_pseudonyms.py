@@ -1,5 +1,6 @@
 """Pseudonyms: formats, links between documents and the permutation itself. All personal data here is made up."""
 
+import datetime as dt
 import re
 
 from pyspark.sql import functions as F
@@ -52,5 +53,25 @@ def test_many_values_in_one_text(documents):
 
 def test_permutation_is_one_to_one(spark):
     df = spark.range(189 * 7).select(F.array(F.floor(F.col("id") / 7), F.col("id") % 7).alias("d"))
-    found = df.select(permuted(F.col("d"), F.array(F.lit(189), F.lit(7)), "k", "test").alias("p")).collect()
+    found = df.select(permuted(F.col("d"), F.array(F.lit(189), F.lit(7)), F.lit("k"), "test").alias("p")).collect()
     assert {tuple(r.p) for r in found} == {(a, b) for a in range(189) for b in range(7)}
+
+
+def test_one_number_in_any_notation_has_one_pseudonym(documents):
+    groups = [["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+              ["(212) 555-0187", "212-555-0187", "212 555 0187", "212.555.0187", "+1 212-555-0187", "+12125550187", "+1 (212) 555-0187"]]
+    for group in groups:
+        found = [re.sub(r"\D", "", t)[-len(re.sub(r"\D", "", group[1])) :] for t in replaced(documents, group)]
+        assert len(set(found)) == 1 and found[0] != re.sub(r"\D", "", group[1])
+
+
+def test_different_dates_stay_different(documents):
+    dates = [(dt.date(2010, 1, 1) + dt.timedelta(days=i)).strftime(form) for i in range(1500) for form in ("%d/%m/%Y", "%m/%d/%Y")]
+    dates = sorted(set(dates))
+    found = replaced(documents, dates)
+    assert len(set(found)) == len(dates) and all(a != b for a, b in zip(found, dates, strict=True))
+
+
+def test_the_key_is_not_in_the_plan(documents):
+    plan = pseudonymize(documents(["10.1.1.1"]), "hidden-secret")._jdf.queryExecution()
+    assert "hidden-secret" not in plan.toString() + plan.executedPlan().toString()

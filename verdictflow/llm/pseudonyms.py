@@ -29,14 +29,18 @@ PATTERNS = {
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: 400 years have 146097 = 189 * 773 days, which makes a date two digits in mixed radix.
 FIRST_DAY, DAYS, SMALL = "1800-01-01", 146_097, 773
+#: Two in five dates need another turn, so this many never run out in practice.
+RETRIES = 64
+#: Country codes of one and two digits; all others have three.
+COUNTRY = r"^\+(?:1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 
-def permuted(digits: Column, radixes: Column, key: str, kind: str) -> Column:
+def permuted(digits: Column, radixes: Column, key: Column, kind: str) -> Column:
     """Permute an array of digits, each below the radix at its place."""
 
     def turn(state: Column, number: Column) -> Column:
         fixed = F.filter(state, lambda _, i: (i + number) % 2 == 1)
-        secret = F.sha2(F.concat_ws(",", F.lit(f"{key}/{kind}"), number, F.size(state), fixed.cast("array<string>")), 256)
+        secret = F.sha2(F.concat_ws(",", F.concat(key, F.lit(f"/{kind}")), number, F.size(state), fixed.cast("array<string>")), 256)
         shifted = lambda v, i: F.pmod(v + F.pmod(F.xxhash64(secret, i), F.lit(1 << 31)), F.get(radixes, i))
         return F.transform(state, lambda v, i: F.when((i + number) % 2 == 0, shifted(v, i)).otherwise(v))
 
@@ -48,7 +52,7 @@ def bound(value: Column, use) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def permuted_characters(text: Column, key: str, kind: str, letters: int = 26) -> Column:
+def permuted_characters(text: Column, key: Column, kind: str, letters: int = 26) -> Column:
     """Permute digits among digits and letters among letters of their case; other characters stay.
 
     ``letters`` is the number of lower-case letters in use, from a on.
@@ -70,45 +74,69 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(weighted, F.lit(0), lambda total, v: total + v)
 
 
-def card_pseudonym(value: Column, key: str) -> Column:
+def in_notation(value: Column, digits: Column) -> Column:
+    """Write ``digits`` with the signs that stand between those of ``value``."""
+    each = F.concat(F.split(digits, "(?<=.)(?=.)"), F.array(F.lit("")))
+    return F.array_join(F.zip_with(F.split(value, "[0-9]", -1), each, lambda gap, digit: F.concat(gap, digit)), "")
+
+
+def card_pseudonym(value: Column, key: Column) -> Column:
     """Permute all digits but the last, which is the check digit of the new ones."""
     plain = F.regexp_replace(value, "[ -]", "")
-    body = permuted_characters(F.substring(value, F.lit(1), F.length(value) - 1), key, "card")
-    check = lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(F.regexp_replace(b, "[ -]", ""), F.lit("0"))), F.lit(10)).cast("string"))
-    return F.when(luhn_sum(plain) % 10 == 0, bound(body, check)).otherwise(value)
+    body = permuted_characters(F.substring(plain, F.lit(1), F.length(plain) - 1), key, "card")
+    check = lambda b: F.concat(b, F.pmod(-luhn_sum(F.concat(b, F.lit("0"))), F.lit(10)).cast("string"))
+    return F.when(luhn_sum(plain) % 10 == 0, in_notation(value, bound(body, check))).otherwise(value)
+
 
+def phone_pseudonym(value: Column, key: Column) -> Column:
+    """Permute the digits after the country code, whatever stands between them."""
+    country = F.regexp_extract(value, COUNTRY, 0)
+    local = F.substring(value, F.length(country) + 1, F.length(value))
+    return F.concat(country, in_notation(local, permuted_characters(F.regexp_replace(local, "[^0-9]", ""), key, "phone")))
 
-def ip_pseudonym(value: Column, key: str) -> Column:
+
+def ip_pseudonym(value: Column, key: Column) -> Column:
     numbers = F.split(value, r"\.").cast("array<bigint>")
     mixed = permuted(numbers, F.array(*[F.lit(256)] * 4), key, "ip")
     return F.when(F.array_max(numbers) < 256, F.array_join(mixed.cast("array<string>"), ".")).otherwise(value)
 
 
-def date_pseudonym(value: Column, key: str) -> Column:
-    """Dates from 1800 to 2199 stay in these years and keep their notation; equal days in two notations stay equal."""
+def date_pseudonym(value: Column, key: Column) -> Column:
+    """Dates from 1800 to 2199 stay in these years and keep their notation; equal days in two notations stay equal.
 
-    def moved(pattern: str) -> Column:
-        day = F.datediff(F.try_to_date(value, pattern), F.lit(FIRST_DAY).cast("date"))
+    A date with slashes has its month first only if it can't be read otherwise,
+    so after the 12th.  Such dates are permuted until they are after the 12th
+    again, which keeps different ones different; they may lose the link to
+    their day in other notations.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+
+    def move(day: Column) -> Column:
         mixed = permuted(F.array(F.floor(day / SMALL), F.pmod(day, F.lit(SMALL))), F.array(F.lit(DAYS // SMALL), F.lit(SMALL)), key, "date")
-        new = F.date_add(F.lit(FIRST_DAY).cast("date"), (F.get(mixed, F.lit(0)) * SMALL + F.get(mixed, F.lit(1))).cast("int"))
-        return F.when(day.between(0, DAYS - 1), F.date_format(new, pattern))
+        return (F.get(mixed, F.lit(0)) * SMALL + F.get(mixed, F.lit(1))).cast("int")
+
+    def moved(pattern: str) -> Column:
+        day = F.datediff(F.try_to_date(value, pattern), first)
+        new = move(day)
+        if pattern.startswith("MM"):
+            new = F.aggregate(F.sequence(F.lit(1), F.lit(RETRIES)), new, lambda d, _: F.when(F.dayofmonth(F.date_add(first, d)) > 12, d).otherwise(move(d)))
+        return F.when(day.between(0, DAYS - 1), F.date_format(F.date_add(first, new), pattern))
 
     notation = F.when(value.contains("-"), moved("yyyy-MM-dd")).when(value.contains("."), moved("dd.MM.yyyy"))
     return F.coalesce(notation.otherwise(F.coalesce(moved("dd/MM/yyyy"), moved("MM/dd/yyyy"))), value)
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one match; a number or date that isn't valid stays as it is."""
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     local, domain = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
     return (
         F.when(value.contains("@"), F.concat(permuted_characters(local, key, "email"), F.lit("@"), domain))
         .when(is_a("date"), date_pseudonym(value, key))
         .when(is_a("ip"), ip_pseudonym(value, key))
         .when(is_a("secret"), permuted_characters(value, key, "secret", 6))
         .when(is_a("ssn"), permuted_characters(value, key, "ssn"))
-        .when(is_a("phone"), F.concat(country, permuted_characters(F.substring(value, F.length(country) + 1, F.length(value)), key, "phone")))
+        .when(is_a("phone"), phone_pseudonym(value, key))
         .otherwise(card_pseudonym(value, key))
     )
 
@@ -123,14 +151,17 @@ def pseudonymize(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     column = F.col(text)
     matches = F.when(column.rlike(ANY), F.regexp_extract_all(column, F.lit(f"({ANY})"), F.lit(1))).otherwise(F.array().cast("array<string>"))
     found = docs.withColumn("__values", matches)
-    found = found.withColumn("__new", F.when(F.size("__values") > 0, F.transform("__values", lambda v: pseudonym(v, secret))).otherwise(F.col("__values")))
+    # A literal key would show in the query plan and so in event logs; the content of a table doesn't.
+    key = docs.sparkSession.createDataFrame([(secret,)], "secret string").scalar()
+    found = found.withColumn("__key", key)
+    found = found.withColumn("__new", F.when(F.size("__values") > 0, F.transform("__values", lambda v: pseudonym(v, F.col("__key")))).otherwise(F.col("__values")))
     between = F.split(column, ANY, -1)
     joined = F.array_join(F.zip_with(between, F.concat("__new", F.array(F.lit(""))), lambda gap, value: F.concat(gap, value)), "")
     changed = F.size(F.filter(F.zip_with("__values", "__new", lambda a, b: a != b), lambda different: different))
     return (
         found.withColumn("replaced", F.coalesce(changed, F.lit(0)))
         .withColumn(text, F.when(F.size("__values") > 0, joined).otherwise(column))
-        .drop("__values", "__new")
+        .drop("__values", "__new", "__key")
     )
 
 
