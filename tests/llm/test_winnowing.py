@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from verdictflow.llm.winnowing import K, WINDOW, as_text, compare_with_edits, fingerprint_corpus, fingerprint_documents, gram_hashes, likeness, winnow
+from verdictflow.llm.winnowing import K, WINDOW, as_text, compare_with_edits, fingerprint_corpus, fingerprint_documents, from_text, gram_hashes, likeness, winnow
 
 
 def plain_winnow(text, window=WINDOW):
@@ -44,6 +44,15 @@ def test_short_texts_with_an_equal_half_are_alike():
         assert likeness(winnow(half + letters(n)), winnow(half + letters(n))) > 0
 
 
+def test_written_fingerprints_are_whole_and_small():
+    draw = random.Random(5)
+    for n in (0, 3, *range(16, 40), 5000):
+        chosen = winnow("".join(draw.choice("abcdefgh ") for _ in range(n)))
+        written = as_text(chosen)
+        assert from_text(written).tolist() == chosen.tolist()
+        assert len(written) <= 17 / 3 * len(chosen) + 8
+
+
 def check(rows, texts):
     order = sorted(texts, reverse=True)
     assert sorted(r.doc_id for r in rows) == sorted(texts)
@@ -68,4 +77,4 @@ def test_odd_texts(documents):
     check(compare_with_edits(documents(["only one text of this table"])).collect(), {0: "only one text of this table"})
     assert compare_with_edits(documents([])).count() == 0
     prints = [r.fingerprint for r in fingerprint_documents(documents(texts)).orderBy("doc_id").collect()]
-    assert prints[0] == prints[1] == "" and prints[2] == prints[3] and len(prints[2]) == 16
+    assert prints[0] == prints[1] == "" and prints[2] == prints[3] and len(prints[2]) == 8

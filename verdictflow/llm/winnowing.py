@@ -8,6 +8,7 @@ k-gram in both; its position is kept, so the passage can be located.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
@@ -68,8 +69,25 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def as_text(fingerprint: np.ndarray) -> str:
-    """16 hexadecimal digits for each selected k-gram: 8 of its hash, then 8 of its position."""
-    return fingerprint.astype(">u8").tobytes().hex()
+    """A fingerprint in base64: 4 bytes for each hash, then 2 bits for each step from one position to the next.
+
+    No step is longer than `WINDOW`, so nothing is lost; `from_text` reads it.
+    """
+    hashes, places = fingerprint >> np.uint64(32), fingerprint & np.uint64(0xFFFFFFFF)
+    steps = np.zeros(-(-len(places) // 4) * 4, np.uint8)
+    steps[: len(places)] = np.diff(places.astype(np.int64), prepend=-1) - 1
+    packed = steps[::4] << 6 | steps[1::4] << 4 | steps[2::4] << 2 | steps[3::4]
+    return base64.b64encode(hashes.astype(">u4").tobytes() + packed.tobytes()).decode()
+
+
+def from_text(text: str) -> np.ndarray:
+    """The fingerprint that `as_text` wrote."""
+    data = base64.b64decode(text)
+    n = len(data) * 4 // 17
+    packed = np.frombuffer(data, np.uint8, offset=4 * n)
+    steps = (packed[:, None] >> np.array([6, 4, 2, 0], np.uint8) & 3).ravel()[:n]
+    places = np.cumsum(steps.astype(np.int64) + 1) - 1
+    return np.frombuffer(data, ">u4", n).astype(np.uint64) << np.uint64(32) | places.astype(np.uint64)
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
@@ -84,7 +102,7 @@ def neighbourhoods(docs: DataFrame, key: str, text: str) -> DataFrame:
     Quantiles of the key bound the runs.  The row on a boundary goes to two
     tasks: in the second it is marked ``follows`` and stands at the end.  The
     last run is followed by the row with the largest key.  Keys must be unique
-    and not null.
+    and not null.  Texts travel compressed, as `size` bytes of UTF-8 in ``text``.
     """
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -98,9 +116,17 @@ def neighbourhoods(docs: DataFrame, key: str, text: str) -> DataFrame:
         after = np.where(bounds[own] == values, (own + 1) % len(bounds), -1)
         return pa.StructArray.from_arrays([pa.array(own, pa.int32()), pa.array(after, pa.int32())], ["own", "after"])
 
-    rows = with_text_batches(docs).select(F.col(key).alias("key"), F.col(text).alias("text"), F.arrow_udf(runs, "own int, after int")(F.col(key)).alias("runs"))
+    def pack(texts: pa.Array) -> pa.Array:
+        bodies = [(x.as_py() or "").encode("utf-8", "surrogatepass") for x in texts]
+        packed = [pa.compress(x, "zstd", asbytes=True) for x in bodies]
+        return pa.StructArray.from_arrays([pa.array(map(len, bodies), pa.int32()), pa.array(packed, pa.binary())], ["size", "text"])
+
+    rows = with_text_batches(docs).select(
+        F.col(key).alias("key"), F.arrow_udf(pack, "size int, text binary")(F.col(text)).alias("packed"),
+        F.arrow_udf(runs, "own int, after int")(F.col(key)).alias("runs"),
+    )
     places = F.filter(F.array("runs.own", "runs.after"), lambda run: run >= 0)
-    dealt = rows.select("key", "text", F.posexplode(places).alias("follows", "run"))
+    dealt = rows.select("key", "packed.text", "packed.size", F.posexplode(places).alias("follows", "run"))
     return dealt.repartitionById(len(bounds), "run").sortWithinPartitions("run", "follows", F.desc("key"))
 
 
@@ -115,8 +141,8 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
         before = None
         for batch in batches:
             out = []
-            for k, body, follows in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2)), strict=True):
-                body = body or ""
+            for k, packed, size, follows in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
+                body = pa.decompress(packed, size, "zstd", asbytes=True).decode("utf-8", "surrogatepass")
                 own = winnow(body)
                 if before is not None:
                     last_key, last_text, last = before
