@@ -13,13 +13,14 @@ import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 CLOCK_SCHEMA = "key string, clock timestamp"
+#: Output rows that leave the state of a key together.
+TOGETHER = 1000
 
 
 @contextmanager
@@ -45,13 +46,14 @@ def with_clock(events: DataFrame, ticks: list[DataFrame]) -> DataFrame:
     """Add clock rows (``key``, ``clock``) to an event stream and let them move the watermark.
 
     The clock runs a millisecond ahead, so what falls on a moment is past once the clock shows it.
+    Its rows end here.
     """
     clock = None
     for t in ticks:
         rows = t.select("key", F.lit("tick").alias("kind"), (F.col("clock") + F.expr("interval 1 millisecond")).alias("clock"))
         clock = rows if clock is None else clock.unionByName(rows)
     merged = events.withColumn("clock", F.lit(None).cast("timestamp")).unionByName(clock, allowMissingColumns=True)
-    return merged.withWatermark("clock", "0 seconds")
+    return merged.withWatermark("clock", "0 seconds").where("clock is null")
 
 
 class Decider(StatefulProcessor):
@@ -61,21 +63,17 @@ class Decider(StatefulProcessor):
     output rows and the next deadline that time alone may bring.
     """
 
-    columns: list[str] = []
-
     def init(self, handle) -> None:
         self.handle = handle
         self.facts = handle.getValueState("facts", "doc string")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        events = [event for pdf in rows for event in pdf.itertuples(index=False) if event.kind != "tick"]
-        if events:
-            yield from self._update(key[0], events, timerValues)
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+        yield from self._update(key[0], list(rows), timerValues)
 
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         yield from self._update(key[0], [], timerValues)
 
-    def _update(self, key: str, events: list, timers) -> Iterator[pd.DataFrame]:
+    def _update(self, key: str, events: list, timers) -> Iterator[Row]:
         facts = json.loads(self.facts.get()[0]) if self.facts.exists() else {}
         now = (timers.getCurrentWatermarkInMs() - 1) * 1000
         self.learn(facts, events)
@@ -84,9 +82,8 @@ class Decider(StatefulProcessor):
             self.handle.registerTimer(max(-(-deadline // 1000), now // 1000 + 1) + 1)
         facts["version"] = facts.get("version", 0) + 1
         self.facts.update((json.dumps(facts),))
-        if changed:
-            rows = [row | {"version": facts["version"]} for row in changed]
-            yield pd.DataFrame({c: pd.Series([r.get(c) for r in rows], dtype=object) for c in self.columns})
+        for i in range(0, len(changed), TOGETHER):
+            yield Row(changed=json.dumps([row | {"version": facts["version"]} for row in changed[i : i + TOGETHER]]))
 
     def learn(self, facts: dict, events: list) -> None:
         raise NotImplementedError
@@ -99,6 +96,9 @@ class Decider(StatefulProcessor):
 
 
 def decide(events: DataFrame, decider: Decider, schema: str) -> DataFrame:
-    """The output rows of ``decider`` for every ``key``."""
-    decider.columns = [field.split()[0] for field in schema.split(", ")]
-    return events.groupBy("key").transformWithStateInPandas(decider, schema, "Append", "EventTime")
+    """The output rows of ``decider`` for every ``key``.
+
+    They leave the state as JSON: with millions of keys, a table with all columns for each takes longer than its decision.
+    """
+    changed = events.groupBy("key").transformWithState(decider, "changed string", "Append", "EventTime")
+    return changed.select(F.inline(F.from_json("changed", f"array<struct<{schema}>>")))

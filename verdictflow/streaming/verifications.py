@@ -16,8 +16,7 @@ from __future__ import annotations
 
 from bisect import insort
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor
 
@@ -44,28 +43,25 @@ class Eligibility(StatefulProcessor):
         self.requests = handle.getMapState("requests", "verification_id string", "us long, registered boolean, version long")
 
     def handleInputRows(self, key, rows, timerValues):
-        since, seen = self.user.get() if self.user.exists() else (None, 0)
+        old = self.user.exists()
+        since, seen = self.user.get() if old else (None, 0)
         open_cases, news = {}, False
-        for pdf in rows:
-            for event in pdf.itertuples(index=False):
-                if event.kind == "request":
-                    open_cases[event.verification_id] = int(event.us)
-                elif event.version > seen:
-                    seen, news = int(event.version), True
-                    since = int(event.us) if event.status == "registered" else None
-        if news:
+        for event in rows:
+            if event.kind == "request":
+                open_cases[event.verification_id] = event.us
+            elif event.version > seen:
+                seen, news = event.version, True
+                since = event.us if event.status == "registered" else None
+        if news or not old:
             self.user.update((since, seen))
-        known = {case[0]: entry for case, entry in self.requests.iterator()} if news else {}
-        changed = []
+        known = {case[0]: entry for case, entry in self.requests.iterator()} if news and old else {}
         for case, us in ({c: e[0] for c, e in known.items()} | open_cases).items():
-            entry = known.get(case) or (self.requests.getValue((case,)) if self.requests.containsKey((case,)) else None)
+            entry = known.get(case) or (self.requests.getValue((case,)) if old and self.requests.containsKey((case,)) else None)
             registered = since is not None and since <= us
             if entry is None or entry[1] != registered:
                 version = entry[2] + 1 if entry else 1
                 self.requests.updateValue((case,), (us, registered, version))
-                changed.append((case, registered, version))
-        if changed:
-            yield pd.DataFrame(changed, columns=["verification_id", "registered", "version"])
+                yield Row(verification_id=case, registered=registered, version=version)
 
     def close(self) -> None:
         pass
@@ -216,7 +212,7 @@ def run_eligibility(spark: SparkSession, folder: str, run_dir: str, max_files: i
         F.col("user_id").alias("key"), F.lit("user").alias("kind"), F.col("decided_us").alias("us"), "status", "version"
     )
     events = requests.unionByName(users, allowMissingColumns=True).groupBy("key")
-    rows = events.transformWithStateInPandas(Eligibility(), ELIGIBLE_SCHEMA, "Append", "None")
+    rows = events.transformWithState(Eligibility(), ELIGIBLE_SCHEMA, "Append", "None")
     append_to(f"{run_dir}/eligible", f"{run_dir}/eligible-checkpoint", rows)
 
 
