@@ -5,6 +5,9 @@ from types import SimpleNamespace
 
 from pyspark.sql import Row
 
+from helpers import write_tables
+from verdictflow.sources.tables import SCHEMAS
+from verdictflow.streaming import registrations as SR
 from verdictflow.streaming.reports import Report
 from verdictflow.streaming.verifications import Case
 
@@ -56,3 +59,9 @@ def test_all_changes_of_a_case_leave_in_one_value():
     out = changes(Case(15, 2), [request, Row(kind="eligible", registered=True, version=1), Row(kind="verdict", us=6, seq=2, peer_id="a", approved=True)])
     assert [len(row) for row in out] == [1]
     assert [x.get("status", x.get("disposition")) for x in json.loads(out[0].changed)] == ["verified", "accepted"]
+
+
+def test_users_need_no_python(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path))
+    users = SR.decide(SR.registration_events(*(spark.read.schema(SCHEMAS[n]).parquet(f"{folder}/{n}.parquet") for n in ("registration_requests", "task_completions"))))
+    assert "Python" not in users._jdf.queryExecution().toString()

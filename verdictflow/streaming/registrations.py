@@ -4,7 +4,8 @@ Sign-ups and ``verify-user`` completions arrive as two streams keyed by user
 id.  A user's decision is its first check by (ts, seq), in whatever order the
 rows arrive; it is written once the user has a valid sign-up too.  An earlier
 check that arrives later replaces the decision.  Waiting users stay in state
-without expiry.
+without expiry.  The state is a streaming aggregation, so no user costs a call
+to Python.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdictflow import params
-from verdictflow.session import ship_library
 from verdictflow.streaming import state as S
-from verdictflow.streaming.common import append_to, run_folder, table_stream
+from verdictflow.streaming.common import append_changes, run_folder, table_stream
+from verdictflow.streaming.timed import state_on_disk
 
 RESULT_SCHEMA = "user_id string, status string, decided_us long"
 
@@ -30,20 +31,15 @@ def registration_events(requests: DataFrame, completions: DataFrame) -> DataFram
     )
 
 
-def learn(facts: dict, event) -> None:
-    if event.kind == "request":
-        facts["request"] = True
-    else:
-        facts["check"] = S.earliest(facts.get("check"), [int(event.us), int(event.seq), S.flag(event.decision)])
-
-
-def decide(facts: dict) -> list | None:
-    if "request" not in facts or "check" not in facts:
-        return None
-    at, _, decision = facts["check"]
-    if decision is None:
-        return ["pending", None]
-    return ["registered" if decision else "rejected", at]
+def decide(events: DataFrame) -> DataFrame:
+    """The decision of every user with a valid sign-up and a check: that of the first check."""
+    check = F.when(F.col("kind") == "check", F.struct("us", "seq", "decision"))
+    users = events.groupBy("key").agg(F.max(F.col("kind") == "request").alias("asked"), F.min(check).alias("check"))
+    decision = F.col("check.decision")
+    status = F.when(decision, "registered").when(~decision, "rejected").otherwise("pending")
+    return users.where("asked and check is not null").select(
+        F.col("key").alias("user_id"), status.alias("status"), F.when(decision.isNotNull(), F.col("check.us")).alias("decided_us")
+    )
 
 
 def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files: int | None = None) -> str:
@@ -51,13 +47,13 @@ def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files:
 
     Running again with the same ``run_dir`` resumes from its checkpoint.
     """
-    ship_library(spark)
     run_dir = run_dir or run_folder(spark, "registrations")
     events = registration_events(
         table_stream(spark, folder, "registration_requests", max_files),
         table_stream(spark, folder, "task_completions", max_files),
     )
-    append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", S.keep_results(events, RESULT_SCHEMA, learn, decide))
+    with state_on_disk(spark):
+        append_changes(f"{run_dir}/sink", f"{run_dir}/checkpoint", decide(events))
     return run_dir
 
 
