@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 from pyspark.sql import Row
 
-from helpers import write_tables
+from helpers import at, write_tables
 from verdictflow.sources.tables import SCHEMAS
 from verdictflow.streaming import registrations as SR
+from verdictflow.streaming import social as SS
 from verdictflow.streaming.reports import Report
 from verdictflow.streaming.verifications import Case
 
@@ -65,3 +66,18 @@ def test_users_need_no_python(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path))
     users = SR.decide(SR.registration_events(*(spark.read.schema(SCHEMAS[n]).parquet(f"{folder}/{n}.parquet") for n in ("registration_requests", "task_completions"))))
     assert "Python" not in users._jdf.queryExecution().toString()
+
+
+def test_copies_are_dropped_without_python(spark, tmp_path):
+    """Of the copies that arrive together the first by seq passes; one that arrives later doesn't, whatever its seq."""
+    some_id = "00000000-0000-4000-8000-00000000000"
+    payload = json.dumps({"post_id": f"{some_id}1", "user_id": f"{some_id}2"})
+    event = lambda name, seq: {"event_id": some_id + name, "type": "PostLiked", "ts": at(seq), "payload": payload, "seq": seq}
+    folder, run = write_tables(spark, str(tmp_path / "in"), social_events=[event("a", 7), event("a", 5), event("b", 6)]), str(tmp_path / "run")
+    SS.run_dedup(spark, folder, run)
+    rows = [event("a", 1), event("c", 9)]
+    more = spark.createDataFrame([tuple(r[f.name] for f in SCHEMAS["social_events"]) for r in rows], SCHEMAS["social_events"])
+    more.coalesce(1).write.mode("append").parquet(f"{folder}/social_events.parquet")
+    got = spark.read.schema(SS.DEDUP_SCHEMA).parquet(SS.run_dedup(spark, folder, run))
+    assert sorted((r.event_id[-1], r.seq) for r in got.collect()) == [("a", 5), ("b", 6), ("c", 9)]
+    assert "Python" not in SS.dedup_stream(more)._jdf.queryExecution().toString()

@@ -1,31 +1,14 @@
-"""Helpers for per-key state machines run by ``applyInPandasWithState``.
+"""Helpers for results that late rows may replace.
 
-Each state machine keeps what it knows about a key as one JSON document and
-derives the key's result from it.  Event time decides, not arrival: a row that
-arrives late still counts, so a result may be replaced.  Every change of a
-result is written with the next version number, and `latest` picks the last.
+Event time decides, not arrival: a row that arrives late still counts.  Every
+change of a result is written with a higher version number, and `latest` picks
+the last.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-
-def load(state) -> dict:
-    return json.loads(state.get[0]) if state.exists else {}
-
-
-def rows(pdfs) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
-        return pd.DataFrame()
-    return pd.concat(frames, ignore_index=True)
 
 
 def earliest(known: list | None, new: list) -> list:
@@ -34,36 +17,7 @@ def earliest(known: list | None, new: list) -> list:
 
 
 def flag(value) -> bool | None:
-    return None if pd.isna(value) else bool(value)
-
-
-def keep_results(events: DataFrame, schema: str, learn: Callable, decide: Callable) -> DataFrame:
-    """Results of every ``key`` of an event stream, written anew when they change.
-
-    ``learn(facts, event)`` adds one event to the facts of its key;
-    ``decide(facts)`` returns the values of ``schema`` after the key, or None
-    while there is no result.  The output has a ``version`` column at its end.
-    """
-    names = [field.split()[0] for field in schema.split(", ")]
-
-    def update(key, pdfs, state) -> Iterator[pd.DataFrame]:
-        doc = load(state)
-        facts = doc.setdefault("facts", {})
-        for pdf in pdfs:
-            for event in pdf.itertuples(index=False):
-                learn(facts, event)
-        result = decide(facts)
-        changed = result is not None and result != doc.get("result")
-        if changed:
-            doc |= {"result": result, "version": doc.get("version", 0) + 1}
-        state.update((json.dumps(doc),))
-        if changed:
-            row = dict(zip(names, [key[0], *result])) | {"version": doc["version"]}
-            yield pd.DataFrame({name: pd.Series([value], dtype=object) for name, value in row.items()})
-
-    return events.groupBy("key").applyInPandasWithState(
-        update, f"{schema}, version long", "doc string", "append", GroupStateTimeout.NoTimeout
-    )
+    return None if value is None else bool(value)
 
 
 def latest(results: DataFrame, key: str) -> DataFrame:
