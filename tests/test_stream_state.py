@@ -8,6 +8,7 @@ from pyspark.sql import Row
 from helpers import at, write_tables
 from verdictflow.sources.tables import SCHEMAS
 from verdictflow.streaming import registrations as SR
+from verdictflow.streaming import reports as SRp
 from verdictflow.streaming import social as SS
 from verdictflow.streaming.reports import Report
 from verdictflow.streaming.verifications import Case
@@ -81,3 +82,25 @@ def test_copies_are_dropped_without_python(spark, tmp_path):
     got = spark.read.schema(SS.DEDUP_SCHEMA).parquet(SS.run_dedup(spark, folder, run))
     assert sorted((r.event_id[-1], r.seq) for r in got.collect()) == [("a", 5), ("b", 6), ("c", 9)]
     assert "Python" not in SS.dedup_stream(more)._jdf.queryExecution().toString()
+
+
+def test_reports_need_no_python(spark):
+    """Only a report that still waits for its deadline goes on to the state with timers."""
+    second = 1_000_000
+    events = [
+        ("a", "report", 1 * second, 1, None), ("a", "review", 2 * second, 2, True), ("a", "objection", 3 * second, 3, None), ("a", "objection", 4 * second, 4, None),
+        ("b", "report", 1 * second, 5, None), ("b", "review", 2 * second, 6, True),
+        ("c", "report", 1 * second, 7, None), ("c", "review", 20 * second, 8, True),
+        ("", "tick", 20 * second, None, None),
+    ]
+    rows = [(key, kind, us, seq, "p", "o", "r", None, decision) for key, kind, us, seq, decision in events]
+    facts = SRp.gather(spark.createDataFrame(rows, SRp.EVENT_SCHEMA))
+    decided = SRp.decide_gathered(facts.where("not tick"), 20 * second, 15, 60)
+    got = {r.key: (r.waits, [x.status or x.disposition for x in r.changed]) for r in decided.collect()}
+    assert {k: (w, x[:1], sorted(x[1:])) for k, (w, x) in got.items()} == {
+        "a": (False, ["objection-received"], ["accepted", "duplicate"]),
+        "b": (False, ["deleted"], []),
+        "c": (True, ["awaiting-objection"], []),
+    }
+    assert {r.key for r in SRp.waiting_events(decided).collect()} == {"c"}
+    assert "Python" not in decided._jdf.queryExecution().toString()

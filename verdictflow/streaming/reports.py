@@ -2,11 +2,14 @@
 
 Reports, moderator reviews, objections and objection reviews stream in keyed
 by report id, and each report is decided by the rules of the batch job in
-whatever order the rows arrive.  The deadline for an objection is a timer: when
-it fires without one, the post is deleted.
+whatever order the rows arrive.  The facts of a report are a streaming
+aggregation, and whatever changes is decided in the same micro-batch, without
+a call to Python for each report.
+
+The deadline for an objection is a timer.  A report whose deadline lies behind
+the newest event is decided at once; the few that still wait go on to a keyed
+state, where the timer deletes the post unless an objection came first.
 
-Every objection and objection review has an entry of its own in the state, and
-is read again only when a late row moves the time in which it would count.
 Each objection is also labelled: accepted, duplicate, early, late, no-wait or
 orphan.
 """
@@ -20,7 +23,7 @@ from verdictflow import params
 from verdictflow.functions.order import MICROS
 from verdictflow.operators import moderation as M
 from verdictflow.session import ship_library
-from verdictflow.streaming.common import append_to, run_folder, table_stream
+from verdictflow.streaming.common import run_folder, run_to_end, table_stream
 from verdictflow.streaming.state import earliest, flag
 from verdictflow.streaming.timed import Decider, decide, end_of_input, state_on_disk, with_clock
 
@@ -30,6 +33,9 @@ RESULT_SCHEMA = (
     "reviewed_us long, report_valid boolean, status string, cause string, decided_us long, seq long, us long, disposition string, version long"
 )
 
+EVENT_SCHEMA = "key string, kind string, us long, seq long, post_id string, post_owner_id string, reporter_id string, signature_id string, decision boolean"
+EVENT_COLUMNS = ["key", "kind", "us", "seq", *ABOUT, "decision"]
+
 
 def report_events(reports: DataFrame, completions: DataFrame, objections: DataFrame) -> DataFrame:
     """Valid reports, reviews, objections and objection reviews, keyed by report."""
@@ -48,8 +54,70 @@ def report_events(reports: DataFrame, completions: DataFrame, objections: DataFr
     return out
 
 
+def gather(events: DataFrame) -> DataFrame:
+    """What is known of every report, and in a row of its own (``tick``) the newest event time."""
+
+    def of(kind: str, *fields: str):
+        return F.when(F.col("kind") == kind, F.struct("us", "seq", *fields))
+
+    return events.groupBy("key", (F.col("kind") == "tick").alias("tick")).agg(
+        F.max(of("report", *ABOUT)).alias("report"),
+        F.min(of("review", "decision")).alias("review"),
+        F.collect_set(of("objection")).alias("objections"),
+        F.collect_set(of("second", "decision")).alias("seconds"),
+        F.max("us").alias("newest"),
+    )
+
+
+def decide_gathered(facts: DataFrame, now: int, window_s: int, early_ttl_s: int) -> DataFrame:
+    """One row per report of `gather`: in ``changed`` its result and the labels of its objections, in ``waits`` whether only time can decide it."""
+    reviewed, valid = F.col("review.us"), F.coalesce("review.decision", F.lit(False))
+    opens, closes = F.greatest("report.us", reviewed - early_ttl_s * MICROS), reviewed + window_s * MICROS
+    inside = F.filter("objections", lambda o: F.col("report").isNotNull() & valid & (o["us"] >= opens) & (o["us"] < closes))
+    rows = facts.withColumn("objection", F.array_min(inside))
+    since = F.greatest("objection.us", reviewed)
+    rows = rows.withColumn("second", F.array_min(F.filter("seconds", lambda s: F.col("objection").isNotNull() & (s["us"] >= since))))
+    objected, rejected = F.col("objection").isNotNull(), F.col("second.decision")
+    decided = M.decide_reports(rows.withColumns({
+        "triage_status": F.when(F.col("review").isNull(), "pending-review").when(valid, "awaiting-objection").otherwise("dismissed"),
+        "window_result": F.when(objected, "objected").when(valid & (closes <= now), "silent").when(valid, "waiting"),
+        "result": F.when(objected, F.when(rejected, "deleted").when(~rejected, "objection-approved").otherwise("objection-received")),
+        "reviewed_at": reviewed, "deadline_at": closes, "resolved_at": F.col("second.us"),
+    }))
+
+    def row(output: str, **values):
+        given = {"output": F.lit(output), "report_id": F.col("key")} | values
+        fields = [f.split() for f in RESULT_SCHEMA.removesuffix(", version long").split(", ")]
+        return F.struct(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields])
+
+    result = row(
+        "result", **{name: F.col(f"report.{name}") for name in [*ABOUT, "seq"]}, reported_us=F.col("report.us"), reviewed_us=reviewed,
+        report_valid=F.col("review.decision"), status=F.col("status"), cause=F.col("cause"), decided_us=F.col("decided_at"),
+    )
+
+    def label(o):
+        place = (
+            F.when(F.col("report").isNull(), "orphan").when(~valid, "no-wait").when(o["us"] < opens, "early").when(o["us"] >= closes, "late")
+            .when(o == F.col("objection"), "accepted").otherwise("duplicate")
+        )
+        return row("label", seq=o["seq"], us=o["us"], disposition=place)
+
+    results = F.filter(F.array(F.when(F.col("report").isNotNull(), result)), lambda r: r.isNotNull())
+    waits = F.col("report").isNotNull() & (F.col("status") == "awaiting-objection")
+    return decided.select("key", "report", "review", "objections", F.concat(results, F.transform("objections", label)).alias("changed"), waits.alias("waits"))
+
+
+def waiting_events(decided: DataFrame) -> DataFrame:
+    """The events of the reports that only time can decide, for the state with timers."""
+    waiting = decided.where("waits")
+    report = waiting.select("key", F.lit("report").alias("kind"), "report.*")
+    review = waiting.select("key", F.lit("review").alias("kind"), "review.*")
+    objections = waiting.select("key", F.lit("objection").alias("kind"), F.inline("objections"))
+    return report.unionByName(review, allowMissingColumns=True).unionByName(objections, allowMissingColumns=True).select(*EVENT_COLUMNS)
+
+
 class Report(Decider):
-    """Decides one report and labels its objections."""
+    """Decides one report by a timer and labels its objections."""
 
     def __init__(self, window_s: int, early_ttl_s: int):
         self.window, self.early = window_s * MICROS, early_ttl_s * MICROS
@@ -150,29 +218,51 @@ def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files:
 
     Running again with the same ``run_dir`` resumes from its checkpoint.
     """
-    ship_library(spark)
     run_dir = run_dir or run_folder(spark, "reports")
     reports = table_stream(spark, folder, "reports", max_files)
     events = report_events(reports, table_stream(spark, folder, "task_completions", max_files), table_stream(spark, folder, "objections", max_files))
     ticks = [reports.select(F.col("report_id").alias("key"), F.col("ts").alias("clock")), end_of_input(spark, run_dir, as_of)]
+    for tick in ticks:
+        newest = tick.select(F.lit("").alias("key"), F.lit("tick").alias("kind"), F.unix_micros("clock").alias("us"))
+        events = events.unionByName(newest, allowMissingColumns=True)
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        now = batch.where("tick").agg(F.max("newest")).first()[0] or 0
+        decided = decide_gathered(batch.where("not tick"), now, window_s, early_ttl_s)
+        decided.select(F.inline("changed")).withColumn("version", F.lit(number + 1).cast("long")).write.mode("append").parquet(f"{run_dir}/sink")
+        waiting_events(decided).write.mode("append").parquet(f"{run_dir}/waiting")
+        batch.unpersist()
+
     with state_on_disk(spark):
-        results = decide(with_clock(events, ticks), Report(window_s, early_ttl_s), RESULT_SCHEMA)
-        append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", results)
+        run_to_end(gather(events).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{run_dir}/checkpoint"))
+        if not spark.read.schema(EVENT_SCHEMA).parquet(f"{run_dir}/waiting").isEmpty():
+            ship_library(spark)
+            waiting = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{run_dir}/waiting")
+            results = decide(with_clock(waiting, ticks), Report(window_s, early_ttl_s), RESULT_SCHEMA)
+            timed = results.where(F.col("output") == "result").withColumn("output", F.lit("timed"))
+            run_to_end(timed.writeStream.foreachBatch(lambda batch, _: batch.write.mode("append").parquet(f"{run_dir}/sink")).option("checkpointLocation", f"{run_dir}/timed-checkpoint"))
     return run_dir
 
 
-def latest(spark: SparkSession, run_dir: str, output: str, keys: list[str]) -> DataFrame:
-    """The last version of each result or label."""
-    rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/sink").where(F.col("output") == output)
-    values = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("last")).select(*keys, "last.*")
-
-
 def read_decided(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The current state of every valid report, in the shape of the batch job's decided reports."""
-    return latest(spark, run_dir, "result", ["report_id"]).select(
-        "report_id", *ABOUT, F.timestamp_micros("reported_us").alias("ts"), "seq", F.timestamp_micros("reviewed_us").alias("reviewed_at"),
-        "report_valid", "status", "cause", F.timestamp_micros("decided_us").alias("decided_at"),
+    """The current state of every valid report, in the shape of the batch job's decided reports.
+
+    Where a report waits for its deadline, its timer has the last word.
+    """
+    rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/sink").where(F.col("output").isin("result", "timed"))
+    by_time = F.when(F.col("output") == "timed", F.struct("status", "cause", "decided_us"))
+    values = F.struct(*ABOUT, "reported_us", "seq", "reviewed_us", "report_valid", "status", "cause", "decided_us")
+    last = rows.groupBy("report_id").agg(
+        F.max_by(values, F.when(F.col("output") == "result", F.col("version"))).alias("last"),
+        F.max_by(by_time, F.when(F.col("output") == "timed", F.col("version"))).alias("timed"),
+    )
+    ends = (F.col("last.status") == "awaiting-objection") & F.col("timed").isNotNull()
+    current = F.when(ends, F.col("timed")).otherwise(F.struct("last.status", "last.cause", "last.decided_us"))
+    return last.withColumn("now", current).select(
+        "report_id", *[f"last.{name}" for name in ABOUT], F.timestamp_micros("last.reported_us").alias("ts"), "last.seq",
+        F.timestamp_micros("last.reviewed_us").alias("reviewed_at"), "last.report_valid", "now.status", "now.cause",
+        F.timestamp_micros("now.decided_us").alias("decided_at"),
     )
 
 
@@ -183,7 +273,9 @@ def read_outcomes(spark: SparkSession, run_dir: str) -> DataFrame:
 
 def read_dispositions(spark: SparkSession, run_dir: str) -> DataFrame:
     """The current label of every objection."""
-    return latest(spark, run_dir, "label", ["seq"]).select(
+    rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/sink").where(F.col("output") == "label")
+    last = rows.groupBy("seq").agg(F.max_by(F.struct("report_id", "us", "disposition"), "version").alias("last"))
+    return last.select("seq", "last.*").select(
         F.lit("objection").alias("source"), "seq", F.col("report_id").alias("case_id"), F.timestamp_micros("us").alias("ts"), "disposition"
     )
 
