@@ -10,6 +10,7 @@ from verdictflow.sources.tables import SCHEMAS
 from verdictflow.streaming import registrations as SR
 from verdictflow.streaming import reports as SRp
 from verdictflow.streaming import social as SS
+from verdictflow.streaming import verifications as SV
 from verdictflow.streaming.reports import Report
 from verdictflow.streaming.verifications import Case
 
@@ -104,3 +105,25 @@ def test_reports_need_no_python(spark):
     }
     assert {r.key for r in SRp.waiting_events(decided).collect()} == {"c"}
     assert "Python" not in decided._jdf.queryExecution().toString()
+
+
+def test_cases_need_no_python(spark):
+    """Only a case that still waits for its deadline goes on to the state with timers."""
+    second = 1_000_000
+    names = [f.split()[0] for f in SV.EVENT_SCHEMA.split(", ")]
+    events = [{"key": "", "kind": "tick", "us": 100 * second}]
+    for case, us in (("a", 10 * second), ("b", 10 * second), ("c", 90 * second)):
+        events.append({"key": case, "kind": "request", "us": us, "seq": 1, "user_id": "u", "k": 1, "force": False})
+        events.append({"key": case, "kind": "eligible", "registered": True, "version": 1})
+    for seq, (peer, us) in enumerate([("x", 11), ("y", 12), ("x", 9)]):
+        events.append({"key": "a", "kind": "verdict", "us": us * second, "seq": seq, "peer_id": peer, "approved": True})
+    facts = SV.gather(spark.createDataFrame([tuple(e.get(n) for n in names) for e in events], SV.EVENT_SCHEMA))
+    decided = SV.decide_gathered(facts.where("not tick"), 100 * second, 15, 2)
+    assert sorted((r.key, r.waits, x.seq, x.status or x.disposition) for r in decided.collect() for x in r.changed if x.output == "label") == [
+        ("a", False, 0, "accepted"), ("a", False, 1, "late"), ("a", False, 2, "early"),
+    ]
+    assert {r.key: (r.waits, x.status) for r in decided.collect() for x in r.changed if x.output == "result"} == {
+        "a": (False, "verified"), "b": (False, "timed-out"), "c": (True, "waiting-for-peers"),
+    }
+    assert {r.key for r in SV.waiting_events(decided).collect()} == {"c"}
+    assert "Python" not in decided._jdf.queryExecution().toString()

@@ -3,29 +3,32 @@
 Three streams feed each other.  The registration stream decides users.  The
 eligibility stream meets these decisions with the users' requests and says
 whether the requester was registered at that moment.  The case stream decides
-requests from that, from the peers' verdicts and from the deadline, a timer.
+requests from that, from the peers' verdicts and from the deadline.
 
-Every peer and every verdict has an entry of its own in the state of its case,
-so a new verdict reads and writes its own entries, however many peers flood the
-case.  Only when the request arrives late, or a late verdict overturns the
-decision, is the whole case read again.  Each verdict is also labelled:
-accepted, duplicate, early, late, no-wait, orphan or invalid.
+What is known of users and cases is kept in streaming aggregations, and
+whatever changes is decided in the same micro-batch, without a call to Python
+for each case.  A case whose deadline lies behind the newest event is decided
+at once; the few that still wait go on to a keyed state, where a timer ends
+them.
+
+Each verdict is also labelled: accepted, duplicate, early, late, no-wait,
+orphan or invalid.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from bisect import insort
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor
 
 from verdictflow import params
 from verdictflow.functions.order import MICROS
 from verdictflow.operators import verification as V
 from verdictflow.session import ship_library
 from verdictflow.streaming import registrations as SR
-from verdictflow.streaming.common import append_to, run_folder, table_stream
+from verdictflow.streaming.common import append_changes, run_folder, run_to_end, table_stream
 from verdictflow.streaming.timed import Decider, decide, end_of_input, state_on_disk, with_clock
 
 ELIGIBLE_SCHEMA = "verification_id string, registered boolean, version long"
@@ -33,42 +36,98 @@ RESULT_SCHEMA = (
     "output string, verification_id string, user_id string, status string, decided_us long, attempts int, approved_count long, "
     "seq long, us long, disposition string, version long"
 )
+EVENT_SCHEMA = "key string, kind string, us long, seq long, user_id string, k long, force boolean, version long, registered boolean, peer_id string, approved boolean"
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
-class Eligibility(StatefulProcessor):
-    """Says for each request of a user whether the user was registered then, and again if that changes."""
+def eligibility(events: DataFrame) -> DataFrame:
+    """For every request of a user whether the user was registered then, by the user's last decision."""
+    users = events.groupBy("key").agg(
+        F.max_by(F.struct("status", "us"), F.when(F.col("kind") == "user", F.col("version"))).alias("user"),
+        F.collect_set(F.when(F.col("kind") == "request", F.struct("verification_id", "us"))).alias("requests"),
+    )
+    registered = lambda request: F.coalesce((F.col("user.status") == "registered") & (F.col("user.us") <= request["us"]), F.lit(False))
+    checked = F.transform("requests", lambda r: F.struct(r["verification_id"].alias("verification_id"), registered(r).alias("registered")))
+    return users.select(F.inline(checked))
+
+
+def gather(events: DataFrame) -> DataFrame:
+    """What is known of every case, and in a row of its own (``tick``) the newest event time."""
+    kind = F.col("kind")
+    return events.groupBy("key", (kind == "tick").alias("tick")).agg(
+        F.min(F.when(kind == "request", F.struct("us", "seq", "user_id", "k", "force"))).alias("request"),
+        F.max(F.when(kind == "eligible", F.struct("version", "registered"))).alias("eligible"),
+        F.collect_list(F.when(kind.isin("verdict", "invalid"), F.struct("us", "seq", "peer_id", "approved"))).alias("verdicts"),
+        F.max("us").alias("newest"),
+    )
 
-    def init(self, handle) -> None:
-        self.user = handle.getValueState("user", "registered_us long, version long")
-        self.requests = handle.getMapState("requests", "verification_id string", "us long, registered boolean, version long")
-
-    def handleInputRows(self, key, rows, timerValues):
-        old = self.user.exists()
-        since, seen = self.user.get() if old else (None, 0)
-        open_cases, news = {}, False
-        for event in rows:
-            if event.kind == "request":
-                open_cases[event.verification_id] = event.us
-            elif event.version > seen:
-                seen, news = event.version, True
-                since = event.us if event.status == "registered" else None
-        if news or not old:
-            self.user.update((since, seen))
-        known = {case[0]: entry for case, entry in self.requests.iterator()} if news and old else {}
-        for case, us in ({c: e[0] for c, e in known.items()} | open_cases).items():
-            entry = known.get(case) or (self.requests.getValue((case,)) if old and self.requests.containsKey((case,)) else None)
-            registered = since is not None and since <= us
-            if entry is None or entry[1] != registered:
-                version = entry[2] + 1 if entry else 1
-                self.requests.updateValue((case,), (us, registered, version))
-                yield Row(verification_id=case, registered=registered, version=version)
-
-    def close(self) -> None:
-        pass
+
+def decide_gathered(facts: DataFrame, now: int, timeout_s: int, max_retries: int) -> DataFrame:
+    """One row per verdict of each case of `gather`, and one for a case without any.
+
+    ``changed`` has the verdict's label and, once for each case, the result;
+    ``waits`` says whether only time can decide the case.
+    """
+    wait = V.window_seconds(timeout_s, max_retries) * MICROS
+    rows = facts.select("key", "request", "eligible", F.inline_outer("verdicts")).dropDuplicates(["key", "us", "seq", "peer_id", "approved"])
+    ts, registered = F.col("request.us"), F.coalesce("eligible.registered", F.lit(False))
+    inside = F.coalesce(registered & F.col("peer_id").isNotNull() & (F.col("us") >= ts) & (F.col("us") < ts + wait), F.lit(False))
+    rows = rows.withColumn("inside", inside)
+    answers = Window.partitionBy("key", "peer_id", "inside").orderBy("us", "seq")
+    rows = rows.withColumn("first", F.col("inside") & (F.row_number().over(answers) == 1))
+    in_order, whole = Window.partitionBy("key").orderBy("us", "seq"), Window.partitionBy("key")
+    counted = F.count_if(F.col("first") & F.col("approved")).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumns({"approvals": counted, "last": F.lead(F.lit(True)).over(in_order).isNull()})
+    decides = F.col("first") & (~F.col("approved") | (F.col("approvals") == F.col("request.k")))
+    rows = rows.withColumns({
+        "decisive": F.min(F.when(decides, F.struct("us", "seq", "approved", "approvals"))).over(whole), "all_approvals": F.max("approvals").over(whole),
+    })
+
+    rows = rows.withColumns({
+        "registered": registered, "ts": F.timestamp_micros(ts), "decided_at": F.timestamp_micros("decisive.us"),
+        "decision": F.when(F.col("decisive.approved"), "approved").when(~F.col("decisive.approved"), "rejected"),
+    })
+    status, decided_at = V.case_outcome(F.timestamp_micros(ts + wait), EPOCH + dt.timedelta(microseconds=now), ~F.col("request.force"))
+    rows = rows.withColumns({"status": status, "decided_us": F.unix_micros(decided_at)})
+    sends = F.least(F.lit(max_retries + 1), F.floor((F.col("decided_us") - ts) / (timeout_s * MICROS)) + 1)
+    attempts = F.when(~registered, 0).when(F.col("status") == "timed-out", max_retries + 1).when(F.col("status") != "waiting-for-peers", sends)
+    late = (F.col("us") >= ts + wait) | F.coalesce(F.struct("us", "seq") > F.struct("decisive.us", "decisive.seq"), F.lit(False)) & F.col("decisive").isNotNull()
+    label = (
+        F.when(F.col("peer_id").isNull(), "invalid").when(ts.isNull(), "orphan").when(~registered, "no-wait").when(F.col("us") < ts, "early")
+        .when(late, "late").when(F.col("first"), "accepted").otherwise("duplicate")
+    )
+
+    def row(output: str, **values):
+        given = {"output": F.lit(output), "verification_id": F.col("key")} | values
+        fields = [f.split() for f in RESULT_SCHEMA.removesuffix(", version long").split(", ")]
+        return F.struct(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields])
+
+    result = row(
+        "result", user_id=F.col("request.user_id"), status=F.col("status"), decided_us=F.col("decided_us"), attempts=attempts,
+        approved_count=F.coalesce("decisive.approvals", "all_approvals"),
+    )
+    known = F.col("request").isNotNull() & F.col("eligible").isNotNull()
+    changed = F.array(F.when(F.col("last") & known, result), F.when(F.col("seq").isNotNull(), row("label", seq=F.col("seq"), us=F.col("us"), disposition=label)))
+    waits = known & (F.col("status") == "waiting-for-peers")
+    return rows.select("key", "request", "eligible", "us", "seq", "peer_id", "approved", "last", F.filter(changed, lambda c: c.isNotNull()).alias("changed"), waits.alias("waits"))
+
+
+def waiting_events(decided: DataFrame) -> DataFrame:
+    """The events of the cases that only time can decide, for the state with timers."""
+    waiting = decided.where("waits")
+    once = waiting.where("last")
+    out = once.select("key", F.lit("request").alias("kind"), "request.*").unionByName(once.select("key", F.lit("eligible").alias("kind"), "eligible.*"), allowMissingColumns=True)
+    kind = F.when(F.col("peer_id").isNull(), "invalid").otherwise("verdict").alias("kind")
+    verdicts = waiting.where("seq is not null").select("key", kind, "us", "seq", "peer_id", "approved")
+    return out.unionByName(verdicts, allowMissingColumns=True).select(*[f.split()[0] for f in EVENT_SCHEMA.split(", ")])
 
 
 class Case(Decider):
-    """Decides one verification case and labels its verdicts."""
+    """Decides one verification case by a timer and labels its verdicts.
+
+    Every peer and every verdict has an entry of its own in the state, so a new
+    verdict reads and writes its own entries, however many peers flood the case.
+    """
 
     def __init__(self, timeout_s: int, max_retries: int):
         self.timeout, self.waits = timeout_s * MICROS, max_retries + 1
@@ -211,9 +270,7 @@ def run_eligibility(spark: SparkSession, folder: str, run_dir: str, max_files: i
     users = SR.decision_stream(spark, f"{run_dir}/registrations").select(
         F.col("user_id").alias("key"), F.lit("user").alias("kind"), F.col("decided_us").alias("us"), "status", "version"
     )
-    events = requests.unionByName(users, allowMissingColumns=True).groupBy("key")
-    rows = events.transformWithState(Eligibility(), ELIGIBLE_SCHEMA, "Append", "None")
-    append_to(f"{run_dir}/eligible", f"{run_dir}/eligible-checkpoint", rows)
+    append_changes(f"{run_dir}/eligible", f"{run_dir}/eligible-checkpoint", eligibility(requests.unionByName(users, allowMissingColumns=True)))
 
 
 def verification_events(requests: DataFrame, verdicts: DataFrame, eligible: DataFrame) -> DataFrame:
@@ -237,8 +294,19 @@ def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files:
 
     Running again with the same ``run_dir`` resumes all streams from their checkpoints.
     """
-    ship_library(spark)
     run_dir = run_dir or run_folder(spark, "verifications")
+    wait = V.window_seconds(timeout_s, max_retries) * MICROS
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        now = batch.where("tick").agg(F.max("newest")).first()[0] or 0
+        facts = batch.where("not tick")
+        decided = decide_gathered(facts, now, timeout_s, max_retries)
+        decided.select(F.inline("changed")).withColumn("version", F.lit(number + 1).cast("long")).write.mode("append").parquet(f"{run_dir}/sink")
+        young = decide_gathered(facts.where(F.col("request.us") + wait > now), now, timeout_s, max_retries)
+        waiting_events(young).write.mode("append").parquet(f"{run_dir}/waiting")
+        batch.unpersist()
+
     SR.run(spark, folder, f"{run_dir}/registrations", max_files)
     with state_on_disk(spark):
         run_eligibility(spark, folder, run_dir, max_files)
@@ -246,28 +314,36 @@ def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files:
         eligible = spark.readStream.schema(ELIGIBLE_SCHEMA).parquet(f"{run_dir}/eligible")
         events = verification_events(requests, table_stream(spark, folder, "peer_verdicts", max_files), eligible)
         ticks = [requests.select(F.col("verification_id").alias("key"), F.col("ts").alias("clock")), end_of_input(spark, run_dir, as_of)]
-        results = decide(with_clock(events, ticks), Case(timeout_s, max_retries), RESULT_SCHEMA)
-        append_to(f"{run_dir}/sink", f"{run_dir}/checkpoint", results)
+        for tick in ticks:
+            newest = tick.select(F.lit("").alias("key"), F.lit("tick").alias("kind"), F.unix_micros("clock").alias("us"))
+            events = events.unionByName(newest, allowMissingColumns=True)
+        run_to_end(gather(events).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", f"{run_dir}/checkpoint"))
+        if not spark.read.schema(EVENT_SCHEMA).parquet(f"{run_dir}/waiting").isEmpty():
+            ship_library(spark)
+            waiting = spark.readStream.schema(EVENT_SCHEMA).parquet(f"{run_dir}/waiting")
+            results = decide(with_clock(waiting, ticks), Case(timeout_s, max_retries), RESULT_SCHEMA)
+            timed = results.where(F.col("output") == "result").withColumn("output", F.lit("timed"))
+            run_to_end(timed.writeStream.foreachBatch(lambda batch, _: batch.write.mode("append").parquet(f"{run_dir}/sink")).option("checkpointLocation", f"{run_dir}/timed-checkpoint"))
     return run_dir
 
 
-def latest(spark: SparkSession, run_dir: str, output: str, keys: list[str]) -> DataFrame:
-    """The last version of each result or label."""
-    rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/sink").where(F.col("output") == output)
-    values = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "version").alias("last")).select(*keys, "last.*")
-
-
 def read_outcomes(spark: SparkSession, run_dir: str) -> DataFrame:
-    """The current outcome of every case."""
-    return latest(spark, run_dir, "result", ["verification_id"]).select(
-        "verification_id", "user_id", "status", F.timestamp_micros("decided_us").alias("decided_at"), "attempts", "approved_count"
+    """The current outcome of every case; where a case waits for its deadline, its timer has the last word."""
+    rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/sink").where(F.col("output").isin("result", "timed"))
+    values = F.struct("user_id", "status", "decided_us", "attempts", "approved_count")
+    last, timed = (F.max_by(values, F.when(F.col("output") == output, F.col("version"))) for output in ("result", "timed"))
+    cases = rows.groupBy("verification_id").agg(last.alias("last"), timed.alias("timed"))
+    ends = (F.col("last.status") == "waiting-for-peers") & F.col("timed").isNotNull()
+    return cases.select("verification_id", F.when(ends, F.col("timed")).otherwise(F.col("last")).alias("now")).select(
+        "verification_id", "now.user_id", "now.status", F.timestamp_micros("now.decided_us").alias("decided_at"), "now.attempts", "now.approved_count"
     )
 
 
 def read_dispositions(spark: SparkSession, run_dir: str) -> DataFrame:
     """The current label of every verdict."""
-    return latest(spark, run_dir, "label", ["seq"]).select(
+    rows = spark.read.schema(RESULT_SCHEMA).parquet(f"{run_dir}/sink").where(F.col("output") == "label")
+    last = rows.groupBy("seq").agg(F.max_by(F.struct("verification_id", "us", "disposition"), "version").alias("last"))
+    return last.select("seq", "last.*").select(
         F.lit("verdict").alias("source"), "seq", F.col("verification_id").alias("case_id"), F.timestamp_micros("us").alias("ts"), "disposition"
     )
 
