@@ -24,7 +24,7 @@ from verdictflow.functions.order import MICROS
 from verdictflow.operators import moderation as M
 from verdictflow.session import ship_library
 from verdictflow.streaming.common import run_folder, run_to_end, table_stream
-from verdictflow.streaming.state import earliest, flag
+from verdictflow.streaming.state import earliest, flag, typed_row
 from verdictflow.streaming.timed import Decider, decide, end_of_input, state_on_disk, with_clock
 
 ABOUT = ["post_id", "post_owner_id", "reporter_id", "signature_id"]
@@ -34,7 +34,6 @@ RESULT_SCHEMA = (
 )
 
 EVENT_SCHEMA = "key string, kind string, us long, seq long, post_id string, post_owner_id string, reporter_id string, signature_id string, decision boolean"
-EVENT_COLUMNS = ["key", "kind", "us", "seq", *ABOUT, "decision"]
 
 
 def report_events(reports: DataFrame, completions: DataFrame, objections: DataFrame) -> DataFrame:
@@ -86,9 +85,7 @@ def decide_gathered(facts: DataFrame, now: int, window_s: int, early_ttl_s: int)
     }))
 
     def row(output: str, **values):
-        given = {"output": F.lit(output), "report_id": F.col("key")} | values
-        fields = [f.split() for f in RESULT_SCHEMA.removesuffix(", version long").split(", ")]
-        return F.struct(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields])
+        return typed_row(RESULT_SCHEMA.removesuffix(", version long"), output=F.lit(output), report_id=F.col("key"), **values)
 
     result = row(
         "result", **{name: F.col(f"report.{name}") for name in [*ABOUT, "seq"]}, reported_us=F.col("report.us"), reviewed_us=reviewed,
@@ -108,12 +105,16 @@ def decide_gathered(facts: DataFrame, now: int, window_s: int, early_ttl_s: int)
 
 
 def waiting_events(decided: DataFrame) -> DataFrame:
-    """The events of the reports that only time can decide, for the state with timers."""
-    waiting = decided.where("waits")
-    report = waiting.select("key", F.lit("report").alias("kind"), "report.*")
-    review = waiting.select("key", F.lit("review").alias("kind"), "review.*")
-    objections = waiting.select("key", F.lit("objection").alias("kind"), F.inline("objections"))
-    return report.unionByName(review, allowMissingColumns=True).unionByName(objections, allowMissingColumns=True).select(*EVENT_COLUMNS)
+    """The events of the reports that only time can decide, for the state with timers.
+
+    One pass makes all of them: a union would decide the reports again for each kind of event.
+    """
+
+    def event(kind: str, source, *fields: str):
+        return typed_row(EVENT_SCHEMA, key=F.col("key"), kind=F.lit(kind), **{name: source[name] for name in ("us", "seq", *fields)})
+
+    once = F.array(event("report", F.col("report"), *ABOUT), event("review", F.col("review"), "decision"))
+    return decided.where("waits").select(F.inline(F.concat(once, F.transform("objections", lambda o: event("objection", o)))))
 
 
 class Report(Decider):
@@ -229,9 +230,11 @@ def run(spark: SparkSession, folder: str, run_dir: str | None = None, max_files:
     def write(batch: DataFrame, number: int) -> None:
         batch.persist()
         now = batch.where("tick").agg(F.max("newest")).first()[0] or 0
-        decided = decide_gathered(batch.where("not tick"), now, window_s, early_ttl_s)
+        facts = batch.where("not tick")
+        decided = decide_gathered(facts, now, window_s, early_ttl_s)
         decided.select(F.inline("changed")).withColumn("version", F.lit(number + 1).cast("long")).write.mode("append").parquet(f"{run_dir}/sink")
-        waiting_events(decided).write.mode("append").parquet(f"{run_dir}/waiting")
+        young = decide_gathered(facts.where(F.col("review.us") + window_s * MICROS > now), now, window_s, early_ttl_s)
+        waiting_events(young).write.mode("append").parquet(f"{run_dir}/waiting")
         batch.unpersist()
 
     with state_on_disk(spark):

@@ -7,7 +7,7 @@ the last.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -25,3 +25,9 @@ def latest(results: DataFrame, key: str) -> DataFrame:
     values = [c for c in results.columns if c not in (key, "version")]
     last = results.groupBy(key).agg(F.max_by(F.struct(*values), "version").alias("last"))
     return last.select(key, "last.*")
+
+
+def typed_row(schema: str, **values: Column) -> Column:
+    """A struct with the fields of ``schema``; those that aren't given are null."""
+    fields = [field.split() for field in schema.split(", ")]
+    return F.struct(*[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields])

@@ -29,6 +29,7 @@ from verdictflow.operators import verification as V
 from verdictflow.session import ship_library
 from verdictflow.streaming import registrations as SR
 from verdictflow.streaming.common import append_changes, run_folder, run_to_end, table_stream
+from verdictflow.streaming.state import typed_row
 from verdictflow.streaming.timed import Decider, decide, end_of_input, state_on_disk, with_clock
 
 ELIGIBLE_SCHEMA = "verification_id string, registered boolean, version long"
@@ -98,9 +99,7 @@ def decide_gathered(facts: DataFrame, now: int, timeout_s: int, max_retries: int
     )
 
     def row(output: str, **values):
-        given = {"output": F.lit(output), "verification_id": F.col("key")} | values
-        fields = [f.split() for f in RESULT_SCHEMA.removesuffix(", version long").split(", ")]
-        return F.struct(*[given.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in fields])
+        return typed_row(RESULT_SCHEMA.removesuffix(", version long"), output=F.lit(output), verification_id=F.col("key"), **values)
 
     result = row(
         "result", user_id=F.col("request.user_id"), status=F.col("status"), decided_us=F.col("decided_us"), attempts=attempts,
@@ -113,13 +112,19 @@ def decide_gathered(facts: DataFrame, now: int, timeout_s: int, max_retries: int
 
 
 def waiting_events(decided: DataFrame) -> DataFrame:
-    """The events of the cases that only time can decide, for the state with timers."""
-    waiting = decided.where("waits")
-    once = waiting.where("last")
-    out = once.select("key", F.lit("request").alias("kind"), "request.*").unionByName(once.select("key", F.lit("eligible").alias("kind"), "eligible.*"), allowMissingColumns=True)
-    kind = F.when(F.col("peer_id").isNull(), "invalid").otherwise("verdict").alias("kind")
-    verdicts = waiting.where("seq is not null").select("key", kind, "us", "seq", "peer_id", "approved")
-    return out.unionByName(verdicts, allowMissingColumns=True).select(*[f.split()[0] for f in EVENT_SCHEMA.split(", ")])
+    """The events of the cases that only time can decide, for the state with timers.
+
+    One pass makes all of them: a union would decide the cases again for each kind of event.
+    """
+
+    def event(kind, **values):
+        return typed_row(EVENT_SCHEMA, key=F.col("key"), kind=kind, **values)
+
+    request = event(F.lit("request"), **{name: F.col(f"request.{name}") for name in ("us", "seq", "user_id", "k", "force")})
+    eligible = event(F.lit("eligible"), version=F.col("eligible.version"), registered=F.col("eligible.registered"))
+    verdict = event(F.when(F.col("peer_id").isNull(), "invalid").otherwise("verdict"), **{name: F.col(name) for name in ("us", "seq", "peer_id", "approved")})
+    events = F.array(F.when(F.col("last"), request), F.when(F.col("last"), eligible), F.when(F.col("seq").isNotNull(), verdict))
+    return decided.where("waits").select(F.inline(F.filter(events, lambda e: e.isNotNull())))
 
 
 class Case(Decider):
