@@ -100,3 +100,14 @@ def test_passages_inside_lines_and_over_several(documents):
     found = parts(repeated_runs(documents(texts)))
     assert found == expected_parts(dict(enumerate(texts))) == [(3, 7, 50, 0, 40), (4, 30, 20, 0, 40), (6, 20, 80, 6, 0)]
     assert repeated_runs(documents([])).count() == 0
+
+
+def test_white_space_and_case_do_not_matter(documents):
+    words = [f"word{i}" for i in range(30)]
+    texts = ["\n".join(["intro", " ".join(words)]), " \t " + "  ".join(words).upper() + "\r\nend", "\x0b".join(words), "\f ".join(words)]
+    assert got(repeated_passages(documents(texts))) == {(1, 0): (0, 1), (2, 0): (0, 1), (3, 0): (0, 1)}
+
+
+def test_filter_does_not_repeat_the_search_for_white_space(documents):
+    plan = passages.passages_of(documents(["a b"]), "doc_id", "text", 20)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace") == 1

@@ -15,7 +15,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +22,7 @@ from verdictflow.functions.storage import materialize
 from verdictflow.llm.cells import gather_cells, shared_buckets
 from verdictflow.llm.components import connected_components
 from verdictflow.llm.membership import mark_candidates
-from verdictflow.llm.runs import repeated_runs
+from verdictflow.llm.runs import hash_words, repeated_runs
 
 SHINGLE = 5
 #: A pair with similarity 0.8 shares at least one of 20 bands of 4 hashes with probability 0.99997.
@@ -41,8 +40,7 @@ def shingle_codes(passages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     words = pc.split_pattern(passages, " ")
     encoded = words.flatten().dictionary_encode()
-    of_word = np.array([xxhash.xxh64_intdigest(w) for w in encoded.dictionary.to_pylist()], np.uint64)
-    w = of_word[encoded.indices.to_numpy(zero_copy_only=False)]
+    w = hash_words(encoded.dictionary)[encoded.indices.to_numpy(zero_copy_only=False)]
     n = max(0, len(w) - SHINGLE + 1)
     codes = np.zeros(n, np.uint64)
     for i in range(SHINGLE):
@@ -109,12 +107,16 @@ def passages_of(docs: DataFrame, key: str, text: str, min_words: int) -> DataFra
 
     Case and white space don't tell passages apart.
     """
-    lines = docs.select(F.col(key).alias("key"), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "line"))
-    long = lines.where(F.length("line") >= 2 * min_words - 1)
-    body = F.trim(F.regexp_replace(F.lower("line"), r"[\t-\r][ \t-\r]*| [ \t-\r]+", " "))
-    found = long.select("key", "paragraph", body.alias("body"))
+    # White space is evened out before the texts are split: a filter on the lines can't repeat that work.
+    lower = docs.select(F.col(key).alias("key"), F.lower(text).alias("text"))
+    uneven = F.lit(False)
+    for space in ("  ", "\t", "\x0B", "\f", "\r"):
+        uneven |= F.contains("text", F.lit(space))
+    even = F.when(uneven, F.regexp_replace("text", r"[\t\x0B-\r][ \t\x0B-\r]*| [ \t\x0B-\r]+", " ")).otherwise(F.col("text"))
+    lines = lower.select("key", F.posexplode(F.split(even, "\n")).alias("paragraph", "line"))
+    found = lines.select("key", "paragraph", F.trim("line").alias("body"))
     found = found.withColumn("words", F.length("body") - F.length(F.replace("body", F.lit(" "), F.lit(""))) + 1)
-    return found.where(F.col("words") >= min_words).withColumn("hash", F.xxhash64("body"))
+    return found.where((F.length("body") >= 2 * min_words - 1) & (F.col("words") >= min_words)).withColumn("hash", F.xxhash64("body"))
 
 
 def passage_links(bodies: DataFrame, similar: DataFrame, similarity: float) -> DataFrame:
@@ -123,7 +125,7 @@ def passage_links(bodies: DataFrame, similar: DataFrame, similarity: float) -> D
     ``bodies`` has ``hash`` and ``body`` of every passage, repeats included,
     and ``similar`` has ``hash`` and ``bands`` of the distinct ones.
     """
-    members = similar.select("hash", F.explode("bands").alias("bucket")).distinct()
+    members = similar.select("hash", F.explode(F.array_distinct("bands")).alias("bucket"))
     sizes = materialize(shared_buckets(members, ["bucket"]))
     meeting = mark_candidates(members, "bucket", sizes.select("bucket"), "maybe").where("maybe").drop("maybe")
     meeting = materialize(meeting.join(sizes, "bucket").select("bucket", "hash"))
@@ -164,8 +166,9 @@ def repeated_passages(
         raise ValueError(f"a passage has at least {SHINGLE} words")
     rows = passages_of(docs, key, text, min_words)
     places = materialize(rows.select("key", "paragraph", "words", "hash", F.arrow_udf(band_hashes, "array<long>")("body").alias("bands")))
-    distinct = places.groupBy("hash").agg(F.min("bands").alias("bands"), F.min(F.struct("key", "paragraph")).alias("first"), F.count("*").alias("n"))
-    links = passage_links(rows.select("hash", "body"), places.select("hash", "bands"), similarity)
+    first = F.min(F.struct("key", "paragraph")).alias("first")
+    distinct = materialize(places.groupBy("hash").agg(F.min("bands").alias("bands"), first, F.count("*").alias("n")))
+    links = passage_links(rows.select("hash", "body"), distinct.select("hash", "bands"), similarity)
     roots = connected_components(links)
     classes = materialize(
         distinct.drop("bands").join(roots, F.col("hash") == F.col("node"), "left").select("hash", F.coalesce("root", "hash").alias("root"), "first", "n")

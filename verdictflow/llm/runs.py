@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,11 +26,16 @@ BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
+def hash_words(words: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in a row, and how many each text has; case doesn't matter."""
     words = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
     encoded = words.flatten().dictionary_encode()
-    of_word = np.array([xxhash.xxh64_intdigest(w) for w in encoded.dictionary.to_pylist()], np.uint64)
+    of_word = hash_words(encoded.dictionary)
     return of_word[encoded.indices.to_numpy(zero_copy_only=False)], words.value_lengths().to_numpy(zero_copy_only=False)
 
 
